@@ -152,3 +152,164 @@ def message_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads delivered more than once, with copies and arrival span."""
     return decode.repeated_payloads(read_messages(spark, tables_dir))
+
+
+# --- Reference SQL (DuckDB) stating what the jobs above return ---------------
+# Each input table is a view under its own name.  Times are handled as epoch
+# microseconds; make_timestamp turns them back into UTC timestamps.
+
+MOVING_AVERAGE_SQL = """
+WITH r AS (
+  SELECT epoch_us(event_time) AS us, vm_id, min_cpu, max_cpu, avg_cpu FROM vm_raw_telemetry
+), w AS (
+  SELECT r.*, (us - ((us % 20000000) + 20000000) % 20000000) - k * 20000000 AS ws
+  FROM r, range(0, 3) AS t(k)
+)
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 60000000) AS window_end, vm_id,
+       avg(avg_cpu) AS avg_cpu, max(max_cpu) AS max_cpu, min(min_cpu) AS min_cpu,
+       count(*) AS record_count
+FROM w WHERE us < ws + 60000000
+GROUP BY ws, vm_id
+"""
+
+SAMPLE_HOLD_SQL = """
+WITH r AS (
+  SELECT epoch_us(event_time) AS us, vm_id, avg_cpu FROM vm_raw_telemetry
+), w AS (
+  SELECT r.*, (us - ((us % 10000000) + 10000000) % 10000000) - k * 10000000 AS ws
+  FROM r, range(0, 30) AS t(k)
+)
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 300000000) AS window_end, vm_id,
+       coalesce((max({'t': us, 'v': avg_cpu}) FILTER (WHERE avg_cpu IS NOT NULL)).v, 0.0) AS cpu_held,
+       make_timestamp(max(us)) AS last_event_time
+FROM w WHERE us < ws + 300000000
+GROUP BY ws, vm_id
+"""
+
+SAMPLE_HOLD_TUMBLING_SQL = """
+WITH r AS (
+  SELECT epoch_us(event_time) AS us, vm_id, avg_cpu FROM vm_raw_telemetry
+), w AS (
+  SELECT r.*, us - ((us % 30000000) + 30000000) % 30000000 AS ws FROM r
+)
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 30000000) AS window_end, vm_id,
+       coalesce((max({'t': us, 'v': avg_cpu}) FILTER (WHERE avg_cpu IS NOT NULL)).v, 0.0) AS cpu_held,
+       make_timestamp(max(us)) AS last_event_time
+FROM w GROUP BY ws, vm_id
+"""
+
+PAIR_JOIN_SQL = """
+WITH r AS (
+  SELECT epoch_us(event_time) AS us, vm_id, avg_cpu,
+         epoch_us(event_time) - ((epoch_us(event_time) % 10000000) + 10000000) % 10000000 AS b
+  FROM vm_raw_telemetry WHERE length(vm_id) >= 1
+)
+SELECT make_timestamp(a.b) AS window_start, a.vm_id AS vm_id_a, b.vm_id AS vm_id_b,
+       coalesce(a.avg_cpu, 0.0) AS cpu_a, coalesce(b.avg_cpu, 0.0) AS cpu_b
+FROM r AS a JOIN r AS b
+  ON a.b = b.b AND substr(a.vm_id, 1, 1) = substr(b.vm_id, 1, 1)
+ AND a.vm_id < b.vm_id AND abs(a.us - b.us) <= 10000000
+"""
+
+PAIR_JOIN_ALL_SQL = """
+WITH r AS (
+  SELECT epoch_us(event_time) AS us, vm_id, avg_cpu,
+         epoch_us(event_time) - ((epoch_us(event_time) % 10000000) + 10000000) % 10000000 AS b
+  FROM vm_raw_telemetry
+)
+SELECT make_timestamp(a.b) AS window_start, a.vm_id AS vm_id_a, b.vm_id AS vm_id_b,
+       coalesce(a.avg_cpu, 0.0) AS cpu_a, coalesce(b.avg_cpu, 0.0) AS cpu_b
+FROM r AS a JOIN r AS b
+  ON a.b = b.b AND a.vm_id <> b.vm_id AND abs(a.us - b.us) <= 10000000
+"""
+
+PAIR_JOIN_KEYED_SQL = """
+WITH m AS (
+  SELECT epoch_us(event_time) - ((epoch_us(event_time) % 10000000) + 10000000) % 10000000 AS b,
+         vm_id, coalesce(avg(avg_cpu), 0.0) AS cpu
+  FROM vm_raw_telemetry WHERE length(vm_id) >= 1 GROUP BY 1, 2
+)
+SELECT make_timestamp(a.b) AS window_start, a.vm_id AS vm_id_a, b.vm_id AS vm_id_b,
+       a.cpu AS cpu_a, b.cpu AS cpu_b
+FROM m AS a JOIN m AS b
+  ON a.b = b.b AND substr(a.vm_id, 1, 1) = substr(b.vm_id, 1, 1) AND a.vm_id < b.vm_id
+"""
+
+AVERAGE_SERIES_SQL = f"""
+WITH ma AS ({MOVING_AVERAGE_SQL})
+SELECT window_start AS time, vm_id AS metric, avg(avg_cpu) AS value
+FROM ma GROUP BY 1, 2 ORDER BY time, metric
+"""
+
+PAIR_SERIES_SQL = f"""
+WITH p AS ({PAIR_JOIN_SQL})
+SELECT window_start AS time, vm_id_a || ' x ' || vm_id_b AS metric, avg(cpu_a) AS value
+FROM p GROUP BY window_start, vm_id_a, vm_id_b ORDER BY time, metric
+"""
+
+HELD_SERIES_SQL = f"""
+WITH h AS ({SAMPLE_HOLD_SQL})
+SELECT window_start AS time, vm_id AS metric, avg(cpu_held) AS value
+FROM h GROUP BY 1, 2 ORDER BY time, metric
+"""
+
+THROUGHPUT_SERIES_SQL = f"""
+WITH ma AS ({MOVING_AVERAGE_SQL})
+SELECT window_start AS time, 'records' AS metric, CAST(sum(record_count) AS BIGINT) AS value
+FROM ma GROUP BY 1 ORDER BY time
+"""
+
+SERIES_SUMMARY_SQL = f"""
+WITH s AS ({AVERAGE_SERIES_SQL})
+SELECT metric, avg(value) AS mean_value, max(value) AS max_value,
+       arg_max(value, time) FILTER (WHERE value IS NOT NULL) AS last_value
+FROM s GROUP BY metric
+"""
+
+THRESHOLD_BAND_SQL = f"""
+WITH s AS ({AVERAGE_SERIES_SQL})
+SELECT time, metric, value,
+       CASE WHEN value IS NULL THEN NULL WHEN value >= 80 THEN 'red' ELSE 'green' END AS band
+FROM s
+"""
+
+TOP_KEYS_SQL = f"""
+WITH ma AS ({MOVING_AVERAGE_SQL}),
+v AS (SELECT vm_id, avg(avg_cpu) AS avg_cpu FROM ma GROUP BY vm_id)
+SELECT CAST(row_number() OVER (ORDER BY avg_cpu DESC NULLS LAST, vm_id) AS INTEGER) AS rank,
+       vm_id, avg_cpu
+FROM v ORDER BY rank LIMIT 10
+"""
+
+KEY_SUMMARY_SQL = f"""
+WITH ma AS ({MOVING_AVERAGE_SQL}),
+v AS (SELECT vm_id, avg(avg_cpu) AS avg_cpu, CAST(sum(record_count) AS BIGINT) AS total_records
+      FROM ma GROUP BY vm_id)
+SELECT CAST(row_number() OVER (ORDER BY avg_cpu DESC NULLS LAST, vm_id) AS INTEGER) AS rank,
+       vm_id, avg_cpu, total_records
+FROM v ORDER BY rank LIMIT 10
+"""
+
+HOT_WINDOW_ALERTS_SQL = f"""
+WITH ma AS ({MOVING_AVERAGE_SQL}),
+hot AS (SELECT * FROM ma WHERE avg_cpu >= 80),
+g AS (SELECT *, epoch_us(window_start) // 20000000
+                - row_number() OVER (PARTITION BY vm_id ORDER BY window_start) AS grp FROM hot)
+SELECT window_start, vm_id, avg_cpu, record_count,
+       row_number() OVER (PARTITION BY vm_id, grp ORDER BY window_start) AS run_windows
+FROM g
+"""
+
+TABLE_ROW_COUNTS_SQL = f"""
+SELECT 'vm_raw_telemetry' AS table_name, count(*) AS rows FROM vm_raw_telemetry
+UNION ALL SELECT 'vm_cpu_aggregates', count(*) FROM ({MOVING_AVERAGE_SQL})
+UNION ALL SELECT 'vm_cpu_correlations', count(*) FROM ({PAIR_JOIN_SQL})
+UNION ALL SELECT 'vm_metrics_held', count(*) FROM ({SAMPLE_HOLD_SQL})
+"""
+
+REPEATED_PAYLOADS_SQL = """
+SELECT decode(value) AS value, count(*) AS copies,
+       make_timestamp(min(epoch_us(broker_time))) AS first_arrival,
+       make_timestamp(max(epoch_us(broker_time))) AS last_arrival
+FROM telemetry_messages GROUP BY value HAVING count(*) >= 2
+"""

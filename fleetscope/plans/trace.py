@@ -74,3 +74,62 @@ def replay_events(indexed: DataFrame, n_ticks: int = 1500, per_tick: int = 50,
         (F.lit(int(base_time)) + F.col("tick_index") * F.lit(int(step))).alias("event_time"),
         "vm_id",
         *[F.round(c, digits).alias(c) for c in ("min_cpu", "max_cpu", "avg_cpu")])
+
+
+# --- Reference SQL (DuckDB) stating what the jobs above return ---------------
+
+TRACE_SCAN_SQL = """
+SELECT file_name, line_no, line FROM cpu_trace_lines
+WHERE line_no > 0 AND regexp_full_match(file_name, '.*\\.csv\\.gz')
+"""
+
+TRACE_SPLIT_SQL = f"""
+SELECT file_name, line_no, line,
+       string_split(regexp_replace(line, '^\\s+|\\s+$', '', 'g'), ',') AS p
+FROM ({TRACE_SCAN_SQL})
+"""
+
+TRACE_PARSE_SQL = f"""
+SELECT file_name, line_no, CAST(trim(p[1]) AS BIGINT) AS timestamp, p[2] AS vm_id,
+       TRY_CAST(p[3] AS DOUBLE) AS min_cpu, TRY_CAST(p[4] AS DOUBLE) AS max_cpu,
+       TRY_CAST(p[5] AS DOUBLE) AS avg_cpu
+FROM ({TRACE_SPLIT_SQL})
+WHERE len(p) >= 5 AND regexp_full_match(p[1], '\\s*[+-]?[0-9]+\\s*')
+  AND TRY_CAST(p[3] AS DOUBLE) IS NOT NULL AND TRY_CAST(p[4] AS DOUBLE) IS NOT NULL
+  AND TRY_CAST(p[5] AS DOUBLE) IS NOT NULL
+"""
+
+TRACE_REJECTS_SQL = f"""
+SELECT file_name, line_no, line,
+       CASE WHEN len(p) < 5 THEN 'too_short' ELSE 'not_numeric' END AS reason
+FROM ({TRACE_SPLIT_SQL})
+WHERE len(p) < 5 OR NOT regexp_full_match(p[1], '\\s*[+-]?[0-9]+\\s*')
+   OR TRY_CAST(p[3] AS DOUBLE) IS NULL OR TRY_CAST(p[4] AS DOUBLE) IS NULL
+   OR TRY_CAST(p[5] AS DOUBLE) IS NULL
+"""
+
+TRACE_TICK_INDEX_SQL = f"""
+SELECT timestamp, CAST(dense_rank() OVER (ORDER BY timestamp) - 1 AS BIGINT) AS tick_index,
+       count(*) AS rows
+FROM ({TRACE_PARSE_SQL}) GROUP BY timestamp
+"""
+
+TRACE_INDEXED_SQL = f"""
+SELECT p.file_name, p.line_no, t.tick_index, p.timestamp, p.vm_id, p.min_cpu, p.max_cpu, p.avg_cpu
+FROM ({TRACE_PARSE_SQL}) AS p JOIN ({TRACE_TICK_INDEX_SQL}) AS t USING (timestamp)
+"""
+
+TRACE_FIRST_TICKS_SQL = f"SELECT * FROM ({TRACE_INDEXED_SQL}) WHERE tick_index < 1500"
+
+TRACE_REBASE_SQL = f"""
+SELECT file_name, line_no, make_timestamp((1777874400 + tick_index) * 1000000) AS event_time,
+       vm_id, min_cpu, max_cpu, avg_cpu
+FROM ({TRACE_INDEXED_SQL})
+"""
+
+TRACE_TICK_PROFILE_SQL = f"""
+SELECT timestamp, tick_index, count(*) AS rows, count(DISTINCT vm_id) AS vms,
+       avg(CASE WHEN NOT isnan(avg_cpu) THEN avg_cpu END) AS mean_avg_cpu,
+       max(CASE WHEN NOT isnan(max_cpu) THEN max_cpu END) AS max_max_cpu
+FROM ({TRACE_INDEXED_SQL}) GROUP BY timestamp, tick_index
+"""
