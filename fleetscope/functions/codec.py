@@ -26,8 +26,14 @@ def decode_value(value: str | Column) -> Column:
 
 
 def is_json_object(value: str | Column) -> Column:
-    """True when the value parses as one JSON object."""
-    return F.json_object_keys(as_column(value).cast("string")).isNotNull()
+    """True when the value parses as a JSON object.
+
+    Parsed with the decoder's own options (NaN tokens allowed) into a map,
+    which is NULL exactly when the text is not an object: empty,
+    truncated, plain text, an array or a bare value.
+    """
+    as_map = F.from_json(as_column(value).cast("string"), "map<string,string>", _DECODE_OPTIONS)
+    return as_map.isNotNull()
 
 
 def encode_reading(event_time: str | Column, vm_id: str | Column,
