@@ -19,14 +19,23 @@ from fleetscope.sinks.tables import write_partitioned
 
 BATCH_COLUMN = "batch_id"
 
+#: Rows per output file of a micro-batch.
+ROWS_PER_FILE = 1_000_000
+
 
 def _persisted(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Run ``fn`` on a persisted batch and skip empty batches."""
+    """Run ``fn`` on a persisted batch and skip empty batches.
+
+    The batch is computed once (its count fills the cache) and written in
+    ``ceil(rows / ROWS_PER_FILE)`` partitions, so small batches do not
+    leave one small file per state partition.
+    """
     def run(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            if not batch.isEmpty():
-                fn(batch, batch_id)
+            rows = batch.count()
+            if rows:
+                fn(batch.coalesce(max(1, -(-rows // ROWS_PER_FILE))), batch_id)
         finally:
             batch.unpersist()
     return run

@@ -44,3 +44,9 @@ CASES = [
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, sf001, job, sql, ordered):
     assert_same_rows(job(spark, sf001), sql, sf001, ordered=ordered)
+
+
+@pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql_on_odd_rows(spark, data_root, job, sql, ordered):
+    odd = str(data_root / "odd")
+    assert_same_rows(job(spark, odd), sql, odd, ordered=ordered)
