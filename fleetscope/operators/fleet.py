@@ -137,7 +137,7 @@ def reporting_gaps(readings: DataFrame, max_gap="300 seconds", chunk="1 day") ->
 
 
 def cpu_anomaly_flags(readings: DataFrame, lookback="3600 seconds", min_history: int = 20,
-                      z_limit: float = 3.0) -> DataFrame:
+                      z_limit: float = 3.0, scale_digits: int = 8) -> DataFrame:
     """Readings far from their own VM's trailing behaviour.
 
     Baseline of a reading at t: the VM's non-NaN ``avg_cpu`` values in
@@ -146,30 +146,49 @@ def cpu_anomaly_flags(readings: DataFrame, lookback="3600 seconds", min_history:
     ``|x - mean| / std > z_limit``.
 
     Rows are processed per (VM, lookback-wide chunk): each reading is
-    placed in its own chunk and copied into the next one as history, so a
-    range frame over a chunk sees every baseline value of its own readings
-    while no task ever holds more than two chunks of one VM.
+    placed in its own chunk and copied into the next one as history, so no
+    task ever holds more than two lookbacks of one VM.  Inside a chunk the
+    baseline is the difference of two running totals (count, sum, sum of
+    squares) taken up to ``t - 1 us`` and up to ``t - lookback - 1 us``;
+    Spark extends running-total frames row by row, so the cost is linear in
+    the rows even for a VM that reports many times a second.  Values are
+    scaled to integers with ``scale_digits`` decimals and summed as
+    DECIMAL(38,0), so the totals are exact and a constant baseline has a
+    variance of exactly zero.
     """
     from fleetscope.functions.timecols import duration_seconds
 
     span_us = int(duration_seconds(lookback) * 1_000_000)
+    unit = 10 ** scale_digits
     base = readings.select("event_time", "vm_id", "avg_cpu",
                            F.unix_micros("event_time").alias("_us"))
     chunk = F.floor(F.col("_us") / F.lit(span_us)).cast("long")
     own = base.withColumn("_chunk", chunk).withColumn("_own", F.lit(True))
     carried = base.withColumn("_chunk", chunk + 1).withColumn("_own", F.lit(False))
     both = own.unionByName(carried)
-    frame = (Window.partitionBy("vm_id", "_chunk").orderBy("_us")
-             .rangeBetween(-span_us, -1))
-    value = _finite("avg_cpu")
+    scaled = F.round(_finite("avg_cpu") * F.lit(float(unit))).cast("decimal(38,0)")
+    both = both.withColumn("_x", scaled).withColumn("_x2", F.col("_x") * F.col("_x"))
+    ordered = Window.partitionBy("vm_id", "_chunk").orderBy("_us")
+    before = ordered.rangeBetween(Window.unboundedPreceding, -1)
+    too_old = ordered.rangeBetween(Window.unboundedPreceding, -span_us - 1)
+
+    def in_baseline(agg, col):
+        return F.coalesce(agg(col).over(before), F.lit(0)) - F.coalesce(agg(col).over(too_old), F.lit(0))
+
     stats = both.select(
         "event_time", "vm_id", "avg_cpu", "_own",
-        F.count(value).over(frame).alias("_n"),
-        F.avg(value).over(frame).alias("baseline_mean"),
-        F.stddev_pop(value).over(frame).alias("baseline_std"))
-    flagged = stats.where(
-        F.col("_own") & ~F.isnan("avg_cpu") & (F.col("_n") >= min_history)
-        & (F.col("baseline_std") > 0))
+        in_baseline(F.count, "_x").alias("_n"),
+        in_baseline(F.sum, "_x").alias("_s1"),
+        in_baseline(F.sum, "_x2").alias("_s2"))
+    n = F.col("_n").cast("decimal(38,0)")
+    spread = n * F.col("_s2") - F.col("_s1") * F.col("_s1")
+    mean = F.col("_s1").cast("double") / F.col("_n") / F.lit(float(unit))
+    std = F.sqrt(F.col("_spread").cast("double")) / F.col("_n") / F.lit(float(unit))
+    flagged = (stats.where(F.col("_own") & ~F.isnan("avg_cpu") & (F.col("_n") >= min_history))
+               .withColumn("_spread", spread)
+               .where(F.col("_spread") > 0)
+               .select("event_time", "vm_id", "avg_cpu", mean.alias("baseline_mean"),
+                       std.alias("baseline_std")))
     z = (F.col("avg_cpu") - F.col("baseline_mean")) / F.col("baseline_std")
     return (flagged.select("event_time", "vm_id", "avg_cpu", "baseline_mean", "baseline_std", z.alias("z"))
             .where(F.abs("z") > F.lit(float(z_limit))))

@@ -144,3 +144,16 @@ def test_daily_rollup_spans_days(spark):
     df = spark.createDataFrame(rows, "event_time timestamp, vm_id string, min_cpu double, max_cpu double, avg_cpu double")
     got = sorted((str(r.day), r.readings, r.avg_cpu) for r in fleet.vm_daily_rollup(df).collect())
     assert got == [("2026-05-04", 2, 2.5), ("2026-05-05", 2, 17.5)]
+
+
+def test_anomaly_constant_baseline_never_flags(spark):
+    t0 = dt.datetime(2026, 5, 4, 6, 0, 0)
+    rows = [(t0 + dt.timedelta(seconds=i), "flat", 50.3) for i in range(30)]
+    rows.append((t0 + dt.timedelta(seconds=30), "flat", 95.0))
+    rows += [(t0 + dt.timedelta(seconds=i), "wavy", 49.0 if i % 2 else 51.0) for i in range(30)]
+    rows.append((t0 + dt.timedelta(seconds=30), "wavy", 95.0))
+    rows.append((t0 + dt.timedelta(seconds=30), "wavy", float("nan")))
+    df = spark.createDataFrame(rows, "event_time timestamp, vm_id string, avg_cpu double")
+    got = fleet.cpu_anomaly_flags(df).collect()
+    assert [(r.vm_id, r.avg_cpu) for r in got] == [("wavy", 95.0)]
+    assert abs(got[0].baseline_mean - 50.0) < 1e-12 and abs(got[0].baseline_std - 1.0) < 1e-12
