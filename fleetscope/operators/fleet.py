@@ -60,6 +60,39 @@ def arrival_delay_quantiles(readings: DataFrame, bucket="60 seconds",
                     F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p99")))
 
 
+def vm_clock_skew(readings: DataFrame, skew_limit="10 seconds", late_limit="30 seconds",
+                  accuracy: int = 10000) -> DataFrame:
+    """Per VM: how far its messages arrive behind their event time.
+
+    ``readings`` needs ``broker_time`` and ``event_time``.  A VM whose
+    median delay exceeds ``skew_limit`` most likely runs a slow clock: its
+    readings look late to the watermark and are silently dropped from the
+    windows.  Returns messages, the smallest and the approximate median
+    delay (seconds), the share later than ``late_limit`` and ``skewed``.
+    """
+    from fleetscope.functions.timecols import duration_seconds
+
+    timed = (readings.where(F.col("event_time").isNotNull())
+             .withColumn("_delay", seconds_between("broker_time", "event_time")))
+    late = duration_seconds(late_limit)
+    out = (timed.groupBy("vm_id")
+           .agg(F.count(F.lit(1)).alias("messages"),
+                F.min("_delay").alias("min_delay"),
+                F.percentile_approx("_delay", 0.5, accuracy).alias("p50_delay"),
+                F.avg(F.when(F.col("_delay") > late, 1.0).otherwise(0.0)).alias("late_share")))
+    return out.withColumn("skewed", F.col("p50_delay") > F.lit(duration_seconds(skew_limit)))
+
+
+def hold_fill_share(held: DataFrame) -> DataFrame:
+    """Per VM: hold windows, those that fell back to the fill value, and
+    their share; a high share means the hold window is too short for the
+    VM's reporting interval.  ``held`` needs the ``filled`` flag."""
+    return (held.groupBy("vm_id")
+            .agg(F.count(F.lit(1)).alias("windows"),
+                 F.count(F.when(F.col("filled"), True)).alias("filled_windows"))
+            .withColumn("fill_share", F.col("filled_windows") / F.col("windows")))
+
+
 def fleet_load_series(readings: DataFrame, bucket="60 seconds") -> DataFrame:
     """Fleet CPU per minute: the mean over VMs of each VM's mean (every VM
     weighs the same), reporting VMs, readings and the peak ``max_cpu``.

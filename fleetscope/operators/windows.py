@@ -53,7 +53,7 @@ def _latest_valued(time_col: str, value_col: str) -> Column:
 
 def sample_hold(readings: DataFrame, size="300 seconds", slide="10 seconds",
                 fill: float = 0.0, time_col: str = "event_time", key: str = "vm_id",
-                value_col: str = "avg_cpu") -> DataFrame:
+                value_col: str = "avg_cpu", with_fill_flag: bool = False) -> DataFrame:
     """Last known value per VM and window: a forward fill bounded by ``size``.
 
     ``cpu_held`` is the value of the window's latest reading with a
@@ -67,7 +67,8 @@ def sample_hold(readings: DataFrame, size="300 seconds", slide="10 seconds",
     contain it.  Only the bucket summaries are multiplied, never the
     readings, and both steps combine map-side, so hot VMs stay cheap.
     Streaming input uses the one-step form, which Spark's state store keeps
-    per window.
+    per window.  ``with_fill_flag`` adds ``filled``: true when the window
+    holds no valued reading and ``cpu_held`` is the fill.
     """
     if slide is None:
         window = F.window(time_col, _seconds_text(size))
@@ -92,8 +93,10 @@ def sample_hold(readings: DataFrame, size="300 seconds", slide="10 seconds",
     held = grouped.select(
         "window", key,
         F.coalesce(F.col("last_valued.v"), F.lit(float(fill))).alias("cpu_held"),
-        F.col("last_t").alias("last_event_time"))
-    return _flatten(held, key, "cpu_held", "last_event_time")
+        F.col("last_t").alias("last_event_time"),
+        F.col("last_valued").isNull().alias("filled"))
+    extra = ("filled",) if with_fill_flag else ()
+    return _flatten(held, key, "cpu_held", "last_event_time", *extra)
 
 
 def sample_hold_tumbling(readings: DataFrame, size="30 seconds", fill: float = 0.0,

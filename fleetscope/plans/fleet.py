@@ -27,6 +27,20 @@ def arrival_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.arrival_delay_quantiles(readings)
 
 
+def vm_clock_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-VM arrival delay profile, flagging agents whose clocks lag."""
+    readings = decode.readings_from_messages(read_messages(spark, tables_dir),
+                                             keep=("partition", "offset", "broker_time"))
+    return fleet.vm_clock_skew(readings)
+
+
+def hold_fill_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per VM, the share of sample-and-hold windows left to the fill value."""
+    from fleetscope.operators.windows import sample_hold
+
+    return fleet.hold_fill_share(sample_hold(raw_readings(spark, tables_dir), with_fill_flag=True))
+
+
 def fleet_load_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per minute: mean of VM means, reporting VMs, readings, peak CPU."""
     return fleet.fleet_load_series(raw_readings(spark, tables_dir))
@@ -130,6 +144,20 @@ SELECT vm_id_a, vm_id_b, count(*) AS buckets,
 FROM j GROUP BY 1, 2 HAVING count(*) >= 10
 """
 
+HOLD_FILL_SHARE_SQL = """
+WITH r AS (
+  SELECT epoch_us(event_time) AS us, vm_id, avg_cpu FROM vm_raw_telemetry
+), w AS (
+  SELECT r.*, (us - ((us % 10000000) + 10000000) % 10000000) - k * 10000000 AS ws
+  FROM r, range(0, 30) AS t(k)
+), h AS (
+  SELECT ws, vm_id, count(avg_cpu) = 0 AS filled FROM w WHERE us < ws + 300000000 GROUP BY ws, vm_id
+)
+SELECT vm_id, count(*) AS windows, count(*) FILTER (WHERE filled) AS filled_windows,
+       count(*) FILTER (WHERE filled) / count(*) AS fill_share
+FROM h GROUP BY vm_id
+"""
+
 TOP_TALKERS_SQL = """
 WITH k AS (
   SELECT json_extract(decode(value), '$.vm_id') AS j FROM telemetry_messages

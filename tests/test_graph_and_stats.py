@@ -157,3 +157,23 @@ def test_anomaly_constant_baseline_never_flags(spark):
     got = fleet.cpu_anomaly_flags(df).collect()
     assert [(r.vm_id, r.avg_cpu) for r in got] == [("wavy", 95.0)]
     assert abs(got[0].baseline_mean - 50.0) < 1e-12 and abs(got[0].baseline_std - 1.0) < 1e-12
+
+
+def test_vm_clock_skew_against_exact_delays(spark, sf001):
+    from fleetscope.operators.decode import readings_from_messages
+    from fleetscope.sources.messages import read_messages
+
+    got = {r.vm_id: r for r in fleet_jobs.vm_clock_skew(spark, sf001).collect()}
+    rows = readings_from_messages(read_messages(spark, sf001), keep=("broker_time",)) \
+        .where("event_time is not null").collect()
+    delays = {}
+    for r in rows:
+        delays.setdefault(r.vm_id, []).append((r.broker_time - r.event_time).total_seconds())
+    assert set(got) == set(delays)
+    for vm, values in delays.items():
+        row = got[vm]
+        assert row.messages == len(values)
+        assert abs(row.min_delay - min(values)) < 1e-6
+        assert abs(row.late_share - sum(v > 30 for v in values) / len(values)) < 1e-12
+        assert _rank_ok([round(v, 6) for v in values], round(row.p50_delay, 6), 0.5)
+    assert any(r.skewed for r in got.values())

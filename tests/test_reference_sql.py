@@ -31,6 +31,7 @@ CASES = [
     (fleet.cpu_anomaly_flags, fleet.CPU_ANOMALY_FLAGS_SQL, False),
     (fleet.pair_cpu_correlation, fleet.PAIR_CPU_CORRELATION_SQL, False),
     (fleet.top_talkers, fleet.TOP_TALKERS_SQL, True),
+    (fleet.hold_fill_share, fleet.HOLD_FILL_SHARE_SQL, False),
     (trace.trace_scan, trace.TRACE_SCAN_SQL, False),
     (trace.trace_parse, trace.TRACE_PARSE_SQL, False),
     (trace.trace_rejects, trace.TRACE_REJECTS_SQL, False),
