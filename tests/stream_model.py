@@ -87,3 +87,32 @@ def stream_pair_join(messages: DataFrame, prefix_len: int = 1, ordered: bool = T
     return j.select(F.timestamp_seconds("ba").alias("window_start"), "vm_id_a", "vm_id_b",
                     F.coalesce("cpu_a", F.lit(0.0)).alias("cpu_a"),
                     F.coalesce("cpu_b", F.lit(0.0)).alias("cpu_b"))
+
+
+def stream_window_additions(messages: DataFrame, size_s: int = 60, slide_s: int = 20,
+                            final_only: bool = True) -> DataFrame:
+    """Moving-average values over the kept additions; with ``final_only``
+    false, open windows are kept too (what an upserted table holds)."""
+    rows, final_wm = readings_with_watermark(messages)
+    pairs = window_pairs(rows, size_s, slide_s)
+    added = pairs.where(F.col("watermark").isNull() | (F.col("window_end") > F.col("watermark")))
+    out = (added.groupBy("window_start", "window_end", "vm_id")
+           .agg(F.avg("avg_cpu").alias("avg_cpu"), F.max("max_cpu").alias("max_cpu"),
+                F.min("min_cpu").alias("min_cpu"), F.count(F.lit(1)).alias("record_count")))
+    return out.where(F.col("window_end") <= F.lit(final_wm)) if final_only else out
+
+
+def stream_keyed_pairs(messages: DataFrame) -> DataFrame:
+    rows, final_wm = readings_with_watermark(messages)
+    added = window_pairs(rows, 10, 10).where(
+        F.col("watermark").isNull() | (F.col("window_end") > F.col("watermark")))
+    means = (added.groupBy("window_start", "window_end", "vm_id")
+             .agg(F.coalesce(F.avg("avg_cpu"), F.lit(0.0)).alias("cpu"))
+             .where((F.col("window_end") <= F.lit(final_wm)) & (F.length("vm_id") >= 1)))
+    a = means.select(F.col("window_start").alias("wa"), F.col("vm_id").alias("vm_id_a"),
+                     F.col("cpu").alias("cpu_a"))
+    b = means.select(F.col("window_start").alias("wb"), F.col("vm_id").alias("vm_id_b"),
+                     F.col("cpu").alias("cpu_b"))
+    j = a.join(b, (F.col("wa") == F.col("wb")) & (F.col("vm_id_a") < F.col("vm_id_b"))
+               & (F.substring("vm_id_a", 1, 1) == F.substring("vm_id_b", 1, 1)))
+    return j.select(F.col("wa").alias("window_start"), "vm_id_a", "vm_id_b", "cpu_a", "cpu_b")

@@ -152,3 +152,17 @@ def test_failing_sink_stops_the_query(spark):
     query = queries.start(readings, broken, f"{folder}/cp")
     with pytest.raises(Exception, match="sink unavailable"):
         queries.run_to_end(query)
+
+
+def test_keyed_pairs_stream_equals_model(spark, sf0001):
+    messages = read_messages(spark, sf0001)
+    got = streams.stream_pair_join_keyed(spark, sf0001)
+    _same(got, stream_model.stream_keyed_pairs(messages), ("cpu_a", "cpu_b"))
+    keys = got.groupBy("window_start", "vm_id_a", "vm_id_b").count()
+    assert keys.where("count > 1").count() == 0
+
+
+def test_upsert_holds_open_windows_once(spark, sf0001):
+    messages = read_messages(spark, sf0001)
+    got = streams.aggregates_upsert(spark, sf0001)
+    _same(got, stream_model.stream_window_additions(messages, final_only=False))
