@@ -74,44 +74,56 @@ def split_sink(valid_path: str, rejects_path: str, time_col: str,
 
 
 def merge_sink(path: str, key: Sequence[str], time_col: str,
-               day_col: str = "day") -> Callable[[DataFrame, int], None]:
-    """Upsert each micro-batch into a keyed table partitioned by day.
+               day_col: str = "day", hour_col: str = "hour") -> Callable[[DataFrame, int], None]:
+    """Upsert each micro-batch into a keyed table partitioned by day and hour.
 
-    For the days a batch touches, the stored rows whose key is not in the
-    batch are kept and the batch's rows replace or add the rest; the merged
-    days are materialised with a reliable checkpoint and then replace their
+    For the hours a batch touches (a stream's updates cluster in the latest
+    ones), the stored rows whose key is not in the batch are kept and the
+    batch's rows replace or add the rest; the merged hours are
+    materialised with a reliable checkpoint and then replace their
     partitions.  Upserting the same batch again leaves the table unchanged,
     so replays are harmless, and the table never holds a key twice.
     """
     key = list(key)
+    parts = [day_col, hour_col]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        updates = batch.select(F.to_date(time_col).alias(day_col), *batch.columns)
-        # A micro-batch touches a handful of days; the list bounds the read.
-        days = [r[0] for r in updates.select(day_col).distinct().collect()]
-        try:
-            stored = spark.read.parquet(path).where(F.col(day_col).isin(days))
-        except Exception as exc:  # no table yet
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            stored = None
+        updates = batch.select(F.to_date(time_col).alias(day_col),
+                               F.hour(time_col).alias(hour_col), *batch.columns)
+        # A micro-batch touches a handful of hours; the list bounds the read.
+        touched = [tuple(r) for r in updates.select(*parts).distinct().collect()]
         merged = updates
+        stored = _read_if_present(spark, path)
         if stored is not None:
-            kept = stored.join(updates.select(*key), key, "left_anti")
+            in_touched = F.lit(False)
+            for day, hour in touched:
+                in_touched = in_touched | ((F.col(day_col) == F.lit(day)) & (F.col(hour_col) == F.lit(hour)))
+            kept = stored.where(in_touched).join(updates.select(*key), key, "left_anti")
             merged = kept.unionByName(updates)
         merged = merged.checkpoint(eager=True)
-        write_partitioned(merged, path, (day_col,))
+        write_partitioned(merged, path, parts)
     return _persisted(write)
 
 
+def _read_if_present(spark, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:
+        text = str(exc)
+        if "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
+            return None
+        raise
+
+
 def late_rows_sink(late_path: str, marks_path: str, counts_path: str, size="60 seconds",
                    slide="20 seconds", delay="30 seconds") -> Callable[[DataFrame, int], None]:
     """Report the readings a sliding-window aggregation discards as late.
 
     A batch's watermark is the latest event time of all earlier batches
-    minus ``delay``; it is rebuilt from a small table holding each batch's
-    latest event time, written per batch id so a replay rewrites its own
+    minus ``delay``.  Every batch, empty ones included, records the running
+    latest event time under its own batch id, so batch N reads one row,
+    batch N-1's, however long the stream has run; a replay rewrites its own
     entry.  A reading is late when even its last window ends at or before
     the watermark.  Per batch, the late readings and their count are
     written, keyed by batch id.
@@ -121,39 +133,46 @@ def late_rows_sink(late_path: str, marks_path: str, counts_path: str, size="60 s
     size_s = duration_seconds(size)
     delay_s = duration_seconds(delay)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier_max = None
-        try:
-            earlier = spark.read.parquet(marks_path).where(F.col(BATCH_COLUMN) < batch_id)
-            earlier_max = earlier.agg(F.max("max_event_time")).first()[0]
-        except Exception as exc:  # no batch recorded yet
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-        watermark = None
-        if earlier_max is not None:
-            watermark = earlier_max - dt.timedelta(seconds=delay_s)
-        timed = batch.where(F.col("event_time").isNotNull())
-        if watermark is not None:
-            last_end = bucket_start("event_time", slide) + F.expr(f"INTERVAL {int(size_s)} SECONDS")
-            late = timed.where(last_end <= F.lit(watermark))
-        else:
-            late = timed.limit(0)
-        late = late.select("partition", "offset", "event_time", "vm_id",
-                           F.lit(watermark).cast("timestamp").alias("watermark"),
-                           F.lit(batch_id).cast("long").alias(BATCH_COLUMN)).persist()
+        batch = batch.persist()
         try:
-            write_partitioned(late, late_path, (BATCH_COLUMN,))
-            dropped = late.count()
+            earlier_max = None
+            if batch_id > 0:
+                previous = _read_if_present(spark, f"{marks_path}/{BATCH_COLUMN}={batch_id - 1}")
+                if previous is None:
+                    raise RuntimeError(f"no watermark record for micro-batch {batch_id - 1}")
+                earlier_max = previous.first()["running_max"]
+            watermark = None
+            if earlier_max is not None:
+                watermark = earlier_max - dt.timedelta(seconds=delay_s)
+            timed = batch.where(F.col("event_time").isNotNull())
+            dropped = 0
+            if watermark is not None:
+                last_end = bucket_start("event_time", slide) + F.expr(f"INTERVAL {int(size_s)} SECONDS")
+                late = (timed.where(last_end <= F.lit(watermark))
+                        .select("partition", "offset", "event_time", "vm_id",
+                                F.lit(watermark).cast("timestamp").alias("watermark"),
+                                F.lit(batch_id).cast("long").alias(BATCH_COLUMN))
+                        .persist())
+                try:
+                    dropped = late.count()
+                    if dropped:
+                        write_partitioned(late.coalesce(max(1, -(-dropped // ROWS_PER_FILE))),
+                                          late_path, (BATCH_COLUMN,))
+                finally:
+                    late.unpersist()
+            batch_max = timed.agg(F.max("event_time")).first()[0]
+            candidates = [t for t in (earlier_max, batch_max) if t is not None]
+            running = max(candidates) if candidates else None
+            summary = spark.createDataFrame(
+                [(batch_id, watermark, dropped, running)],
+                "batch_id long, watermark timestamp, dropped long, running_max timestamp")
+            write_partitioned(summary.select("batch_id", "watermark", "dropped"), counts_path, (BATCH_COLUMN,))
+            write_partitioned(summary.select("batch_id", "running_max"), marks_path, (BATCH_COLUMN,))
         finally:
-            late.unpersist()
-        batch_max = timed.agg(F.max("event_time")).first()[0]
-        summary = spark.createDataFrame(
-            [(batch_id, watermark, dropped, batch_max)],
-            "batch_id long, watermark timestamp, dropped long, max_event_time timestamp")
-        write_partitioned(summary.select("batch_id", "watermark", "dropped"), counts_path, (BATCH_COLUMN,))
-        write_partitioned(summary.select("batch_id", "max_event_time"), marks_path, (BATCH_COLUMN,))
-    return _persisted(write)
+            batch.unpersist()
+    return run
 
 
 def pairing_sink(path: str, prefix_len: int = 1) -> Callable[[DataFrame, int], None]:
