@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 
 def glob_regex(glob: str) -> str:
-    """A Java regular expression matching the same names as ``glob``."""
-    return fnmatch.translate(glob)
+    """A regular expression matching exactly the names ``glob`` matches.
+
+    Anchored at the start, because ``rlike`` searches for a match anywhere
+    in the name; the translation already anchors the end.
+    """
+    return "^" + fnmatch.translate(glob)
 
 
 def _require_rows(df: DataFrame, what: str) -> None:
