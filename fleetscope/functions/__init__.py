@@ -8,6 +8,9 @@ from fleetscope.functions.timecols import (
     duration_seconds,
     epoch_to_timestamp,
     seconds_between,
+    to_utc_datetime,
+    utc_day,
+    utc_hour,
 )
 
 __all__ = [
@@ -20,4 +23,7 @@ __all__ = [
     "is_json_object",
     "seconds_between",
     "threshold_band",
+    "to_utc_datetime",
+    "utc_day",
+    "utc_hour",
 ]

@@ -57,6 +57,34 @@ def bucket_start(ts: str | Column, width: str | int | float) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(width_us)))
 
 
+def utc_day(ts: str | Column) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(as_column(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_hour(ts: str | Column) -> Column:
+    """UTC hour of day (0-23) of a timestamp, whatever the session time zone."""
+    return F.pmod(F.floor(F.unix_micros(as_column(ts)) / F.lit(3_600_000_000)), F.lit(24)).cast("int")
+
+
+def to_utc_datetime(value):
+    """A bound given as a datetime, date or ISO text, as an aware UTC datetime;
+    naive values are read as UTC."""
+    import datetime as dt
+
+    if value is None:
+        return None
+    if isinstance(value, dt.datetime):
+        stamp = value
+    elif isinstance(value, dt.date):
+        stamp = dt.datetime(value.year, value.month, value.day)
+    else:
+        stamp = dt.datetime.fromisoformat(str(value).replace("Z", "+00:00"))
+    if stamp.tzinfo is None:
+        stamp = stamp.replace(tzinfo=dt.timezone.utc)
+    return stamp.astimezone(dt.timezone.utc)
+
+
 def seconds_between(later: str | Column, earlier: str | Column) -> Column:
     """``later - earlier`` in fractional seconds (DOUBLE)."""
     return (F.unix_micros(as_column(later)) - F.unix_micros(as_column(earlier))) / F.lit(1_000_000.0)

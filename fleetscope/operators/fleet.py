@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetscope.functions.timecols import bucket_start, seconds_between
+from fleetscope.functions.timecols import bucket_start, seconds_between, utc_day
 
 
 def _finite(col: str) -> Column:
@@ -114,7 +114,7 @@ def fleet_load_series(readings: DataFrame, bucket="60 seconds") -> DataFrame:
 def vm_daily_rollup(readings: DataFrame) -> DataFrame:
     """Per UTC day and VM: readings, mean, peak and floor CPU, first and
     last reading time."""
-    return (readings.groupBy(F.to_date("event_time").alias("day"), "vm_id")
+    return (readings.groupBy(utc_day("event_time").alias("day"), "vm_id")
             .agg(F.count(F.lit(1)).alias("readings"),
                  F.avg("avg_cpu").alias("avg_cpu"),
                  F.max("max_cpu").alias("max_cpu"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.config import new_run_dir
 from fleetscope.functions.codec import encode_reading
+from fleetscope.functions.timecols import utc_day
 from fleetscope.operators import checks, decode, reports
 from fleetscope.operators import trace as trace_ops
 from fleetscope.plans import readings as R
@@ -90,7 +91,7 @@ def raw_landing(spark: SparkSession, tables_dir: str, path: str | None = None) -
     classified = decode.classify_messages(read_messages(spark, tables_dir),
                                           keep=("partition", "offset", "value"))
     checked = classified.select(
-        F.to_date("event_time").alias("day"), *WIRE_COLUMNS,
+        utc_day("event_time").alias("day"), *WIRE_COLUMNS,
         F.col("reason").isNull().alias("valid"), "reason",
         "partition", "offset", F.col("value").cast("string").alias("value"))
     checked = checked.persist()

@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetscope.functions.timecols import utc_day
+
 
 def with_day(df: DataFrame, time_col: str, day_col: str = "day") -> DataFrame:
     """Prepend the UTC date of ``time_col`` as ``day``."""
-    return df.select(F.to_date(time_col).alias(day_col), *df.columns)
+    return df.select(utc_day(time_col).alias(day_col), *df.columns)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str],

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetscope.functions.timecols import to_utc_datetime
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder of one-Parquet-per-table inputs."""
@@ -18,14 +18,6 @@ def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def _as_timestamp(value):
-    if value is None or isinstance(value, dt.datetime):
-        return value
-    if isinstance(value, dt.date):
-        return dt.datetime(value.year, value.month, value.day, tzinfo=dt.timezone.utc)
-    return dt.datetime.fromisoformat(str(value).replace("Z", "+00:00"))
-
-
 def read_time_range(spark: SparkSession, path: str, start=None, end=None,
                     time_col: str = "window_start", day_col: str = "day") -> DataFrame:
     """Rows of a day-partitioned table with ``start <= time_col <= end``.
@@ -35,10 +27,10 @@ def read_time_range(spark: SparkSession, path: str, start=None, end=None,
     whose day overlaps the range (``PartitionFilters`` in the plan).
     """
     df = spark.read.parquet(path)
-    start_ts, end_ts = _as_timestamp(start), _as_timestamp(end)
+    start_ts, end_ts = to_utc_datetime(start), to_utc_datetime(end)
     t = F.col(time_col)
     if start_ts is not None:
-        df = df.where(F.col(day_col) >= F.to_date(F.lit(start_ts))).where(t >= F.lit(start_ts))
+        df = df.where(F.col(day_col) >= F.lit(start_ts.date())).where(t >= F.lit(start_ts))
     if end_ts is not None:
-        df = df.where(F.col(day_col) <= F.to_date(F.lit(end_ts))).where(t <= F.lit(end_ts))
+        df = df.where(F.col(day_col) <= F.lit(end_ts.date())).where(t <= F.lit(end_ts))
     return df

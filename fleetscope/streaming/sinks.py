@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetscope.functions.timecols import utc_day, utc_hour
 from fleetscope.sinks.tables import write_partitioned
 
 BATCH_COLUMN = "batch_id"
@@ -46,7 +47,7 @@ def day_table_sink(path: str, time_col: str, day_col: str = "day") -> Callable[[
     day of ``time_col`` and by batch id; a replayed batch overwrites its own
     ``(day, batch_id)`` partitions."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(F.to_date(time_col).alias(day_col), *batch.columns,
+        rows = batch.select(utc_day(time_col).alias(day_col), *batch.columns,
                             F.lit(batch_id).cast("long").alias(BATCH_COLUMN))
         write_partitioned(rows, path, (day_col, BATCH_COLUMN))
     return _persisted(write)
@@ -89,8 +90,8 @@ def merge_sink(path: str, key: Sequence[str], time_col: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        updates = batch.select(F.to_date(time_col).alias(day_col),
-                               F.hour(time_col).alias(hour_col), *batch.columns)
+        updates = batch.select(utc_day(time_col).alias(day_col),
+                               utc_hour(time_col).alias(hour_col), *batch.columns)
         # A micro-batch touches a handful of hours; the list bounds the read.
         touched = [tuple(r) for r in updates.select(*parts).distinct().collect()]
         merged = updates

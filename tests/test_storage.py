@@ -81,3 +81,18 @@ def test_trace_replay_samples_and_publishes(spark, sf001):
     counts = {r.tick_index: r["count"] for r in events.groupBy("tick_index").count().collect()}
     assert sorted(counts) == list(range(10)) and set(counts.values()) == {5}
     assert events.agg(F.min("event_time")).first()[0] == 1777874400
+
+
+def test_days_are_utc_in_any_session_time_zone(spark):
+    from fleetscope.operators.fleet import vm_daily_rollup
+
+    t = dt.datetime(2024, 1, 1, 23, 30, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(t, "v", 1.0, 2.0, 1.5)],
+                               "event_time timestamp, vm_id string, min_cpu double, max_cpu double, avg_cpu double")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        day = vm_daily_rollup(df).first().day
+        stored = with_day(df, "event_time").first().day
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert day == stored == dt.date(2024, 1, 1)
