@@ -15,33 +15,33 @@ _INTEGER = r"^\s*[+-]?[0-9]+\s*$"
 _NUMBER = r"^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))\s*$"
 
 
-def _fields(line: Column) -> Column:
-    stripped = F.regexp_replace(line, r"^\s+|\s+$", "")
-    return F.split(stripped, ",", -1)
-
-
-def _typed(parts: Column) -> dict[str, Column]:
-    ts = parts.getItem(0)
-    measures = {name: parts.getItem(i + 2) for i, name in enumerate(TRACE_FIELDS[2:])}
-    return {
-        "timestamp": F.when(ts.rlike(_INTEGER), F.trim(ts).try_cast("long")),
-        "vm_id": parts.getItem(1),
-        **{name: F.when(text.rlike(_NUMBER), F.trim(text).try_cast("double"))
-           for name, text in measures.items()},
-    }
-
-
 def _classified(lines: DataFrame) -> DataFrame:
-    parts = _fields(F.col("line"))
-    typed = _typed(F.col("_parts"))
-    numeric_ok = typed["timestamp"].isNotNull()
+    """Lines with their typed fields and ``reason`` (NULL for a good line).
+
+    The line is split once and each field validated and typed once (``get``
+    yields NULL past the end of a short line instead of failing).  The
+    typed fields come out of a one-element ``inline`` generator: the
+    optimizer keeps filters on generator output above it, so selecting
+    good or rejected lines tests the cheap NULL checks below instead of
+    re-running the split, regular expressions and casts inside the filter.
+    """
+    stripped = F.regexp_replace("line", r"^\s+|\s+$", "")
+    split = lines.select("*", F.split(stripped, ",", -1).alias("_parts"))
+    parts = F.col("_parts")
+    fields = [F.get(parts, i) for i in range(len(TRACE_FIELDS))]
+    typed = F.struct(
+        F.size(parts).alias("_n"),
+        F.when(fields[0].rlike(_INTEGER), F.trim(fields[0]).try_cast("long")).alias("_timestamp"),
+        fields[1].alias("_vm_id"),
+        *[F.when(fields[i].rlike(_NUMBER), F.trim(fields[i]).try_cast("double")).alias(f"_{name}")
+          for i, name in enumerate(TRACE_FIELDS) if i >= 2])
+    staged = split.select("*", F.inline(F.array(typed))).drop("_parts")
+    numeric_ok = F.col("_timestamp").isNotNull()
     for name in TRACE_FIELDS[2:]:
-        numeric_ok = numeric_ok & typed[name].isNotNull()
-    staged = lines.withColumn("_parts", parts)
-    reason = (F.when(F.size("_parts") < 5, F.lit("too_short"))
+        numeric_ok = numeric_ok & F.col(f"_{name}").isNotNull()
+    reason = (F.when(F.col("_n") < 5, F.lit("too_short"))
               .when(~numeric_ok, F.lit("not_numeric")))
-    return staged.select("*", reason.alias("reason"),
-                         *[typed[name].alias(f"_{name}") for name in TRACE_FIELDS])
+    return staged.select("*", reason.alias("reason"))
 
 
 def parse_trace(lines: DataFrame) -> DataFrame:
