@@ -19,10 +19,12 @@ def decode_events(messages: DataFrame, keep: tuple[str, ...] = ("partition", "of
     """Every message with its five wire fields; nothing dropped.
 
     ``event_time`` stays integer epoch seconds.  Unparseable or unkeyed
-    messages are rows of NULL fields.
+    messages are rows of NULL fields.  The parsed struct is unpacked by a
+    one-row ``inline`` generator, so the JSON is parsed once per message
+    even when a filter on a decoded field follows (the optimizer keeps
+    such filters above the generator instead of re-parsing inside them).
     """
-    parsed = decode_value("value")
-    return messages.select(*keep, *[parsed.getField(f).alias(f) for f in WIRE_FIELDS])
+    return messages.select(*keep, F.inline(F.array(decode_value("value"))))
 
 
 def readings_from_messages(messages: DataFrame,
@@ -57,16 +59,14 @@ def reject_reason(value: Column, event_time: Column, vm_id: Column, avg_cpu: Col
 def classify_messages(messages: DataFrame,
                       keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Decoded messages with ``reason`` (NULL for a storable reading)."""
-    parsed = decode_value("value")
-    ts = epoch_to_timestamp(parsed.getField("event_time"))
-    return messages.select(
+    carried = tuple(keep) if "value" in keep else (*keep, "value")
+    events = decode_events(messages, carried)
+    ts = epoch_to_timestamp("event_time")
+    return events.select(
         *keep,
         ts.alias("event_time"),
-        parsed.getField("vm_id").alias("vm_id"),
-        parsed.getField("min_cpu").alias("min_cpu"),
-        parsed.getField("max_cpu").alias("max_cpu"),
-        parsed.getField("avg_cpu").alias("avg_cpu"),
-        reject_reason(F.col("value"), ts, parsed.getField("vm_id"), parsed.getField("avg_cpu")).alias("reason"),
+        "vm_id", "min_cpu", "max_cpu", "avg_cpu",
+        reject_reason(F.col("value"), ts, F.col("vm_id"), F.col("avg_cpu")).alias("reason"),
     )
 
 
