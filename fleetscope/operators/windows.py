@@ -80,21 +80,26 @@ def sample_hold(readings: DataFrame, size="300 seconds", slide="10 seconds",
 
     base = readings.where(F.col(time_col).isNotNull())
     if two_step:
+        # Within a bucket two readings may share a time, so the latest
+        # valued one is a struct max (ties: larger value).  Across buckets
+        # the candidates' times differ, so the spread step can use max_by,
+        # which hash-aggregates where a struct max would sort.
         buckets = (base.groupBy(bucket_start(time_col, slide).alias("bucket"), key)
                    .agg(F.max(time_col).alias("last_t"),
-                        F.max(_latest_valued(time_col, value_col)).alias("last_valued")))
+                        F.max(_latest_valued(time_col, value_col)).alias("best")))
         grouped = (buckets.groupBy(F.window("bucket", _seconds_text(size), _seconds_text(slide)).alias("window"), key)
                    .agg(F.max("last_t").alias("last_t"),
-                        F.max("last_valued").alias("last_valued")))
+                        F.max_by(F.col("best.v"), F.col("best.t")).alias("held_value")))
     else:
         grouped = (base.groupBy(window.alias("window"), key)
                    .agg(F.max(time_col).alias("last_t"),
-                        F.max(_latest_valued(time_col, value_col)).alias("last_valued")))
+                        F.max(_latest_valued(time_col, value_col)).alias("best"))
+                   .select("window", key, "last_t", F.col("best.v").alias("held_value")))
     held = grouped.select(
         "window", key,
-        F.coalesce(F.col("last_valued.v"), F.lit(float(fill))).alias("cpu_held"),
+        F.coalesce(F.col("held_value"), F.lit(float(fill))).alias("cpu_held"),
         F.col("last_t").alias("last_event_time"),
-        F.col("last_valued").isNull().alias("filled"))
+        F.col("held_value").isNull().alias("filled"))
     extra = ("filled",) if with_fill_flag else ()
     return _flatten(held, key, "cpu_held", "last_event_time", *extra)
 
