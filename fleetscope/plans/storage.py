@@ -85,8 +85,9 @@ def stored_range_read(spark: SparkSession, tables_dir: str, start=None, end=None
 
 def raw_landing(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Land every storable decoded message in the day-partitioned raw table;
-    rejected messages go to a quarantine with their reason.  Returns the
-    landed table read back."""
+    rejected messages go to a quarantine, by topic partition, with their
+    reason.  A rerun replaces the partitions it writes.  Returns the landed
+    table read back."""
     path = path or f"{new_run_dir(spark, 'raw_landing')}/vm_raw_telemetry"
     classified = decode.classify_messages(read_messages(spark, tables_dir),
                                           keep=("partition", "offset", "value"))
@@ -99,7 +100,7 @@ def raw_landing(spark: SparkSession, tables_dir: str, path: str | None = None) -
         valid = checked.where(F.col("valid")).select("day", *WIRE_COLUMNS)
         write_partitioned(valid, path, ("day",))
         rejects = checked.where(~F.col("valid")).drop("valid", "day")
-        rejects.write.mode("overwrite").parquet(f"{path}_quarantine")
+        write_partitioned(rejects, f"{path}_quarantine", ("partition",))
     finally:
         checked.unpersist()
     return spark.read.parquet(path).select(*WIRE_COLUMNS)
@@ -138,15 +139,16 @@ def events_publish(spark: SparkSession, tables_dir: str, target: str | None = No
 
 def trace_to_table(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Convert the whole trace once into a typed table partitioned by trace
-    day (``timestamp div 86400``), quarantining rejected lines; a rerun
-    overwrites.  Returns the table read back."""
+    day (``timestamp div 86400``), quarantining rejected lines by file; a
+    rerun replaces the days and files it writes.  Returns the table read
+    back."""
     path = path or f"{new_run_dir(spark, 'trace_table')}/cpu_trace"
     lines = T.trace_scan(spark, tables_dir)
     indexed = trace_ops.with_tick_index(trace_ops.parse_trace(lines))
     table = indexed.select(*T.INDEXED_COLUMNS,
                            F.floor(F.col("timestamp") / F.lit(86400)).cast("long").alias("trace_day"))
-    table.write.mode("overwrite").partitionBy("trace_day").parquet(path)
-    trace_ops.trace_rejects(lines).write.mode("overwrite").parquet(f"{path}_rejected")
+    write_partitioned(table, path, ("trace_day",))
+    write_partitioned(trace_ops.trace_rejects(lines), f"{path}_rejected", ("file_name",))
     return spark.read.parquet(path).select(*T.INDEXED_COLUMNS)
 
 

@@ -37,8 +37,9 @@ def write_checked(checked: DataFrame, valid_path: str, rejects_path: str,
     """Split rows carrying ``valid``/``reason`` into two outputs: valid rows
     without the check columns, and rejects with their reason.
 
-    The split reads ``checked`` twice, so it is persisted for the two
-    writes.
+    Partitioned outputs replace only the partitions written; unpartitioned
+    outputs must not exist yet.  The split reads ``checked`` twice, so it is
+    persisted for the two writes.
     """
     checked = checked.persist()
     try:
@@ -48,7 +49,7 @@ def write_checked(checked: DataFrame, valid_path: str, rejects_path: str,
             write_partitioned(valid, valid_path, partition_by, replace_partitions)
             write_partitioned(rejects, rejects_path, partition_by, replace_partitions)
         else:
-            valid.write.mode("overwrite").parquet(valid_path)
-            rejects.write.mode("overwrite").parquet(rejects_path)
+            valid.write.mode("errorifexists").parquet(valid_path)
+            rejects.write.mode("errorifexists").parquet(rejects_path)
     finally:
         checked.unpersist()

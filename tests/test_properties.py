@@ -30,8 +30,9 @@ def _df(spark, rows):
 
 
 def _canon(rows):
-    return sorted(tuple("NaN" if isinstance(v, float) and v != v else
-                        round(v, 9) if isinstance(v, float) else v for v in r) for r in rows)
+    cells = [tuple("NaN" if isinstance(v, float) and v != v else
+                   round(v, 9) if isinstance(v, float) else v for v in r) for r in rows]
+    return sorted(cells, key=lambda r: tuple((v is None, str(type(v)), str(v)) for v in r))
 
 
 @SETTINGS
