@@ -166,3 +166,10 @@ def test_upsert_holds_open_windows_once(spark, sf0001):
     messages = read_messages(spark, sf0001)
     got = streams.aggregates_upsert(spark, sf0001)
     _same(got, stream_model.stream_window_additions(messages, final_only=False))
+
+
+def test_streams_equal_model_on_odd_rows(spark, data_root):
+    odd = str(data_root / "odd")
+    messages = read_messages(spark, odd)
+    _same(streams.stream_moving_average(spark, odd), stream_model.stream_moving_average(messages))
+    _same(streams.stream_pair_join(spark, odd), stream_model.stream_pair_join(messages), ())
