@@ -6,7 +6,8 @@ boundaries every time, the messages are staged as one Parquet file per
 arrival slice (by default one UTC minute of ``broker_time``) and the files
 get increasing modification times, so the file source, limited to one file
 per trigger, turns each slice into exactly one micro-batch, in arrival
-order.
+order.  A slice is written by one task (one file per micro-batch), which
+suits replays; a live topic spreads its load over the topic's partitions.
 """
 
 from __future__ import annotations
@@ -42,7 +43,6 @@ def stage_replay(spark: SparkSession, messages: DataFrame, folder: str,
     """
     staged = messages.select(*MESSAGE_SCHEMA.fieldNames(), arrival_slice(width).alias(SLICE_COLUMN))
     (staged.repartition(SLICE_COLUMN)
-     .sortWithinPartitions(SLICE_COLUMN, "broker_time", "partition", "offset")
      .write.mode("append").partitionBy(SLICE_COLUMN).parquet(folder))
     return _date_files_by_slice(spark, folder)
 
