@@ -139,6 +139,17 @@ def stream_hot_window_alerts(spark: SparkSession, tables_dir: str, threshold: fl
     return _read(spark, table, ("window_start", "vm_id", "avg_cpu", "record_count"))
 
 
+def stream_fleet_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fleet load per closed minute from the message stream: mean over VMs
+    of each VM's mean CPU, reporting VMs, readings and peak CPU."""
+    run = new_run_dir(spark, "stream_fleet_load")
+    readings = queries.watermarked_readings(staged_records(spark, tables_dir, run))
+    table = f"{run}/fleet_load"
+    _run(spark, (queries.vm_minute_stream(readings), sinks.fleet_load_sink(table),
+                 f"{run}/checkpoint", "append"))
+    return _read(spark, table, ("minute", "vms", "readings", "fleet_cpu", "peak_cpu"))
+
+
 def stream_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages the moving-average stream discards as late, with the
     watermark of their batch; per-batch counts go to ``late_counts``."""

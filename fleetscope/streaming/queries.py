@@ -94,3 +94,17 @@ def hot_window_stream(readings: DataFrame, threshold: float = 80.0) -> DataFrame
 def bucket_mean_stream(readings: DataFrame, bucket="10 seconds", fill: float = 0.0) -> DataFrame:
     """Per-bucket VM means, each bucket emitted once when it closes."""
     return pairs.bucket_means(readings, bucket, fill)
+
+
+def vm_minute_stream(readings: DataFrame, bucket="60 seconds") -> DataFrame:
+    """Per VM and closed minute: mean CPU, readings and peak, emitted once
+    when the watermark passes the minute, for the fleet-load rollup."""
+    from pyspark.sql import functions as F
+
+    from fleetscope.operators.windows import _seconds_text
+
+    return (readings.where(F.col("event_time").isNotNull())
+            .groupBy(F.window("event_time", _seconds_text(bucket)).alias("window"), "vm_id")
+            .agg(F.avg("avg_cpu").alias("vm_mean"),
+                 F.count(F.lit(1)).alias("n"),
+                 F.max("max_cpu").alias("vm_peak")))

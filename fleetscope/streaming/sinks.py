@@ -190,3 +190,22 @@ def pairing_sink(path: str, prefix_len: int = 1) -> Callable[[DataFrame, int], N
     def write(batch: DataFrame, batch_id: int) -> None:
         table(pair_bucket_means(batch, prefix_len), batch_id)
     return _persisted(write)
+
+
+def fleet_load_sink(path: str) -> Callable[[DataFrame, int], None]:
+    """Roll the per-VM minutes a micro-batch closes up to fleet load.
+
+    An append-mode aggregation emits every VM of a minute in the batch in
+    which the watermark passes the minute's end, so each minute is rolled
+    up exactly once, from all of its VMs.
+    """
+    table = day_table_sink(path, "minute")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rollup = (batch.groupBy(F.col("window.start").alias("minute"))
+                  .agg(F.count(F.lit(1)).alias("vms"),
+                       F.sum("n").alias("readings"),
+                       F.avg("vm_mean").alias("fleet_cpu"),
+                       F.max("vm_peak").alias("peak_cpu")))
+        table(rollup, batch_id)
+    return _persisted(write)

@@ -116,3 +116,15 @@ def stream_keyed_pairs(messages: DataFrame) -> DataFrame:
     j = a.join(b, (F.col("wa") == F.col("wb")) & (F.col("vm_id_a") < F.col("vm_id_b"))
                & (F.substring("vm_id_a", 1, 1) == F.substring("vm_id_b", 1, 1)))
     return j.select(F.col("wa").alias("window_start"), "vm_id_a", "vm_id_b", "cpu_a", "cpu_b")
+
+
+def stream_fleet_load(messages: DataFrame) -> DataFrame:
+    rows, final_wm = readings_with_watermark(messages)
+    added = window_pairs(rows, 60, 60).where(
+        F.col("watermark").isNull() | (F.col("window_end") > F.col("watermark")))
+    per_vm = (added.groupBy("window_start", "window_end", "vm_id")
+              .agg(F.avg("avg_cpu").alias("m"), F.count(F.lit(1)).alias("n"), F.max("max_cpu").alias("p"))
+              .where(F.col("window_end") <= F.lit(final_wm)))
+    return (per_vm.groupBy(F.col("window_start").alias("minute"))
+            .agg(F.count(F.lit(1)).alias("vms"), F.sum("n").alias("readings"),
+                 F.avg("m").alias("fleet_cpu"), F.max("p").alias("peak_cpu")))

@@ -173,3 +173,9 @@ def test_streams_equal_model_on_odd_rows(spark, data_root):
     messages = read_messages(spark, odd)
     _same(streams.stream_moving_average(spark, odd), stream_model.stream_moving_average(messages))
     _same(streams.stream_pair_join(spark, odd), stream_model.stream_pair_join(messages), ())
+
+
+def test_fleet_load_stream_equals_model(spark, sf0001):
+    messages = read_messages(spark, sf0001)
+    _same(streams.stream_fleet_load(spark, sf0001), stream_model.stream_fleet_load(messages),
+          ("fleet_cpu",))
