@@ -81,13 +81,14 @@ def message_quality(messages: DataFrame) -> DataFrame:
 
 
 def repeated_payloads(messages: DataFrame) -> DataFrame:
-    """Payloads delivered more than once, compared as exact bytes.
+    """Payloads delivered more than once, compared as exact bytes (a
+    missing value is no payload).
 
     Grouping on the raw bytes is a partial (map-side) aggregation, so even
     a payload carried by a large share of all messages costs one row per
     task before the shuffle.
     """
-    return (messages.groupBy("value")
+    return (messages.where(F.col("value").isNotNull()).groupBy("value")
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.min("broker_time").alias("first_arrival"),
                  F.max("broker_time").alias("last_arrival"))

@@ -311,5 +311,5 @@ REPEATED_PAYLOADS_SQL = """
 SELECT decode(value) AS value, count(*) AS copies,
        make_timestamp(min(epoch_us(broker_time))) AS first_arrival,
        make_timestamp(max(epoch_us(broker_time))) AS last_arrival
-FROM telemetry_messages GROUP BY value HAVING count(*) >= 2
+FROM telemetry_messages WHERE value IS NOT NULL GROUP BY value HAVING count(*) >= 2
 """

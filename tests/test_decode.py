@@ -81,3 +81,12 @@ def test_encode_then_decode_round_trips(spark):
     text = encoded.first().value
     assert text.index('"event_time"') < text.index('"vm_id"') < text.index('"min_cpu"')
     assert F is not None
+
+
+def test_missing_value_is_a_row_of_nulls(spark):
+    rows = [(0, 0, ARRIVAL, None), (0, 1, ARRIVAL, None), (0, 2, ARRIVAL, bytearray(PAYLOADS[0]))]
+    df = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    decoded = {r.offset: r for r in decode.decode_events(df).collect()}
+    assert len(decoded) == 3 and decoded[0].vm_id is None and decoded[2].vm_id == "a"
+    assert {r.reason: r.messages for r in decode.message_quality(df).collect()} == {"not_json": 2, "ok": 1}
+    assert decode.repeated_payloads(df).count() == 0
