@@ -74,7 +74,6 @@ def aggregates_table_write(spark: SparkSession, tables_dir: str, path: str | Non
     return spark.read.parquet(path).select("day", *AGGREGATE_COLUMNS)
 
 
-
 def stored_range_read(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """A time range of the stored moving averages, reading only the day
     partitions that overlap it (no bounds: the whole table)."""
