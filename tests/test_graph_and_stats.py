@@ -177,3 +177,17 @@ def test_vm_clock_skew_against_exact_delays(spark, sf001):
         assert abs(row.late_share - sum(v > 30 for v in values) / len(values)) < 1e-12
         assert _rank_ok([round(v, 6) for v in values], round(row.p50_delay, 6), 0.5)
     assert any(r.skewed for r in got.values())
+
+
+def test_correlated_groups_against_sql_and_union_find(spark, sf001):
+    from compare import duck_rows
+
+    _, rows = duck_rows(fleet_jobs.PAIR_CPU_CORRELATION_SQL, sf001)
+    edges = [(a, b) for a, b, _, r in rows if r is not None and r >= 0.9]
+    expected = _components_brute_force(edges)
+    sizes = {}
+    for root in expected.values():
+        sizes[root] = sizes.get(root, 0) + 1
+    got = {r.vm_id: (r.group_id, r.group_size) for r in fleet_jobs.correlated_vm_groups(spark, sf001).collect()}
+    assert got == {n: (root, sizes[root]) for n, root in expected.items()}
+    assert got
