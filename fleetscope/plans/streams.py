@@ -200,18 +200,13 @@ def stream_all_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
     message stream until the data ends or any of them fails; returns the
     row count of each table written."""
     run = new_run_dir(spark, "stream_all_queries")
-    readings = queries.watermarked_readings(staged_records(spark, tables_dir, run))
-    tables = {name: f"{run}/{name}" for name in
-              ("vm_cpu_aggregates", "vm_cpu_correlations", "vm_metrics_held")}
-    _run(spark,
-         (queries.moving_average_stream(readings),
-          sinks.day_table_sink(tables["vm_cpu_aggregates"], "window_start"), f"{run}/cp_aggregates", "append"),
-         (queries.pair_join_stream(readings),
-          sinks.day_table_sink(tables["vm_cpu_correlations"], "window_start"), f"{run}/cp_pairs", "append"),
-         (queries.sample_hold_stream(readings),
-          sinks.day_table_sink(tables["vm_metrics_held"], "window_start"), f"{run}/cp_held", "append"))
-    counts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
-              .select(F.lit(name).alias("table_name"), "rows") for name, path in tables.items()]
+    records = staged_records(spark, tables_dir, run)
+    with single_watermark(spark):
+        running = queries.start_pipeline(records, f"{run}/tables", f"{run}/checkpoints")
+    queries.run_to_end(*running)
+    counts = [spark.read.parquet(f"{run}/tables/{name}").agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(name).alias("table_name"), "rows")
+              for name in ("vm_cpu_aggregates", "vm_cpu_correlations", "vm_metrics_held")]
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
 

@@ -108,3 +108,26 @@ def vm_minute_stream(readings: DataFrame, bucket="60 seconds") -> DataFrame:
             .agg(F.avg("avg_cpu").alias("vm_mean"),
                  F.count(F.lit(1)).alias("n"),
                  F.max("max_cpu").alias("vm_peak")))
+
+
+def start_pipeline(records: DataFrame, tables_root: str, checkpoint_root: str,
+                   delay="30 seconds", processing_time: str | None = None) -> list[StreamingQuery]:
+    """Start the moving-average, pair-join and hold queries on one record
+    stream, each appending to its day-partitioned table under
+    ``tables_root`` with its own checkpoint under ``checkpoint_root``.
+
+    A live deployment then blocks on ``spark.streams.awaitAnyTermination()``
+    so the application ends as soon as any query fails; a replay calls
+    :func:`run_to_end` on the returned queries.
+    """
+    from fleetscope.streaming import sinks
+
+    readings = watermarked_readings(records, delay)
+    plans = {
+        "vm_cpu_aggregates": moving_average_stream(readings),
+        "vm_cpu_correlations": pair_join_stream(readings),
+        "vm_metrics_held": sample_hold_stream(readings),
+    }
+    return [start(df, sinks.day_table_sink(f"{tables_root}/{name}", "window_start"),
+                  f"{checkpoint_root}/{name}", processing_time=processing_time, name=name)
+            for name, df in plans.items()]

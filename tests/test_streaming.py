@@ -179,3 +179,13 @@ def test_fleet_load_stream_equals_model(spark, sf0001):
     messages = read_messages(spark, sf0001)
     _same(streams.stream_fleet_load(spark, sf0001), stream_model.stream_fleet_load(messages),
           ("fleet_cpu",))
+
+
+def test_all_queries_write_three_tables(spark, sf0001):
+    messages = read_messages(spark, sf0001)
+    got = {r.table_name: r.rows for r in streams.stream_all_queries(spark, sf0001).collect()}
+    assert got == {
+        "vm_cpu_aggregates": stream_model.stream_moving_average(messages).count(),
+        "vm_cpu_correlations": stream_model.stream_pair_join(messages).count(),
+        "vm_metrics_held": stream_model.stream_sample_hold(messages).count(),
+    }
