@@ -38,16 +38,28 @@ _SINGLE_WATERMARK = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 @contextmanager
 def single_watermark(spark: SparkSession):
-    """Start queries with one watermark for late rows and for eviction."""
-    previous = spark.conf.get(_SINGLE_WATERMARK, None)
-    spark.conf.set(_SINGLE_WATERMARK, "false")
+    """Settings the stream queries are started with.
+
+    One watermark for late rows and for eviction (see the module notes),
+    and at most one state partition per core: the state partition count is
+    fixed when a checkpoint is created, and partitions beyond the cores add
+    per-batch work without adding parallelism.  Queries copy the session's
+    settings when they start, so the previous values are restored after.
+    """
+    cores = max(1, spark.sparkContext.defaultParallelism)
+    current = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    wanted = {_SINGLE_WATERMARK: "false", "spark.sql.shuffle.partitions": str(min(current, cores))}
+    previous = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if previous is None:
-            spark.conf.unset(_SINGLE_WATERMARK)
-        else:
-            spark.conf.set(_SINGLE_WATERMARK, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def staged_records(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
