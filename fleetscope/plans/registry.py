@@ -78,6 +78,7 @@ JOBS: dict[str, Job] = {
     "stream_hot_window_alerts": streams.stream_hot_window_alerts,
     "stream_late_rows": streams.stream_late_rows,
     "stream_fleet_load": streams.stream_fleet_load,
+    "stream_message_quality": streams.stream_message_quality,
     "stream_raw_landing": streams.stream_raw_landing,
     "stream_restart": streams.stream_restart,
     "stream_all_queries": streams.stream_all_queries,

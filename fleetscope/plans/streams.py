@@ -162,6 +162,17 @@ def stream_fleet_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read(spark, table, ("minute", "vms", "readings", "fleet_cpu", "peak_cpu"))
 
 
+def stream_message_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages per arrival minute and first unusable reason, from the
+    message stream, each minute written once it closes."""
+    run = new_run_dir(spark, "stream_message_quality")
+    records = staged_records(spark, tables_dir, run)
+    table = f"{run}/message_quality"
+    _run(spark, (queries.message_quality_stream(records), sinks.day_table_sink(table, "minute"),
+                 f"{run}/checkpoint", "append"))
+    return _read(spark, table, ("minute", "reason", "messages"))
+
+
 def stream_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages the moving-average stream discards as late, with the
     watermark of their batch; per-batch counts go to ``late_counts``."""

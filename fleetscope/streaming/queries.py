@@ -131,3 +131,22 @@ def start_pipeline(records: DataFrame, tables_root: str, checkpoint_root: str,
     return [start(df, sinks.day_table_sink(f"{tables_root}/{name}", "window_start"),
                   f"{checkpoint_root}/{name}", processing_time=processing_time, name=name)
             for name, df in plans.items()]
+
+
+def message_quality_stream(records: DataFrame, bucket="60 seconds", delay="30 seconds") -> DataFrame:
+    """Messages per arrival minute and first unusable reason (``ok`` when
+    usable), each minute emitted once the arrival-time watermark passes it.
+
+    Arrival time only grows within a topic partition, so the watermark on
+    it loses nothing but messages held back longer than ``delay``.
+    """
+    from pyspark.sql import functions as F
+
+    from fleetscope.operators.windows import _seconds_text
+
+    classified = decode.classify_messages(records, keep=("broker_time",))
+    return (classified.withWatermark("broker_time", str(delay))
+            .groupBy(F.window("broker_time", _seconds_text(bucket)).alias("window"),
+                     F.coalesce("reason", F.lit("ok")).alias("reason"))
+            .agg(F.count(F.lit(1)).alias("messages"))
+            .select(F.col("window.start").alias("minute"), "reason", "messages"))

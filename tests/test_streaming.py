@@ -189,3 +189,19 @@ def test_all_queries_write_three_tables(spark, sf0001):
         "vm_cpu_correlations": stream_model.stream_pair_join(messages).count(),
         "vm_metrics_held": stream_model.stream_sample_hold(messages).count(),
     }
+
+
+def test_message_quality_stream_equals_closed_minutes(spark, sf0001):
+    from fleetscope.operators.decode import classify_messages
+
+    messages = read_messages(spark, sf0001)
+    last_arrival = messages.agg(F.max("broker_time")).first()[0]
+    closed = last_arrival - dt.timedelta(seconds=30)
+    expected = (classify_messages(messages, keep=("broker_time",))
+                .withColumn("minute", F.date_trunc("minute", "broker_time"))
+                .where(F.col("minute") + F.expr("INTERVAL 60 SECONDS") <= F.lit(closed))
+                .groupBy("minute", F.coalesce("reason", F.lit("ok")).alias("reason"))
+                .agg(F.count(F.lit(1)).alias("messages")))
+    got = streams.stream_message_quality(spark, sf0001)
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0
