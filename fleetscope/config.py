@@ -65,6 +65,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def reliable_checkpoint(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Unlike a local checkpoint, the files survive the loss of the executor
+    that wrote them, so later stages never recompute the lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder below the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetscope.config import reliable_checkpoint
+
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          max_iterations: int = 100, checkpoint_every: int = 3) -> DataFrame:
@@ -21,12 +23,12 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
             .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
             .where(F.col("a") != F.col("b"))
-            .distinct()
-            .checkpoint(eager=True))
+            .distinct())
+    both = reliable_checkpoint(both)
     labels = (both.select(F.col("a").alias("node"))
               .distinct()
-              .select("node", F.col("node").alias("label"))
-              .checkpoint(eager=True))
+              .select("node", F.col("node").alias("label")))
+    labels = reliable_checkpoint(labels)
     for round_no in range(1, max_iterations + 1):
         neighbour_min = (both.join(labels.withColumnRenamed("node", "b"), "b")
                          .groupBy("a").agg(F.min("label").alias("nb")))
@@ -36,7 +38,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                   .join(stepped.select(F.col("node").alias("l2"), F.col("label").alias("label2")),
                         F.col("s.label") == F.col("l2"), "left")
                   .select("node", F.least("label", F.coalesce("label2", "label")).alias("label")))
-        jumped = jumped.checkpoint(eager=True) if round_no % checkpoint_every == 0 else jumped.cache()
+        jumped = reliable_checkpoint(jumped) if round_no % checkpoint_every == 0 else jumped.cache()
         changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels.unpersist()

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetscope.config import reliable_checkpoint
+
 #: Largest lookup table (rows) shipped to every task as a broadcast.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -17,7 +19,7 @@ def join_bounded(large: DataFrame, small: DataFrame, on, how: str = "inner",
     The lookup is materialised once with a reliable checkpoint, so the
     count and the join read the same rows and its lineage is cut.
     """
-    small = small.checkpoint(eager=True)
+    small = reliable_checkpoint(small)
     if small.count() <= max_rows:
         small = F.broadcast(small)
     return large.join(small, on, how)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.config import new_run_dir
+from fleetscope.config import new_run_dir, reliable_checkpoint
 from fleetscope.functions.codec import encode_reading
 from fleetscope.functions.timecols import utc_day
 from fleetscope.operators import checks, decode, reports
@@ -163,7 +163,7 @@ def trace_replay(spark: SparkSession, tables_dir: str, n_ticks: int = 1500, per_
     trace_ops.trace_rejects(lines).write.mode("overwrite").parquet(f"{out}/rejected")
     indexed = trace_ops.with_tick_index(trace_ops.parse_trace(lines))
     events = T.replay_events(indexed, n_ticks, per_tick, seed, base_time, step)
-    events = events.checkpoint(eager=True)
+    events = reliable_checkpoint(events)
     payload = F.to_json(F.struct("event_time", "vm_id", "min_cpu", "max_cpu", "avg_cpu"),
                         {"ignoreNullFields": "false"})
     publish_events(events.select(payload.alias("value")), target or f"{out}/messages",

@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetscope.config import reliable_checkpoint
 from fleetscope.functions.timecols import utc_day, utc_hour
 from fleetscope.sinks.tables import write_partitioned
 
@@ -102,7 +103,7 @@ def merge_sink(path: str, key: Sequence[str], time_col: str,
                 in_touched = in_touched | ((F.col(day_col) == F.lit(day)) & (F.col(hour_col) == F.lit(hour)))
             kept = stored.where(in_touched).join(updates.select(*key), key, "left_anti")
             merged = kept.unionByName(updates)
-        merged = merged.checkpoint(eager=True)
+        merged = reliable_checkpoint(merged)
         write_partitioned(merged, path, parts)
     return _persisted(write)
 
