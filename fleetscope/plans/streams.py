@@ -17,8 +17,6 @@ operator.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +24,7 @@ from fleetscope.config import new_run_dir
 from fleetscope.operators import decode
 from fleetscope.sources.messages import read_messages
 from fleetscope.streaming import queries, replay, sinks
+from fleetscope.streaming.queries import single_watermark
 
 AGGREGATE_COLUMNS = ("window_start", "window_end", "vm_id", "avg_cpu", "max_cpu",
                      "min_cpu", "record_count")
@@ -33,35 +32,6 @@ HELD_COLUMNS = ("window_start", "window_end", "vm_id", "cpu_held", "last_event_t
 PAIR_COLUMNS = ("window_start", "vm_id_a", "vm_id_b", "cpu_a", "cpu_b")
 WIRE_COLUMNS = ("event_time", "vm_id", "min_cpu", "max_cpu", "avg_cpu")
 
-_SINGLE_WATERMARK = "spark.sql.streaming.statefulOperator.allowMultiple"
-
-
-@contextmanager
-def single_watermark(spark: SparkSession):
-    """Settings the stream queries are started with.
-
-    One watermark for late rows and for eviction (see the module notes),
-    and at most one state partition per core: the state partition count is
-    fixed when a checkpoint is created, and partitions beyond the cores add
-    per-batch work without adding parallelism.  Queries copy the session's
-    settings when they start, so the previous values are restored after.
-    """
-    cores = max(1, spark.sparkContext.defaultParallelism)
-    current = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    wanted = {_SINGLE_WATERMARK: "false", "spark.sql.shuffle.partitions": str(min(current, cores))}
-    previous = {key: spark.conf.get(key, None) for key in wanted}
-    for key, value in wanted.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def staged_records(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
     """Stage the landed messages under ``run`` and open them as a stream."""
     replay.stage_replay(spark, read_messages(spark, tables_dir), f"{run}/source")
@@ -224,8 +194,7 @@ def stream_all_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
     row count of each table written."""
     run = new_run_dir(spark, "stream_all_queries")
     records = staged_records(spark, tables_dir, run)
-    with single_watermark(spark):
-        running = queries.start_pipeline(records, f"{run}/tables", f"{run}/checkpoints")
+    running = queries.start_pipeline(records, f"{run}/tables", f"{run}/checkpoints")
     queries.run_to_end(*running)
     counts = [spark.read.parquet(f"{run}/tables/{name}").agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(name).alias("table_name"), "rows")

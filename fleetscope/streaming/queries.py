@@ -8,13 +8,47 @@ operator, and starts a query whose sink is idempotent per micro-batch.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetscope.operators import decode, pairs, windows
 
+_SINGLE_WATERMARK = "spark.sql.streaming.statefulOperator.allowMultiple"
+
+
+@contextmanager
+def single_watermark(spark: SparkSession):
+    """Settings the stream queries are started with.
+
+    One watermark for late rows and for eviction: a micro-batch's watermark
+    is the latest event time of all earlier batches minus the delay, and a
+    row (or a row's window) at or before it is dropped.  Spark applies that
+    rule when a query is not set up to chain several stateful operators;
+    by default it drops rows against the previous batch's watermark.  Each
+    query here has one stateful operator.  Also at most one state partition
+    per core: the state partition count is
+    fixed when a checkpoint is created, and partitions beyond the cores add
+    per-batch work without adding parallelism.  Queries copy the session's
+    settings when they start, so the previous values are restored after.
+    """
+    cores = max(1, spark.sparkContext.defaultParallelism)
+    current = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    wanted = {_SINGLE_WATERMARK: "false", "spark.sql.shuffle.partitions": str(min(current, cores))}
+    previous = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
 
 def watermarked_readings(records: DataFrame, delay="30 seconds",
                          keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
@@ -123,14 +157,16 @@ def start_pipeline(records: DataFrame, tables_root: str, checkpoint_root: str,
     from fleetscope.streaming import sinks
 
     readings = watermarked_readings(records, delay)
+    spark = records.sparkSession
     plans = {
         "vm_cpu_aggregates": moving_average_stream(readings),
         "vm_cpu_correlations": pair_join_stream(readings),
         "vm_metrics_held": sample_hold_stream(readings),
     }
-    return [start(df, sinks.day_table_sink(f"{tables_root}/{name}", "window_start"),
-                  f"{checkpoint_root}/{name}", processing_time=processing_time, name=name)
-            for name, df in plans.items()]
+    with single_watermark(spark):
+        return [start(df, sinks.day_table_sink(f"{tables_root}/{name}", "window_start"),
+                      f"{checkpoint_root}/{name}", processing_time=processing_time, name=name)
+                for name, df in plans.items()]
 
 
 def message_quality_stream(records: DataFrame, bucket="60 seconds", delay="30 seconds") -> DataFrame:
