@@ -19,7 +19,9 @@ def duck_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = Path(tables_dir) / f"{name}.parquet"
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        if path.exists():
+            pattern = f"{path}/*.parquet" if path.is_dir() else str(path)
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{pattern}')")
     table = con.sql(sql).arrow()
     if hasattr(table, "read_all"):
         table = table.read_all()
