@@ -65,8 +65,6 @@ def test_repeated_payloads(spark):
 
 
 def test_encode_then_decode_round_trips(spark):
-    from pyspark.sql import functions as F
-
     from fleetscope.functions.codec import encode_reading
 
     t = dt.datetime(2026, 5, 4, 6, 0, 1, 500000)
@@ -80,7 +78,6 @@ def test_encode_then_decode_round_trips(spark):
     assert back[1].vm_id == "" and back[1].max_cpu == 1.0001 and back[1].avg_cpu == -2.0
     text = encoded.first().value
     assert text.index('"event_time"') < text.index('"vm_id"') < text.index('"min_cpu"')
-    assert F is not None
 
 
 def test_missing_value_is_a_row_of_nulls(spark):
