@@ -96,3 +96,21 @@ def test_days_are_utc_in_any_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert day == stored == dt.date(2024, 1, 1)
+
+
+def test_text_bounds_are_utc(spark):
+    from fleetscope.functions.timecols import to_utc_datetime, utc_hour
+
+    assert to_utc_datetime("2024-01-02T03:04:05") == dt.datetime(2024, 1, 2, 3, 4, 5, tzinfo=dt.timezone.utc)
+    assert to_utc_datetime(dt.date(2024, 1, 2)).hour == 0
+    path = f"{tempfile.mkdtemp(prefix='bounds-')}/t"
+    rows = [(dt.datetime(2024, 1, 1, h, tzinfo=dt.timezone.utc), "a", float(h)) for h in (22, 23)]
+    df = spark.createDataFrame(rows, "window_start timestamp, vm_id string, avg_cpu double")
+    write_partitioned(with_day(df, "window_start"), path, ("day",))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r.avg_cpu for r in read_time_range(spark, path, "2024-01-01T22:30:00").collect()]
+        hours = sorted(r.h for r in df.select(utc_hour("window_start").alias("h")).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [23.0] and hours == [22, 23]
