@@ -34,3 +34,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     variable is bound once.
     """
     return F.transform(F.array(value), body)[0]
+
+
+def word_count(text: Column) -> Column:
+    """Number of words; 0 for a null text."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
