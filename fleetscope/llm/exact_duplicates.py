@@ -67,7 +67,7 @@ def exact_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
     groups = (hashed.where("digest IS NOT NULL").groupBy("digest")
               .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")))
-    grouped = hashed.where("digest IS NOT NULL").join(groups, "digest")
+    grouped = join_bounded(hashed.where("digest IS NOT NULL"), groups, "digest")
     single = (hashed.where("digest IS NULL")
               .withColumn("keep_id", F.col("doc_id")).withColumn("group_size", F.lit(1).cast("bigint")))
     kept = F.col("doc_id").isNull() | (F.col("doc_id") == F.col("keep_id"))
