@@ -22,7 +22,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class Memory(dict):
     """Results of ``compute`` by word; emptied when ``limit`` words are known."""
 
-    def __init__(self, compute: Callable, limit: int = 1_000_000):
+    def __init__(self, compute: Callable, limit: int = 600_000):
         super().__init__()
         self.compute, self.limit = compute, limit
 
