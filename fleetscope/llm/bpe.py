@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.llm.columns import read_documents
-from fleetscope.llm.tokenizer_files import Memory, tokenizer_path
+from fleetscope.llm.tokenizer_files import tokenizer_path
+from fleetscope.llm.workers import Memory, slices
 
 VOCABULARY = "byte_bpe_50k.json"
 #: The split pattern of this vocabulary; tokens never cross its matches.
@@ -142,47 +143,61 @@ def load(path: str) -> ByteBpe:
     return ByteBpe(path)
 
 
-def encode(documents: DataFrame, path: str | None = None, id_col: str = "doc_id",
-           text_col: str = "text") -> DataFrame:
-    """``doc_id, token_ids`` of every text.
+def encode_batches(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    """``doc_id, text`` to ``doc_id, token_ids``."""
+    bpe = load(path)
+    for batch in slices(batches):
+        packed = [bpe.encode(t or "") for t in batch.column(1).to_pylist()]
+        ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
+        ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+        yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "token_ids"])
+
+
+def decode_batches(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    """``doc_id, token_ids`` with ``decoded``, the text of the ids."""
+    bpe = load(path)
+    for batch in slices(batches):
+        texts = [bpe.decode([] if ids.values is None else ids.values.to_numpy().tolist())
+                 for ids in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
+                                         ["doc_id", "token_ids", "decoded"])
+
+
+def _id_type(rows: DataFrame) -> str:
+    return rows.schema["doc_id"].dataType.simpleString()
+
+
+def encode(documents: DataFrame, path: str | None = None) -> DataFrame:
+    """``doc_id, token_ids`` of every ``doc_id, text``.
 
     Special tokens written out in a text get their own ids.  A null or empty
     text has no tokens.  Repeated rows are encoded alike.
     """
     path = path or tokenizer_path(VOCABULARY)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = load(path)
-        for batch in batches:
-            packed = [bpe.encode(t or "") for t in batch.column(1).to_pylist()]
-            ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "token_ids"])
-
-    rows = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, token_ids array<int>")
+    rows = documents.select("doc_id", "text")
+    return rows.mapInArrow(lambda batches: encode_batches(batches, path),
+                           f"doc_id {_id_type(rows)}, token_ids array<int>")
 
 
 def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
-    """Add ``decoded``, the text of ``token_ids``, to ``doc_id, token_ids``."""
+    """``doc_id, token_ids`` with ``decoded``, the text of the ids; null ids give an empty text."""
     path = path or tokenizer_path(VOCABULARY)
+    rows = encoded.select("doc_id", "token_ids")
+    return rows.mapInArrow(lambda batches: decode_batches(batches, path),
+                           f"doc_id {_id_type(rows)}, token_ids array<int>, decoded string")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = load(path)
-        for batch in batches:
-            texts = [bpe.decode(ids.values.to_numpy().tolist() if ids.values is not None else [])
-                     for ids in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
-                                             ["doc_id", "token_ids", "decoded"])
 
-    rows = encoded.select("doc_id", "token_ids")
-    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, "
-                                "token_ids array<int>, decoded string")
+def round_trip(documents: DataFrame, path: str | None = None) -> DataFrame:
+    """``decode(encode(documents))`` with one Python worker a task."""
+    path = path or tokenizer_path(VOCABULARY)
+    rows = documents.select("doc_id", "text")
+    return rows.mapInArrow(lambda batches: decode_batches(encode_batches(batches, path), path),
+                           f"doc_id {_id_type(rows)}, token_ids array<int>, decoded string")
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and digests of each document's ids and of its decoded text."""
-    rows = decode(encode(read_documents(spark, tables_dir)))
+    rows = round_trip(read_documents(spark, tables_dir))
     listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return rows.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
                        F.sha2(listed, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

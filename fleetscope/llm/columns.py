@@ -39,3 +39,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def word_count(text: Column) -> Column:
     """Number of words; 0 for a null text."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
+
+
+def frequent_words(documents: DataFrame, n: int) -> list[str]:
+    """The ``n`` most frequent words of all ``text``, lower-case; ties by code point."""
+    word = F.explode(F.split(F.lower("text"), r"\s+"))
+    counts = documents.select(word.alias("word")).where("word <> ''").groupBy("word").count()
+    return [row["word"] for row in counts.orderBy(F.desc("count"), "word").limit(n).collect()]

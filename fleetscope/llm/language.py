@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from fleetscope.config import reliable_checkpoint
 from fleetscope.llm.columns import read_documents
 from fleetscope.llm.tokenizer_files import SPACE, piece_automaton, pieces, tokenizer_path
+from fleetscope.llm.workers import slices
 
 VOCABULARY = "piece_bpe_32k.model"
 LETTER = re.compile(r"[^\W\d_]")
@@ -35,7 +38,7 @@ PART = 32
 #: Probability of a character without a piece, the same in every language.
 UNKNOWN = 1e-7
 #: Words whose scores a worker remembers.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 500_000
 
 
 def _parts(word: str) -> list[str]:
@@ -47,38 +50,47 @@ class Lattice:
     """All pieces of a list of short words, as edges between positions."""
 
     def __init__(self, words: list[str], path: str):
-        automaton = piece_automaton(path)
-        edges = [(w, end + 1 - length, end + 1, piece) for w, word in enumerate(words)
-                 for end, (piece, length) in automaton.iter(word)]
         self.ends = np.array([len(word) for word in words], dtype=np.int64)
-        table = np.array(edges, dtype=np.int64).reshape(-1, 4)
-        self.edges = table[np.argsort(table[:, 2], kind="stable")]
+        # No piece holds a line end, so one search over the joined words will do.
+        found = np.fromiter(chain.from_iterable(piece_automaton(path).iter("\n".join(words))), np.int64)
+        last, piece = found.reshape(-1, 2).T
+        word = np.repeat(np.arange(len(words)), self.ends + 1)[last]
+        end = last - (np.cumsum(self.ends + 1) - self.ends - 1)[word] + 1
+        order = np.argsort(end, kind="stable")
+        length = np.array([len(name) for name in pieces(path)])[piece]
+        self.edges = np.stack([word, end - length, end, piece], axis=1)[order]
         self.bounds = np.searchsorted(self.edges[:, 2], np.arange(PART + 2))
 
+    def _at(self, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        word, start, _, piece = self.edges[self.bounds[end]:self.bounds[end + 1]].T
+        return word, start, piece
+
     def forward(self, probability: np.ndarray) -> np.ndarray:
-        """Probability of every prefix: words x positions x languages."""
-        alpha = np.zeros((len(self.ends), PART + 1, probability.shape[1]))
-        alpha[:, 0] = 1
-        for end in range(1, PART + 1):
-            word, start, _, piece = self.edges[self.bounds[end]:self.bounds[end + 1]].T
-            alpha[:, end] = alpha[:, end - 1] * UNKNOWN
-            np.add.at(alpha[:, end], word, alpha[word, start] * probability[piece])
+        """Probability of every prefix: positions x words x languages."""
+        alpha = np.zeros((PART + 1, len(self.ends), probability.shape[1]))
+        alpha[0] = 1
+        for end in range(1, self.ends.max(initial=0) + 1):
+            word, start, piece = self._at(end)
+            paths = alpha[start, word] * probability[piece]
+            alpha[end] = alpha[end - 1] * UNKNOWN
+            for language in range(probability.shape[1]):
+                alpha[end, :, language] += np.bincount(word, paths[:, language], len(self.ends))
         return alpha
 
     def totals(self, alpha: np.ndarray) -> np.ndarray:
-        return alpha[np.arange(len(self.ends)), self.ends]
+        return alpha[self.ends, np.arange(len(self.ends))]
 
     def expected(self, probability: np.ndarray, weight: np.ndarray) -> np.ndarray:
         """Expected uses of each edge's piece, with ``weight`` per word."""
         alpha = self.forward(probability)
         beta = np.zeros_like(alpha)
-        beta[np.arange(len(self.ends)), self.ends] = weight / self.totals(alpha)
+        beta[self.ends, np.arange(len(self.ends))] = weight / self.totals(alpha)
         for end in range(PART, 0, -1):
-            word, start, _, piece = self.edges[self.bounds[end]:self.bounds[end + 1]].T
-            beta[:, end - 1] += beta[:, end] * UNKNOWN
-            np.add.at(beta, (word, start), beta[word, end] * probability[piece])
+            word, start, piece = self._at(end)
+            beta[end - 1] += beta[end] * UNKNOWN
+            np.add.at(beta, (start, word), beta[end, word] * probability[piece])
         word, start, end, piece = self.edges.T
-        return alpha[word, start] * probability[piece] * beta[word, end]
+        return alpha[start, word] * probability[piece] * beta[end, word]
 
 
 def training_words(documents: DataFrame, limit: int = TRAINING_DOCUMENTS) -> DataFrame:
@@ -131,10 +143,10 @@ def fit(documents: DataFrame, path: str | None = None,
 class Scorer:
     """Log probabilities of texts in each language."""
 
-    def __init__(self, probability: np.ndarray, path: str):
-        self.probability, self.path = probability, path
+    def __init__(self, packed: bytes, languages: int, path: str):
+        self.probability, self.path = np.frombuffer(packed).reshape(-1, languages), path
         self.place: dict[str, int] = {}
-        self.scores = np.zeros((0, probability.shape[1]))
+        self.scores = np.zeros((0, languages))
 
     def _learn(self, words: list[str]) -> None:
         rows = [np.zeros((0, self.probability.shape[1])), self.scores]
@@ -163,6 +175,12 @@ class Scorer:
         return totals
 
 
+@lru_cache(maxsize=1)
+def load(packed: bytes, languages: int, path: str) -> Scorer:
+    """One scorer for all tasks of a worker, which so remembers their words."""
+    return Scorer(packed, languages, path)
+
+
 def identify(documents: DataFrame, languages: list[str], probability: np.ndarray,
              path: str | None = None) -> DataFrame:
     """``doc_id, lang_pred, score`` for every ``doc_id, text``.
@@ -171,14 +189,14 @@ def identify(documents: DataFrame, languages: list[str], probability: np.ndarray
     all languages.  A text that is null, has no letter, or meets a model
     without languages is ``und`` with score 0.
     """
-    path = path or tokenizer_path(VOCABULARY)
+    path, packed = path or tokenizer_path(VOCABULARY), probability.tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(probability, path)
-        for batch in batches:
+        scorer = load(packed, len(languages), path) if languages else None
+        for batch in slices(batches):
             texts = [t if t and LETTER.search(t) else "" for t in batch.column(1).to_pylist()]
             names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-            if languages:
+            if scorer:
                 logs = scorer.score(texts)
                 best = logs.argmax(axis=1)
                 shares = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.config import reliable_checkpoint
 from fleetscope.llm.columns import read_documents
+from fleetscope.llm.workers import slices
 from fleetscope.operators.graph import connected_components
 from fleetscope.operators.joins import join_bounded
 
@@ -98,7 +99,7 @@ def minima(hashes: np.ndarray) -> np.ndarray:
 
 def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``doc_id, text`` to ``doc_id, n_shingles, fingerprint, signature``."""
-    for batch in batches:
+    for batch in slices(batches):
         sizes, prints, signatures = [], [], []
         for text in batch.column(1).to_pylist():
             found = shingles((text or "").encode())
@@ -185,14 +186,14 @@ def compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         sets = [shingles((text or "").encode()).tobytes() for text in batch.column(1).to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "hashes"])
 
 
 def similar_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``a, b, hashes_a, hashes_b`` to the pairs ``a, b`` whose sets reach the limit."""
-    for batch in batches:
+    for batch in slices(batches):
         linked = []
         for left, right in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
             left, right = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)

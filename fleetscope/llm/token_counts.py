@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.llm.columns import read_documents
-from fleetscope.llm.tokenizer_files import LONGEST_KEPT, SPACE, pieces, tokenizer_path
+from fleetscope.llm.tokenizer_files import SPACE, pieces, tokenizer_path
+from fleetscope.llm.workers import LONGEST_KEPT, slices
 
 VOCABULARY = "piece_bpe_32k.model"
 #: Words whose counts a worker remembers.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 600_000
 
 
 class WordCounts:
@@ -94,7 +95,7 @@ def count_tokens(documents: DataFrame, path: str | None = None, id_col: str = "d
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = load(path)
-        for batch in batches:
+        for batch in slices(batches):
             totals = counts.count([t or "" for t in batch.column(1).to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(totals, pa.int64())],
                                              ["doc_id", "n_tokens"])

@@ -1,15 +1,12 @@
-"""Vocabularies of public tokenizers, and the bounded memory of a worker."""
+"""Vocabularies of public tokenizers."""
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 from functools import lru_cache
 
 import ahocorasick
 
-#: Words longer than this are computed anew instead of being remembered.
-LONGEST_KEPT = 64
 #: SentencePiece writes the space before a word as this character.
 SPACE = "▁"
 
@@ -19,22 +16,6 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class Memory(dict):
-    """Results of ``compute`` by word; emptied when ``limit`` words are known."""
-
-    def __init__(self, compute: Callable, limit: int = 600_000):
-        super().__init__()
-        self.compute, self.limit = compute, limit
-
-    def __missing__(self, word: str):
-        value = self.compute(word)
-        if len(word) <= LONGEST_KEPT:
-            if len(self) >= self.limit:
-                self.clear()
-            self[word] = value
-        return value
-
-
 @lru_cache(maxsize=4)
 def pieces(path: str) -> tuple[str, ...]:
     """Text pieces of a SentencePiece model, in the order of the vocabulary."""
@@ -47,9 +28,9 @@ def pieces(path: str) -> tuple[str, ...]:
 
 @lru_cache(maxsize=4)
 def piece_automaton(path: str) -> ahocorasick.Automaton:
-    """Finds all pieces in a word, each as ``(place in pieces(), length)``."""
+    """Finds all pieces in a text, each by its place in ``pieces()``."""
     found = ahocorasick.Automaton()
     for i, piece in enumerate(pieces(path)):
-        found.add_word(piece, (i, len(piece)))
+        found.add_word(piece, i)
     found.make_automaton()
     return found
