@@ -181,6 +181,20 @@ def load(packed: bytes, languages: int, path: str) -> Scorer:
     return Scorer(packed, languages, path)
 
 
+def predict(texts: list[str | None], languages: list[str], scorer: Scorer | None) -> tuple[list[str], np.ndarray]:
+    """Language and score of each text."""
+    texts = [text if text and LETTER.search(text) else "" for text in texts]
+    names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
+    if scorer:
+        logs = scorer.score(texts)
+        best = logs.argmax(axis=1)
+        shares = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
+        for i, text in enumerate(texts):
+            if text:
+                names[i], scores[i] = languages[best[i]], shares[i]
+    return names, scores
+
+
 def identify(documents: DataFrame, languages: list[str], probability: np.ndarray,
              path: str | None = None) -> DataFrame:
     """``doc_id, lang_pred, score`` for every ``doc_id, text``.
@@ -194,16 +208,8 @@ def identify(documents: DataFrame, languages: list[str], probability: np.ndarray
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = load(packed, len(languages), path) if languages else None
         for batch in slices(batches):
-            texts = [t if t and LETTER.search(t) else "" for t in batch.column(1).to_pylist()]
-            names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-            if scorer:
-                logs = scorer.score(texts)
-                best = logs.argmax(axis=1)
-                shares = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
-                for i, text in enumerate(texts):
-                    if text:
-                        names[i], scores[i] = languages[best[i]], shares[i]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names), pa.array(scores)],
+            names, scores = predict(batch.column(1).to_pylist(), languages, scorer)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores)],
                                              ["doc_id", "lang_pred", "score"])
 
     rows = documents.select("doc_id", "text")
@@ -211,6 +217,27 @@ def identify(documents: DataFrame, languages: list[str], probability: np.ndarray
                                 "lang_pred string, score double")
 
 
+def keep_identified(documents: DataFrame, path: str | None = None) -> DataFrame:
+    """``documents`` whose text is in one of their labelled languages, with all columns.
+
+    Texts without letters go.  Without a labelled document no language is
+    known and every text with letters stays.
+    """
+    languages, probability = fit(documents, path)
+    path, packed = path or tokenizer_path(VOCABULARY), probability.tobytes()
+    place = documents.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = load(packed, len(languages), path) if languages else None
+        for batch in slices(batches):
+            texts = batch.column(place).to_pylist()
+            kept = ([name != UNDETERMINED for name in predict(texts, languages, scorer)[0]] if scorer
+                    else [bool(text and LETTER.search(text)) for text in texts])
+            yield batch.filter(pa.array(kept, pa.bool_()))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def held_out(doc_id: Column) -> Column:
     """Every fourth document by checksum is kept from training."""
     return F.crc32(doc_id.cast("string")) % 4 == 2
