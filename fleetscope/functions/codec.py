@@ -4,13 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetscope.functions.timecols import as_column
 from fleetscope.schemas import WIRE_SCHEMA
 
 #: from_json options: keep what parses, NULL the rest.  NaN tokens count as
 #: numbers, as the agents may send them.
-_DECODE_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
+_DECODE_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+
+
+def _strict(field: str, parsed: Column, text: Column) -> Column:
+    """The parsed field, NULL where Spark converted another JSON type.
+
+    Spark reads quoted "NaN" and "Infinity" as numbers and turns true, objects
+    and arrays into text.  Only values that look like the result of that are
+    compared with the message.
+    """
+    value = parsed[field]
+    if field == "vm_id":
+        doubtful, other = value.rlike(r"^(true$|false$|\{|\[)"), r"true|false|\{|\["
+    elif field == "event_time":
+        return value
+    else:
+        doubtful, other = F.isnan(value) | (F.abs(value) == float("inf")), '"'
+    converted = doubtful & text.rlike(rf'"{field}"\s*:\s*({other})')
+    return F.when(~F.coalesce(converted, F.lit(False)), value)
 
 
 def decode_value(value: str | Column) -> Column:
@@ -19,21 +38,23 @@ def decode_value(value: str | Column) -> Column:
     A field that is missing, JSON null or of another JSON type comes back
     NULL (quoted numbers, fractional event times, text measures); integer
     measures and NaN are numbers; a numeric vm_id becomes its text.  A value
-    that is not a JSON object gives a struct of NULLs.
+    that is not exactly one JSON object gives NULL.
     """
+    def one_object(text: Column, rows: Column) -> Column:
+        parsed = F.get(rows, F.lit(0))
+        fields = F.struct(*[_strict(f, parsed, text).alias(f) for f in WIRE_SCHEMA.fieldNames()])
+        return F.when((F.size(rows) == 1) & parsed.isNotNull(), fields)
+
+    # As the only element of an array, so that text after the object or a
+    # second object shows.  The lambda keeps the parse from being repeated.
     text = as_column(value).cast("string")
-    return F.from_json(text, WIRE_SCHEMA, _DECODE_OPTIONS)
+    rows = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(WIRE_SCHEMA), _DECODE_OPTIONS)
+    return F.transform(F.array(rows), lambda found: one_object(text, found))[0]
 
 
 def is_json_object(value: str | Column) -> Column:
-    """True when the value parses as a JSON object.
-
-    Parsed with the decoder's own options (NaN tokens allowed) into a map,
-    which is NULL exactly when the text is not an object: empty,
-    truncated, plain text, an array or a bare value.
-    """
-    as_map = F.from_json(as_column(value).cast("string"), "map<string,string>", _DECODE_OPTIONS)
-    return as_map.isNotNull()
+    """True when the value is exactly one JSON object."""
+    return decode_value(value).isNotNull()
 
 
 def encode_reading(event_time: str | Column, vm_id: str | Column,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.functions.codec import decode_value, is_json_object
+from fleetscope.functions.codec import decode_value
 from fleetscope.functions.timecols import epoch_to_timestamp
 from fleetscope.schemas import MAX_ID_LENGTH
 
@@ -24,7 +24,14 @@ def decode_events(messages: DataFrame, keep: tuple[str, ...] = ("partition", "of
     even when a filter on a decoded field follows (the optimizer keeps
     such filters above the generator instead of re-parsing inside them).
     """
-    return messages.select(*keep, F.inline(F.array(decode_value("value"))))
+    return _parsed(messages, keep).drop("_is_object")
+
+
+def _parsed(messages: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """``keep``, ``_is_object`` and the wire fields, from one parse per message."""
+    fields = F.transform(F.array(decode_value("value")), lambda event: F.struct(
+        event.isNotNull().alias("_is_object"), *[event[f].alias(f) for f in WIRE_FIELDS]))
+    return messages.select(*keep, F.inline(fields))
 
 
 def readings_from_messages(messages: DataFrame,
@@ -42,14 +49,15 @@ def readings_from_messages(messages: DataFrame,
                     "vm_id", "min_cpu", "max_cpu", "avg_cpu"))
 
 
-def reject_reason(value: Column, event_time: Column, vm_id: Column, avg_cpu: Column) -> Column:
+def reject_reason(is_object: Column, event_time: Column, vm_id: Column, avg_cpu: Column) -> Column:
     """First reason a decoded message cannot be stored, or NULL when it can.
 
-    ``event_time`` is the decoded timestamp (NULL when missing or out of
+    ``is_object`` tells whether the value is one JSON object; ``event_time``
+    is the decoded timestamp (NULL when missing or out of
     range).  NaN, negative and above-100 measures are fine, as are empty
     and space-padded ids.
     """
-    return (F.when(~is_json_object(value), F.lit("not_json"))
+    return (F.when(~is_object, F.lit("not_json"))
             .when(vm_id.isNull(), F.lit("no_vm_id"))
             .when(F.length(vm_id) > MAX_ID_LENGTH, F.lit("vm_id_too_long"))
             .when(event_time.isNull(), F.lit("no_event_time"))
@@ -59,14 +67,13 @@ def reject_reason(value: Column, event_time: Column, vm_id: Column, avg_cpu: Col
 def classify_messages(messages: DataFrame,
                       keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Decoded messages with ``reason`` (NULL for a storable reading)."""
-    carried = tuple(keep) if "value" in keep else (*keep, "value")
-    events = decode_events(messages, carried)
+    events = _parsed(messages, keep)
     ts = epoch_to_timestamp("event_time")
     return events.select(
         *keep,
         ts.alias("event_time"),
         "vm_id", "min_cpu", "max_cpu", "avg_cpu",
-        reject_reason(F.col("value"), ts, F.col("vm_id"), F.col("avg_cpu")).alias("reason"),
+        reject_reason(F.col("_is_object"), ts, F.col("vm_id"), F.col("avg_cpu")).alias("reason"),
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetscope.sources.tables import read_input
 
@@ -15,7 +16,7 @@ def read_messages(spark: SparkSession, tables_dir: str,
 
 def read_message_stream(spark: SparkSession, topic: str, bootstrap_servers: str,
                         starting_offsets: str = "latest", **options: str) -> DataFrame:
-    """Subscribe to a Kafka topic; columns as the Kafka source gives them.
+    """Subscribe to a Kafka topic; columns as :func:`topic_records` gives them.
 
     Lost offsets do not stop the query (``failOnDataLoss=false``), as a
     telemetry feed prefers a gap to an outage.  Needs the Kafka connector
@@ -29,4 +30,9 @@ def read_message_stream(spark: SparkSession, topic: str, bootstrap_servers: str,
               .option("failOnDataLoss", "false"))
     for key, value in options.items():
         reader = reader.option(key, value)
-    return reader.load()
+    return topic_records(reader.load())
+
+
+def topic_records(records: DataFrame) -> DataFrame:
+    """The Kafka source's columns under the names of the landed topic table."""
+    return records.select("partition", "offset", F.col("timestamp").alias("broker_time"), "value")

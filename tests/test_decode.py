@@ -6,6 +6,7 @@ import datetime as dt
 
 from fleetscope.operators import decode
 from fleetscope.schemas import MESSAGE_SCHEMA
+from fleetscope.sources.messages import topic_records
 
 ARRIVAL = dt.datetime(2026, 5, 4, 6, 0, tzinfo=dt.timezone.utc)
 
@@ -87,3 +88,30 @@ def test_missing_value_is_a_row_of_nulls(spark):
     assert len(decoded) == 3 and decoded[0].vm_id is None and decoded[2].vm_id == "a"
     assert {r.reason: r.messages for r in decode.message_quality(df).collect()} == {"not_json": 2, "ok": 1}
     assert decode.repeated_payloads(df).count() == 0
+
+
+def test_values_of_other_json_types_are_null(spark):
+    """Made-up payloads that a lenient parser would accept."""
+    reading = '{"event_time": 5, "vm_id": "a", "min_cpu": %s, "avg_cpu": 2.5}'
+    cases = {
+        reading % "NaN": ("a", "nan", None), reading % '"NaN"': ("a", None, None),
+        reading % '"Infinity"': ("a", None, None),
+        '{"vm_id": true}': (None, None, "no_vm_id"), '{"vm_id": {"a": 1}}': (None, None, "no_vm_id"),
+        '{"vm_id": [1]}': (None, None, "no_vm_id"), '{"vm_id": "true"}': ("true", None, "no_event_time"),
+        '{"vm_id": "{x"}': ("{x", None, "no_event_time"), '{"vm_id": 12}': ("12", None, "no_event_time"),
+        "{'vm_id': 'a'}": (None, None, "not_json"), reading % "1" + " x": (None, None, "not_json"),
+        reading % "1" * 2: (None, None, "not_json"), ",".join([reading % "1"] * 2): (None, None, "not_json"),
+        "[" + reading % "1" + "]": (None, None, "not_json"), "null": (None, None, "not_json"),
+        " " + reading % "1" + "\n": ("a", "1.0", None),
+    }
+    rows = [(0, i, ARRIVAL, bytearray(text.encode())) for i, text in enumerate(cases)]
+    got = decode.classify_messages(spark.createDataFrame(rows, MESSAGE_SCHEMA), ("offset",)).collect()
+    seen = {r.offset: (r.vm_id, None if r.min_cpu is None else str(r.min_cpu), r.reason) for r in got}
+    assert [seen[i] for i in range(len(cases))] == list(cases.values())
+
+
+def test_topic_records_have_the_landed_columns(spark):
+    record = [(b"k", b"v", "t", 1, 7, ARRIVAL, 0)]
+    kafka = spark.createDataFrame(record, "key binary, value binary, topic string, partition int, offset bigint, "
+                                          "timestamp timestamp, timestampType int")
+    assert topic_records(kafka).schema.fieldNames() == MESSAGE_SCHEMA.fieldNames()
