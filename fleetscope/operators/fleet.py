@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from fleetscope.functions.timecols import bucket_start, seconds_between, utc_day
 
 
-def _finite(col: str) -> Column:
-    return F.when(~F.isnan(col), F.col(col))
-
-
 def fleet_cpu_quantiles(readings: DataFrame, bucket="60 seconds",
                         quantiles=(0.5, 0.95, 0.99), accuracy: int = 10000) -> DataFrame:
     """Approximate fleet-wide percentiles of ``avg_cpu`` per minute.
@@ -170,7 +166,7 @@ def reporting_gaps(readings: DataFrame, max_gap="300 seconds", chunk="1 day") ->
 
 
 def cpu_anomaly_flags(readings: DataFrame, lookback="3600 seconds", min_history: int = 20,
-                      z_limit: float = 3.0, scale_digits: int = 8) -> DataFrame:
+                      z_limit: float = 3.0) -> DataFrame:
     """Readings far from their own VM's trailing behaviour.
 
     Baseline of a reading at t: the VM's non-NaN ``avg_cpu`` values in
@@ -178,53 +174,47 @@ def cpu_anomaly_flags(readings: DataFrame, lookback="3600 seconds", min_history:
     of them, their population standard deviation is positive and
     ``|x - mean| / std > z_limit``.
 
-    Rows are processed per (VM, lookback-wide chunk): each reading is
-    placed in its own chunk and copied into the next one as history, so no
-    task ever holds more than two lookbacks of one VM.  Inside a chunk the
-    baseline is the difference of two running totals (count, sum, sum of
-    squares) taken up to ``t - 1 us`` and up to ``t - lookback - 1 us``;
-    Spark extends running-total frames row by row, so the cost is linear in
-    the rows even for a VM that reports many times a second.  Values are
-    scaled to integers with ``scale_digits`` decimals and summed as
-    DECIMAL(38,0), so the totals are exact and a constant baseline has a
-    variance of exactly zero.
+    Readings are first reduced to one row per VM and event time, so a VM that
+    reports many times a second costs no more than one that reports once.
+    These rows are processed per (VM, lookback-wide chunk): each is placed in
+    its own chunk and copied into the next one as history, so no task ever
+    holds more than two lookbacks of one VM.  Spreads are summed around the
+    chunk's median, which keeps small deviations next to large values, and
+    the baseline's least and greatest value tell whether it is constant.
     """
     from fleetscope.functions.timecols import duration_seconds
 
     span_us = int(duration_seconds(lookback) * 1_000_000)
-    unit = 10 ** scale_digits
-    base = readings.select("event_time", "vm_id", "avg_cpu",
-                           F.unix_micros("event_time").alias("_us"))
+    moments = (readings.where(F.col("avg_cpu").isNotNull() & ~F.isnan("avg_cpu"))
+               .groupBy("vm_id", "event_time")
+               .agg(F.collect_list("avg_cpu").alias("_values"), F.count("*").alias("_n"),
+                    F.avg("avg_cpu").alias("_m"), F.var_pop("avg_cpu").alias("_v"),
+                    F.min("avg_cpu").alias("_low"), F.max("avg_cpu").alias("_high"))
+               .withColumn("_us", F.unix_micros("event_time")))
     chunk = F.floor(F.col("_us") / F.lit(span_us)).cast("long")
-    own = base.withColumn("_chunk", chunk).withColumn("_own", F.lit(True))
-    carried = base.withColumn("_chunk", chunk + 1).withColumn("_own", F.lit(False))
-    both = own.unionByName(carried)
-    scaled = F.round(_finite("avg_cpu") * F.lit(float(unit))).cast("decimal(38,0)")
-    both = both.withColumn("_x", scaled).withColumn("_x2", F.col("_x") * F.col("_x"))
-    ordered = Window.partitionBy("vm_id", "_chunk").orderBy("_us")
-    before = ordered.rangeBetween(Window.unboundedPreceding, -1)
-    too_old = ordered.rangeBetween(Window.unboundedPreceding, -span_us - 1)
-
-    def in_baseline(agg, col):
-        return F.coalesce(agg(col).over(before), F.lit(0)) - F.coalesce(agg(col).over(too_old), F.lit(0))
-
-    stats = both.select(
-        "event_time", "vm_id", "avg_cpu", "_own",
-        in_baseline(F.count, "_x").alias("_n"),
-        in_baseline(F.sum, "_x").alias("_s1"),
-        in_baseline(F.sum, "_x2").alias("_s2"))
-    n = F.col("_n").cast("decimal(38,0)")
-    spread = n * F.col("_s2") - F.col("_s1") * F.col("_s1")
-    mean = F.col("_s1").cast("double") / F.col("_n") / F.lit(float(unit))
-    std = F.sqrt(F.col("_spread").cast("double")) / F.col("_n") / F.lit(float(unit))
-    flagged = (stats.where(F.col("_own") & ~F.isnan("avg_cpu") & (F.col("_n") >= min_history))
-               .withColumn("_spread", spread)
-               .where(F.col("_spread") > 0)
-               .select("event_time", "vm_id", "avg_cpu", mean.alias("baseline_mean"),
-                       std.alias("baseline_std")))
+    own = moments.withColumn("_chunk", chunk)
+    carried = moments.withColumn("_chunk", chunk + 1).withColumn("_values", F.lit(None).cast("array<double>"))
+    whole = Window.partitionBy("vm_id", "_chunk")
+    history = whole.orderBy("_us").rangeBetween(-span_us, -1)
+    offset = F.col("_m") - F.col("_center")
+    stats = (own.unionByName(carried)
+             .withColumn("_center", F.percentile_approx("_m", 0.5).over(whole))
+             .withColumn("_d", F.col("_n") * offset)
+             .withColumn("_d2", F.col("_n") * (F.col("_v") + offset * offset))
+             .select("event_time", "vm_id", "_values", "_center",
+                     F.sum("_n").over(history).alias("_count"), F.sum("_d").over(history).alias("_s1"),
+                     F.sum("_d2").over(history).alias("_s2"), F.min("_low").over(history).alias("_least"),
+                     F.max("_high").over(history).alias("_most")))
+    mean = F.col("_s1") / F.col("_count")
+    flagged = (stats.where(F.col("_values").isNotNull() & (F.col("_count") >= min_history)
+                           & (F.col("_least") < F.col("_most")))
+               .select("event_time", "vm_id", F.explode("_values").alias("avg_cpu"),
+                       (F.col("_center") + mean).alias("baseline_mean"),
+                       F.sqrt(F.greatest(F.col("_s2") / F.col("_count") - mean * mean, F.lit(0.0)))
+                       .alias("baseline_std"))
+               .where(F.col("baseline_std") > 0))
     z = (F.col("avg_cpu") - F.col("baseline_mean")) / F.col("baseline_std")
-    return (flagged.select("event_time", "vm_id", "avg_cpu", "baseline_mean", "baseline_std", z.alias("z"))
-            .where(F.abs("z") > F.lit(float(z_limit))))
+    return flagged.withColumn("z", z).where(F.abs("z") > F.lit(float(z_limit)))
 
 
 def pair_cpu_correlation(readings: DataFrame, bucket="60 seconds", prefix_len: int = 1,
@@ -256,7 +246,13 @@ def pair_cpu_correlation(readings: DataFrame, bucket="60 seconds", prefix_len: i
                   F.corr("cpu_a", "cpu_b").alias("_r"),
                   F.min("cpu_a").alias("_min_a"), F.max("cpu_a").alias("_max_a"),
                   F.min("cpu_b").alias("_min_b"), F.max("cpu_b").alias("_max_b")))
-    constant = (F.col("_min_a") == F.col("_max_a")) | (F.col("_min_b") == F.col("_max_b"))
+
+    def is_constant(side: str) -> Column:
+        # Means of equal readings may differ in their last bits.
+        low, high = F.col(f"_min_{side}"), F.col(f"_max_{side}")
+        return high - low <= 1e-12 * F.greatest(F.abs(low), F.abs(high))
+
+    constant = is_constant("a") | is_constant("b")
     return (stats.where(F.col("buckets") >= min_buckets)
             .select("vm_id_a", "vm_id_b", "buckets",
                     F.when(~constant, F.col("_r")).alias("correlation")))

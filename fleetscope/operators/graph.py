@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from fleetscope.config import reliable_checkpoint
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_iterations: int = 100, checkpoint_every: int = 3) -> DataFrame:
+                         checkpoint_every: int = 3) -> DataFrame:
     """``(node, component)`` where ``component`` is the smallest node id in
     the node's connected component, for every node with an edge.
 
@@ -29,7 +31,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
               .distinct()
               .select("node", F.col("node").alias("label")))
     labels = reliable_checkpoint(labels)
-    for round_no in range(1, max_iterations + 1):
+    for round_no in count(1):
         neighbour_min = (both.join(labels.withColumnRenamed("node", "b"), "b")
                          .groupBy("a").agg(F.min("label").alias("nb")))
         stepped = (labels.join(neighbour_min.withColumnRenamed("a", "node"), "node", "left")
@@ -45,6 +47,4 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_iterations} rounds")
     return labels.select("node", F.col("label").alias("component"))

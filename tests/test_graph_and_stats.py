@@ -191,3 +191,27 @@ def test_correlated_groups_against_sql_and_union_find(spark, sf001):
     got = {r.vm_id: (r.group_id, r.group_size) for r in fleet_jobs.correlated_vm_groups(spark, sf001).collect()}
     assert got == {n: (root, sizes[root]) for n, root in expected.items()}
     assert got
+
+
+def test_anomaly_flags_of_tiny_spreads_and_huge_values(spark):
+    t0 = dt.datetime(2026, 5, 4, 6, 0, 0)
+    rows = [(t0 + dt.timedelta(seconds=i), "tiny", 50.0 + 1e-9 * (i % 2)) for i in range(30)]
+    rows += [(t0 + dt.timedelta(seconds=30), "tiny", 51.0)] * 2
+    rows += [(t0 + dt.timedelta(seconds=i), "huge", float(i % 2)) for i in range(30)]
+    rows.append((t0 + dt.timedelta(seconds=30), "huge", 1e12))
+    df = spark.createDataFrame(rows, "event_time timestamp, vm_id string, avg_cpu double")
+    got = sorted((r.vm_id, r.avg_cpu) for r in fleet.cpu_anomaly_flags(df).collect())
+    assert got == [("huge", 1e12), ("tiny", 51.0), ("tiny", 51.0)]
+
+
+def test_constant_cpu_has_no_correlation(spark):
+    t0 = dt.datetime(2026, 5, 4, 6, 0, 0)
+    rows = [(t0 + dt.timedelta(minutes=m, seconds=s), "a1", 0.1) for m in range(20) for s in range(3 if m % 2 else 1)]
+    rows += [(t0 + dt.timedelta(minutes=m), "a2", float(m % 2)) for m in range(20)]
+    df = spark.createDataFrame(rows, "event_time timestamp, vm_id string, avg_cpu double")
+    assert [r.correlation for r in fleet.pair_cpu_correlation(df).collect()] == [None]
+
+
+def test_components_of_a_long_chain(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(700)], "src int, dst int")
+    assert {r.component for r in graph.connected_components(edges).collect()} == {0}
