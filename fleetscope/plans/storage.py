@@ -12,11 +12,11 @@ from fleetscope.operators import checks, decode, reports
 from fleetscope.operators import trace as trace_ops
 from fleetscope.plans import readings as R
 from fleetscope.plans import trace as T
-from fleetscope.schemas import AGGREGATES, HELD, PAIRS, TableSpec
+from fleetscope.schemas import AGGREGATES, HELD, PAIRS, READINGS_DDL, TableSpec
 from fleetscope.sinks.events import publish_events, read_published
-from fleetscope.sinks.tables import with_day, write_checked, write_partitioned
+from fleetscope.sinks.tables import replace_table, with_day, write_checked, write_partitioned
 from fleetscope.sources.messages import read_messages
-from fleetscope.sources.tables import read_time_range
+from fleetscope.sources.tables import read_stored, read_time_range
 
 WIRE_COLUMNS = ("event_time", "vm_id", "min_cpu", "max_cpu", "avg_cpu")
 AGGREGATE_COLUMNS = ("window_start", "window_end", "vm_id", "avg_cpu", "max_cpu",
@@ -85,24 +85,21 @@ def stored_range_read(spark: SparkSession, tables_dir: str, start=None, end=None
 def raw_landing(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Land every storable decoded message in the day-partitioned raw table;
     rejected messages go to a quarantine, by topic partition, with their
-    reason.  A rerun replaces the partitions it writes.  Returns the landed
-    table read back."""
+    reason.  The job reads the whole topic, so a rerun replaces both tables
+    whole, also when one of them is then empty.  Returns the landed table
+    read back."""
     path = path or f"{new_run_dir(spark, 'raw_landing')}/vm_raw_telemetry"
     classified = decode.classify_messages(read_messages(spark, tables_dir),
                                           keep=("partition", "offset", "value"))
-    checked = classified.select(
-        utc_day("event_time").alias("day"), *WIRE_COLUMNS,
-        F.col("reason").isNull().alias("valid"), "reason",
-        "partition", "offset", F.col("value").cast("string").alias("value"))
-    checked = checked.persist()
+    checked = classified.persist()
     try:
-        valid = checked.where(F.col("valid")).select("day", *WIRE_COLUMNS)
-        write_partitioned(valid, path, ("day",))
-        rejects = checked.where(~F.col("valid")).drop("valid", "day")
-        write_partitioned(rejects, f"{path}_quarantine", ("partition",))
+        valid = checked.where(F.col("reason").isNull()).select(utc_day("event_time").alias("day"), *WIRE_COLUMNS)
+        replace_table(valid, path, ("day",))
+        rejects = checked.where(F.col("reason").isNotNull()).withColumn("value", F.col("value").cast("string"))
+        replace_table(rejects, f"{path}_quarantine", ("partition",))
     finally:
         checked.unpersist()
-    return spark.read.parquet(path).select(*WIRE_COLUMNS)
+    return read_stored(spark, path, READINGS_DDL)
 
 
 def encoded_raw(spark: SparkSession, tables_dir: str) -> DataFrame:

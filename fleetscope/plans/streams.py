@@ -3,8 +3,9 @@
 Each job stages the landed broker records as one file per arrival minute,
 so every run sees the same micro-batches in arrival order, then runs the
 Structured Streaming query to the end of the data and returns the table it
-wrote, read back.  Outputs and checkpoints live in a fresh folder below
-``spark.checkpoint.dir``.
+wrote, read back.  Outputs and checkpoints live in the folder ``run``; a later
+call with the same folder resumes there and adds only what new messages give.
+Without one, each run gets a fresh folder below ``spark.checkpoint.dir``.
 
 Late rows follow one rule in every job: a batch's watermark is the latest
 event time of all earlier batches minus 30 s, and it is the watermark both
@@ -22,19 +23,26 @@ from pyspark.sql import functions as F
 
 from fleetscope.config import new_run_dir
 from fleetscope.operators import decode
+from fleetscope.schemas import AGGREGATES_DDL, HELD_DDL, PAIRS_DDL, READINGS_DDL
 from fleetscope.sources.messages import read_messages
+from fleetscope.sources.tables import read_stored
 from fleetscope.streaming import queries, replay, sinks
 from fleetscope.streaming.queries import single_watermark
 
-AGGREGATE_COLUMNS = ("window_start", "window_end", "vm_id", "avg_cpu", "max_cpu",
-                     "min_cpu", "record_count")
-HELD_COLUMNS = ("window_start", "window_end", "vm_id", "cpu_held", "last_event_time")
-PAIR_COLUMNS = ("window_start", "vm_id_a", "vm_id_b", "cpu_a", "cpu_b")
 WIRE_COLUMNS = ("event_time", "vm_id", "min_cpu", "max_cpu", "avg_cpu")
 
 def staged_records(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
-    """Stage the landed messages under ``run`` and open them as a stream."""
-    replay.stage_replay(spark, read_messages(spark, tables_dir), f"{run}/source")
+    """Stage the landed messages under ``run`` and open them as a stream.
+
+    Messages that an earlier run with this folder has staged are left out.
+    """
+    source = f"{run}/source"
+    staged = (read_stored(spark, source, "partition int, offset bigint")
+              .groupBy(F.col("partition").alias("_partition")).agg(F.max("offset").alias("_staged")))
+    messages = read_messages(spark, tables_dir)
+    new = (messages.join(F.broadcast(staged), F.col("partition") == F.col("_partition"), "left")
+           .where(F.col("_staged").isNull() | (F.col("offset") > F.col("_staged"))))
+    replay.stage_replay(spark, new.select(*messages.columns), source)
     return replay.replay_stream(spark, f"{run}/source")
 
 
@@ -45,126 +53,119 @@ def _run(spark: SparkSession, *specs) -> None:
     queries.run_to_end(*running)
 
 
-def _read(spark: SparkSession, path: str, columns) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
-
-
-def stream_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_moving_average(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
     """Sliding 60 s / 20 s window statistics per VM, each window appended
     once after the watermark passes it, to a day-partitioned table."""
-    run = new_run_dir(spark, "stream_moving_average")
+    run = run or new_run_dir(spark, "stream_moving_average")
     readings = queries.watermarked_readings(staged_records(spark, tables_dir, run))
     table = f"{run}/vm_cpu_aggregates"
     _run(spark, (queries.moving_average_stream(readings),
                  sinks.day_table_sink(table, "window_start"), f"{run}/checkpoint", "append"))
-    return _read(spark, table, AGGREGATE_COLUMNS)
+    return read_stored(spark, table, AGGREGATES_DDL)
 
 
-def stream_sample_hold(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_sample_hold(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
     """Last known CPU per VM over sliding 300 s windows every 10 s."""
-    run = new_run_dir(spark, "stream_sample_hold")
+    run = run or new_run_dir(spark, "stream_sample_hold")
     readings = queries.watermarked_readings(staged_records(spark, tables_dir, run))
     table = f"{run}/vm_metrics_held"
     _run(spark, (queries.sample_hold_stream(readings),
                  sinks.day_table_sink(table, "window_start"), f"{run}/checkpoint", "append"))
-    return _read(spark, table, HELD_COLUMNS)
+    return read_stored(spark, table, HELD_DDL)
 
 
-def stream_sample_hold_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_sample_hold_tumbling(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
     """Last known CPU per VM in 30 s tumbling windows."""
-    run = new_run_dir(spark, "stream_sample_hold_tumbling")
+    run = run or new_run_dir(spark, "stream_sample_hold_tumbling")
     readings = queries.watermarked_readings(staged_records(spark, tables_dir, run))
     table = f"{run}/vm_metrics_held"
     _run(spark, (queries.sample_hold_stream(readings, size="30 seconds", slide=None),
                  sinks.day_table_sink(table, "window_start"), f"{run}/checkpoint", "append"))
-    return _read(spark, table, HELD_COLUMNS)
+    return read_stored(spark, table, HELD_DDL)
 
 
 def _pair_job(spark: SparkSession, tables_dir: str, name: str, prefix_len: int,
-              ordered: bool) -> DataFrame:
-    run = new_run_dir(spark, name)
+              ordered: bool, run: str | None) -> DataFrame:
+    run = run or new_run_dir(spark, name)
     readings = queries.watermarked_readings(staged_records(spark, tables_dir, run))
     table = f"{run}/vm_cpu_correlations"
     _run(spark, (queries.pair_join_stream(readings, prefix_len=prefix_len, ordered=ordered),
                  sinks.day_table_sink(table, "window_start"), f"{run}/checkpoint", "append"))
-    return _read(spark, table, PAIR_COLUMNS)
+    return read_stored(spark, table, PAIRS_DDL)
 
 
-def stream_pair_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_pair_join(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
     """Stream-stream self-join: readings of different VMs with a shared
     first id character inside each 10 s bucket."""
-    return _pair_job(spark, tables_dir, "stream_pair_join", prefix_len=1, ordered=True)
+    return _pair_job(spark, tables_dir, "stream_pair_join", prefix_len=1, ordered=True, run=run)
 
 
-def stream_pair_join_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_pair_join_all(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
     """Stream-stream join of any two different VMs per bucket, both orientations."""
-    return _pair_job(spark, tables_dir, "stream_pair_join_all", prefix_len=0, ordered=False)
+    return _pair_job(spark, tables_dir, "stream_pair_join_all", prefix_len=0, ordered=False, run=run)
 
 
-def stream_pair_join_keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_pair_join_keyed(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
     """Per-bucket VM means, paired once their bucket closes: one row per key."""
-    run = new_run_dir(spark, "stream_pair_join_keyed")
+    run = run or new_run_dir(spark, "stream_pair_join_keyed")
     readings = queries.watermarked_readings(staged_records(spark, tables_dir, run))
     table = f"{run}/vm_cpu_correlations"
     _run(spark, (queries.bucket_mean_stream(readings),
                  sinks.pairing_sink(table), f"{run}/checkpoint", "append"))
-    return _read(spark, table, PAIR_COLUMNS)
+    return read_stored(spark, table, PAIRS_DDL)
 
 
-def stream_hot_window_alerts(spark: SparkSession, tables_dir: str, threshold: float = 80.0) -> DataFrame:
+def stream_hot_window_alerts(spark: SparkSession, tables_dir: str, threshold: float = 80.0,
+                             run: str | None = None) -> DataFrame:
     """Closed moving-average windows at or above the red threshold."""
-    run = new_run_dir(spark, "stream_hot_window_alerts")
+    run = run or new_run_dir(spark, "stream_hot_window_alerts")
     readings = queries.watermarked_readings(staged_records(spark, tables_dir, run))
     table = f"{run}/alerts"
     _run(spark, (queries.hot_window_stream(readings, threshold),
                  sinks.batch_table_sink(table), f"{run}/checkpoint", "append"))
-    return _read(spark, table, ("window_start", "vm_id", "avg_cpu", "record_count"))
+    return read_stored(spark, table, "window_start timestamp, vm_id string, avg_cpu double, record_count bigint")
 
 
-def stream_fleet_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_fleet_load(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
     """Fleet load per closed minute from the message stream: mean over VMs
     of each VM's mean CPU, reporting VMs, readings and peak CPU."""
-    run = new_run_dir(spark, "stream_fleet_load")
+    run = run or new_run_dir(spark, "stream_fleet_load")
     readings = queries.watermarked_readings(staged_records(spark, tables_dir, run))
     table = f"{run}/fleet_load"
     _run(spark, (queries.vm_minute_stream(readings), sinks.fleet_load_sink(table),
                  f"{run}/checkpoint", "append"))
-    return _read(spark, table, ("minute", "vms", "readings", "fleet_cpu", "peak_cpu"))
+    return read_stored(spark, table, "minute timestamp, vms bigint, readings bigint, fleet_cpu double, "
+                                     "peak_cpu double")
 
 
-def stream_message_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_message_quality(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
     """Messages per arrival minute and first unusable reason, from the
     message stream, each minute written once it closes."""
-    run = new_run_dir(spark, "stream_message_quality")
+    run = run or new_run_dir(spark, "stream_message_quality")
     records = staged_records(spark, tables_dir, run)
     table = f"{run}/message_quality"
     _run(spark, (queries.message_quality_stream(records), sinks.day_table_sink(table, "minute"),
                  f"{run}/checkpoint", "append"))
-    return _read(spark, table, ("minute", "reason", "messages"))
+    return read_stored(spark, table, "minute timestamp, reason string, messages bigint")
 
 
-def stream_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_late_rows(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
     """Messages the moving-average stream discards as late, with the
     watermark of their batch; per-batch counts go to ``late_counts``."""
-    run = new_run_dir(spark, "stream_late_rows")
+    run = run or new_run_dir(spark, "stream_late_rows")
     readings = decode.readings_from_messages(staged_records(spark, tables_dir, run))
     late = f"{run}/late_rows"
     _run(spark, (readings,
                  sinks.late_rows_sink(late, f"{run}/batch_marks", f"{run}/late_counts"),
                  f"{run}/checkpoint", "append"))
-    try:
-        return _read(spark, late, ("partition", "offset", "event_time", "vm_id", "watermark"))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        return spark.createDataFrame(
-            [], "partition int, offset long, event_time timestamp, vm_id string, watermark timestamp")
+    return read_stored(spark, late, "partition int, offset bigint, event_time timestamp, vm_id string, "
+                                    "watermark timestamp")
 
 
-def stream_raw_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_raw_landing(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
     """Land every storable decoded message (late ones included) in the
     day-partitioned raw table; quarantine the rest with their reason."""
-    run = new_run_dir(spark, "stream_raw_landing")
+    run = run or new_run_dir(spark, "stream_raw_landing")
     records = staged_records(spark, tables_dir, run)
     classified = decode.classify_messages(records, keep=("partition", "offset", "value"))
     rows = classified.select(*WIRE_COLUMNS, F.col("reason").isNull().alias("valid"), "reason",
@@ -172,33 +173,34 @@ def stream_raw_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = f"{run}/vm_raw_telemetry"
     _run(spark, (rows, sinks.split_sink(table, f"{run}/quarantine", "event_time"),
                  f"{run}/checkpoint", "append"))
-    return _read(spark, table, WIRE_COLUMNS)
+    return read_stored(spark, table, READINGS_DDL)
 
 
-def aggregates_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def aggregates_upsert(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
     """Merge every window a micro-batch changes into a keyed aggregates
     table (update mode), so open windows are visible and replays never
     duplicate a key."""
-    run = new_run_dir(spark, "aggregates_upsert")
+    run = run or new_run_dir(spark, "aggregates_upsert")
     readings = queries.watermarked_readings(staged_records(spark, tables_dir, run))
     table = f"{run}/vm_cpu_aggregates"
     _run(spark, (queries.moving_average_stream(readings),
                  sinks.merge_sink(table, ("window_start", "vm_id"), "window_start"),
                  f"{run}/checkpoint", "update"))
-    return _read(spark, table, AGGREGATE_COLUMNS)
+    return read_stored(spark, table, AGGREGATES_DDL)
 
 
-def stream_all_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_all_queries(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
     """Run the moving-average, pair-join and hold queries together on one
     message stream until the data ends or any of them fails; returns the
     row count of each table written."""
-    run = new_run_dir(spark, "stream_all_queries")
+    run = run or new_run_dir(spark, "stream_all_queries")
     records = staged_records(spark, tables_dir, run)
     running = queries.start_pipeline(records, f"{run}/tables", f"{run}/checkpoints")
     queries.run_to_end(*running)
-    counts = [spark.read.parquet(f"{run}/tables/{name}").agg(F.count(F.lit(1)).alias("rows"))
-              .select(F.lit(name).alias("table_name"), "rows")
-              for name in ("vm_cpu_aggregates", "vm_cpu_correlations", "vm_metrics_held")]
+    counts = [read_stored(spark, f"{run}/tables/{name}", schema)
+              .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+              for name, schema in (("vm_cpu_aggregates", AGGREGATES_DDL), ("vm_cpu_correlations", PAIRS_DDL),
+                                   ("vm_metrics_held", HELD_DDL))]
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
 
@@ -244,4 +246,4 @@ def stream_restart(spark: SparkSession, tables_dir: str, segments: int = 3,
             if not (interrupt_write and part == 1 and "interrupted" in str(exc)):
                 raise
             _run(spark, (queries.moving_average_stream(readings), plain, checkpoint, "append"))
-    return _read(spark, table, AGGREGATE_COLUMNS)
+    return read_stored(spark, table, AGGREGATES_DDL)

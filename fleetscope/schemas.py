@@ -66,3 +66,11 @@ RAW = TableSpec(
     id_columns=("vm_id",),
     key=(),
 )
+
+#: Columns of the stored result tables.
+AGGREGATES_DDL = ("window_start timestamp, window_end timestamp, vm_id string, avg_cpu double, "
+                  "max_cpu double, min_cpu double, record_count bigint")
+HELD_DDL = ("window_start timestamp, window_end timestamp, vm_id string, cpu_held double, "
+            "last_event_time timestamp")
+PAIRS_DDL = "window_start timestamp, vm_id_a string, vm_id_b string, cpu_a double, cpu_b double"
+READINGS_DDL = "event_time timestamp, vm_id string, min_cpu double, max_cpu double, avg_cpu double"

@@ -32,6 +32,12 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str],
     writer.parquet(path)
 
 
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Write ``df`` in place of the whole table, days it no longer has included."""
+    (df.write.partitionBy(*partition_by).mode("overwrite")
+     .option("partitionOverwriteMode", "static").parquet(path))
+
+
 def write_checked(checked: DataFrame, valid_path: str, rejects_path: str,
                   partition_by: Sequence[str] = (), replace_partitions: bool = True) -> None:
     """Split rows carrying ``valid``/``reason`` into two outputs: valid rows

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetscope.functions.timecols import to_utc_datetime
 
@@ -18,6 +20,17 @@ def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The columns of ``schema`` of a stored table; no rows if nothing was ever written there."""
+    names = StructType.fromDDL(schema).fieldNames()
+    try:
+        return spark.read.schema(schema).parquet(path).select(*names)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_time_range(spark: SparkSession, path: str, start=None, end=None,
                     time_col: str = "window_start", day_col: str = "day") -> DataFrame:
     """Rows of a day-partitioned table with ``start <= time_col <= end``.

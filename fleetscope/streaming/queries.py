@@ -7,8 +7,10 @@ operator, and starts a query whose sink is idempotent per micro-batch.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from contextlib import contextmanager
+from threading import Thread
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,26 +30,20 @@ def single_watermark(spark: SparkSession):
     row (or a row's window) at or before it is dropped.  Spark applies that
     rule when a query is not set up to chain several stateful operators;
     by default it drops rows against the previous batch's watermark.  Each
-    query here has one stateful operator.  Also at most one state partition
-    per core: the state partition count is
-    fixed when a checkpoint is created, and partitions beyond the cores add
-    per-batch work without adding parallelism.  Queries copy the session's
-    settings when they start, so the previous values are restored after.
+    query here has one stateful operator.  Queries copy the session's
+    settings when they start, so the previous value is restored after.  The
+    number of state partitions is the session's shuffle partition count when
+    the checkpoint is created.
     """
-    cores = max(1, spark.sparkContext.defaultParallelism)
-    current = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    wanted = {_SINGLE_WATERMARK: "false", "spark.sql.shuffle.partitions": str(min(current, cores))}
-    previous = {key: spark.conf.get(key, None) for key in wanted}
-    for key, value in wanted.items():
-        spark.conf.set(key, value)
+    previous = spark.conf.get(_SINGLE_WATERMARK, None)
+    spark.conf.set(_SINGLE_WATERMARK, "false")
     try:
         yield
     finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        if previous is None:
+            spark.conf.unset(_SINGLE_WATERMARK)
+        else:
+            spark.conf.set(_SINGLE_WATERMARK, previous)
 
 
 def watermarked_readings(records: DataFrame, delay="30 seconds",
@@ -80,13 +76,20 @@ def start(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str
     return writer.start()
 
 
-def run_to_end(*running: StreamingQuery) -> None:
+def run_to_end(*running: StreamingQuery, poll_seconds: float = 0.2) -> None:
     """Let queries consume everything their source holds, including the
     final no-data micro-batch that emits the windows the last watermark
-    closes, then stop them.  A failed query raises its error."""
+    closes, then stop them.
+
+    All queries are watched together: as soon as one fails, the others are
+    stopped and its error is raised.
+    """
+    waiting = [Thread(target=_finish, args=(query,), daemon=True) for query in running]
     try:
-        for query in running:
-            query.processAllAvailable()
+        for thread in waiting:
+            thread.start()
+        while any(thread.is_alive() for thread in waiting) and all(query.isActive for query in running):
+            time.sleep(poll_seconds)
     finally:
         for query in running:
             query.stop()
@@ -96,6 +99,23 @@ def run_to_end(*running: StreamingQuery) -> None:
             raise error
 
 
+def _finish(query: StreamingQuery) -> None:
+    try:
+        query.processAllAvailable()
+    except Exception:
+        # The query's own exception() has the error for the caller.
+        return
+
+
+def run_until_failure(spark: SparkSession, *running: StreamingQuery) -> None:
+    """Block while live queries run; when one ends, stop the others and raise its error."""
+    try:
+        spark.streams.awaitAnyTermination()
+    finally:
+        for query in running:
+            query.stop()
+
+
 def moving_average_stream(readings: DataFrame, size="60 seconds", slide="20 seconds") -> DataFrame:
     """Sliding-window statistics per VM, emitted once per window in append
     mode, after the watermark passes the window's end."""

@@ -25,19 +25,21 @@ BATCH_COLUMN = "batch_id"
 ROWS_PER_FILE = 1_000_000
 
 
-def _persisted(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+def _persisted(fn: Callable[[DataFrame, int], None],
+               only_writes: bool = False) -> Callable[[DataFrame, int], None]:
     """Run ``fn`` on a persisted batch and skip empty batches.
 
-    The batch is computed once (its count fills the cache) and written in
-    ``ceil(rows / ROWS_PER_FILE)`` partitions, so small batches do not
-    leave one small file per state partition.
+    The batch is computed once (its count fills the cache).  If ``fn``
+    ``only_writes`` the batch, it gets ``ceil(rows / ROWS_PER_FILE)``
+    partitions, so small batches do not leave one small file per state
+    partition.  Any other work keeps the batch's own partitions.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             rows = batch.count()
             if rows:
-                fn(batch.coalesce(max(1, -(-rows // ROWS_PER_FILE))), batch_id)
+                fn(batch.coalesce(-(-rows // ROWS_PER_FILE)) if only_writes else batch, batch_id)
         finally:
             batch.unpersist()
     return run
@@ -51,7 +53,7 @@ def day_table_sink(path: str, time_col: str, day_col: str = "day") -> Callable[[
         rows = batch.select(utc_day(time_col).alias(day_col), *batch.columns,
                             F.lit(batch_id).cast("long").alias(BATCH_COLUMN))
         write_partitioned(rows, path, (day_col, BATCH_COLUMN))
-    return _persisted(write)
+    return _persisted(write, only_writes=True)
 
 
 def batch_table_sink(path: str) -> Callable[[DataFrame, int], None]:
@@ -59,7 +61,7 @@ def batch_table_sink(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
         write_partitioned(rows, path, (BATCH_COLUMN,))
-    return _persisted(write)
+    return _persisted(write, only_writes=True)
 
 
 def split_sink(valid_path: str, rejects_path: str, time_col: str,

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from fleetscope.plans import readings, storage, trace
 from fleetscope.sinks.tables import with_day, write_partitioned
-from fleetscope.sources.tables import read_time_range
+from fleetscope.schemas import MESSAGE_SCHEMA
+from fleetscope.sources.tables import read_stored, read_time_range
 
 
 def test_aggregates_table_rerun_replaces_days(spark, sf001):
@@ -114,3 +115,23 @@ def test_text_bounds_are_utc(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == [23.0] and hours == [22, 23]
+
+
+def _land(spark, folder, payloads):
+    """Land made-up payloads as the whole topic of ``folder``."""
+    arrival = dt.datetime(2026, 5, 4, 6, 0)
+    rows = [(0, i, arrival, bytearray(p.encode())) for i, p in enumerate(payloads)]
+    tables = tempfile.mkdtemp(prefix="landing-test-")
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{tables}/telemetry_messages.parquet")
+    return storage.raw_landing(spark, tables, f"{folder}/raw").count()
+
+
+def test_landing_reruns_replace_both_tables(spark):
+    folder = tempfile.mkdtemp(prefix="landing-test-")
+    good = '{"event_time": 1777874400, "vm_id": "a", "avg_cpu": 2.0}'
+    quarantine = "partition int, offset bigint, reason string"
+    assert _land(spark, folder, ["ping"]) == 0
+    assert read_stored(spark, f"{folder}/raw_quarantine", quarantine).count() == 1
+    assert _land(spark, folder, [good, good]) == 2
+    assert read_stored(spark, f"{folder}/raw_quarantine", quarantine).count() == 0
+    assert _land(spark, folder, ["ping"]) == 0

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -205,3 +206,61 @@ def test_message_quality_stream_equals_closed_minutes(spark, sf0001):
     got = streams.stream_message_quality(spark, sf0001)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
+
+
+def _topic(spark, messages):
+    tables = tempfile.mkdtemp(prefix="topic-test-")
+    messages.write.parquet(f"{tables}/telemetry_messages.parquet")
+    return tables
+
+
+def test_second_run_adds_only_new_messages(spark):
+    run = tempfile.mkdtemp(prefix="resume-test-")
+    batches = [[(1, "a", 1.0)], [(100, "a", 2.0)], [(200, "a", 3.0)], [(300, "a", 4.0)]]
+    first = streams.stream_moving_average(spark, _topic(spark, _messages(spark, batches[:2])), run).collect()
+    tables = _topic(spark, _messages(spark, batches))
+    both = streams.stream_moving_average(spark, tables, run).collect()
+    again = streams.stream_moving_average(spark, tables, run).collect()
+    whole = streams.stream_moving_average(spark, tables).collect()
+    assert 0 < len(first) < len(both)
+    assert sorted(map(str, both)) == sorted(map(str, again)) == sorted(map(str, whole))
+
+
+def test_streams_without_results_give_empty_tables(spark):
+    tables = _topic(spark, _messages(spark, [[(1, "a", 1.0)], [(100, "b", 2.0)]]))
+    for job in (streams.stream_hot_window_alerts, streams.stream_pair_join, streams.stream_late_rows):
+        assert job(spark, tables).count() == 0
+
+
+def test_alerts_are_the_closed_hot_windows(spark):
+    tables = _topic(spark, _messages(spark, [[(1, "a", 90.0), (2, "b", 10.0)], [(200, "b", 95.0)]]))
+    got = streams.stream_hot_window_alerts(spark, tables).collect()
+    assert sorted((_secs(r.window_start), r.vm_id, r.avg_cpu, r.record_count) for r in got) == [
+        (-40, "a", 90.0, 1), (-20, "a", 90.0, 1), (0, "a", 90.0, 1)]
+
+
+def test_one_failing_query_stops_the_others(spark):
+    folder = tempfile.mkdtemp(prefix="fail-test-")
+    replay.stage_replay(spark, _messages(spark, [[(i, "a", 1.0)] for i in range(6)]), f"{folder}/source")
+    readings = queries.watermarked_readings(replay.replay_stream(spark, f"{folder}/source"))
+    written = []
+
+    def slow(batch, batch_id):
+        time.sleep(5)
+        written.append(batch_id)
+
+    def broken(batch, batch_id):
+        raise OSError("sink unavailable")
+
+    running = [queries.start(readings, slow, f"{folder}/cp1"), queries.start(readings, broken, f"{folder}/cp2")]
+    with pytest.raises(Exception, match="sink unavailable"):
+        queries.run_to_end(*running)
+    assert len(written) < 6 and not any(query.isActive for query in running)
+
+
+def test_small_batches_keep_their_partitions_for_work(spark):
+    seen = []
+    batch = spark.range(100).repartition(4)
+    sinks._persisted(lambda df, _: seen.append(df.rdd.getNumPartitions()))(batch, 0)
+    sinks._persisted(lambda df, _: seen.append(df.rdd.getNumPartitions()), only_writes=True)(batch, 0)
+    assert seen == [4, 1]
