@@ -79,13 +79,21 @@ def vm_clock_skew(readings: DataFrame, skew_limit="10 seconds", late_limit="30 s
     return out.withColumn("skewed", F.col("p50_delay") > F.lit(duration_seconds(skew_limit)))
 
 
-def hold_fill_share(held: DataFrame) -> DataFrame:
-    """Per VM: hold windows, those that fell back to the fill value, and
-    their share; a high share means the hold window is too short for the
-    VM's reporting interval.  ``held`` needs the ``filled`` flag."""
+def hold_fill_share(held: DataFrame, slide="10 seconds") -> DataFrame:
+    """Per VM: windows from its first to its last, those without any reading,
+    and their share.
+
+    A window without a reading has no row in ``held``; a chart falls back to
+    the fill value there.  A high share means the hold window is too short for
+    the VM's reporting interval.
+    """
+    from fleetscope.functions.timecols import duration_seconds
+
+    first, last = F.unix_micros(F.min("window_start")), F.unix_micros(F.max("window_start"))
+    step = int(duration_seconds(slide) * 1_000_000)
     return (held.groupBy("vm_id")
-            .agg(F.count(F.lit(1)).alias("windows"),
-                 F.count(F.when(F.col("filled"), True)).alias("filled_windows"))
+            .agg(((last - first) / step + 1).cast("bigint").alias("windows"), F.count("*").alias("_present"))
+            .select("vm_id", "windows", (F.col("windows") - F.col("_present")).alias("filled_windows"))
             .withColumn("fill_share", F.col("filled_windows") / F.col("windows")))
 
 

@@ -38,7 +38,7 @@ def hold_fill_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per VM, the share of sample-and-hold windows left to the fill value."""
     from fleetscope.operators.windows import sample_hold
 
-    return fleet.hold_fill_share(sample_hold(raw_readings(spark, tables_dir), with_fill_flag=True))
+    return fleet.hold_fill_share(sample_hold(raw_readings(spark, tables_dir)))
 
 
 def fleet_load_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,11 +151,12 @@ WITH r AS (
   SELECT r.*, (us - ((us % 10000000) + 10000000) % 10000000) - k * 10000000 AS ws
   FROM r, range(0, 30) AS t(k)
 ), h AS (
-  SELECT ws, vm_id, count(avg_cpu) = 0 AS filled FROM w WHERE us < ws + 300000000 GROUP BY ws, vm_id
+  SELECT DISTINCT ws, vm_id FROM w WHERE us < ws + 300000000
+), g AS (
+  SELECT vm_id, (max(ws) - min(ws)) // 10000000 + 1 AS windows, count(*) AS present FROM h GROUP BY vm_id
 )
-SELECT vm_id, count(*) AS windows, count(*) FILTER (WHERE filled) AS filled_windows,
-       count(*) FILTER (WHERE filled) / count(*) AS fill_share
-FROM h GROUP BY vm_id
+SELECT vm_id, windows, windows - present AS filled_windows, (windows - present) / windows AS fill_share
+FROM g
 """
 
 TOP_TALKERS_SQL = """

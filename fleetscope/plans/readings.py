@@ -116,12 +116,13 @@ def hot_window_alerts(spark: SparkSession, tables_dir: str, threshold: float = 8
 
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of the raw table and the three results derived from it."""
+    raw = raw_readings(spark, tables_dir)
+    pair_rows = pairs.count_pairs(raw).select(F.lit("vm_cpu_correlations").alias("table_name"), "rows")
     return reports.row_counts({
-        "vm_raw_telemetry": raw_readings(spark, tables_dir),
+        "vm_raw_telemetry": raw,
         "vm_cpu_aggregates": moving_average(spark, tables_dir),
-        "vm_cpu_correlations": pair_join(spark, tables_dir),
         "vm_metrics_held": sample_hold(spark, tables_dir),
-    })
+    }).unionByName(pair_rows)
 
 
 # --- over the decoded message feed -----------------------------------------------

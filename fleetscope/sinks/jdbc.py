@@ -11,8 +11,8 @@ def jdbc_append(df: DataFrame, url: str, table: str,
                 properties: Mapping[str, str] | None = None) -> None:
     """Append ``df`` to ``table``; a failed write raises.
 
-    Plain JDBC append is at-least-once across retries; the stream sinks
-    below pair it with the micro-batch id for replay-safe loading.
+    A retried write may add rows twice, as JDBC appends are not atomic across
+    tasks.
     """
     writer = df.write.format("jdbc").option("url", url).option("dbtable", table).mode("append")
     for key, value in (properties or {}).items():
@@ -26,6 +26,8 @@ def jdbc_batch_sink(url: str, table: str,
 
     Empty batches write nothing; a failed write raises, which stops the
     query instead of losing the batch, and the restarted query replays it.
+    A replay appends the batch again: give the table a key that rejects or
+    merges repeated rows.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

@@ -6,7 +6,8 @@ import datetime as dt
 import random
 
 from compare import assert_same_rows
-from fleetscope.operators import fleet, graph
+from fleetscope.operators import fleet, graph, pairs
+from fleetscope.operators.windows import sample_hold
 from fleetscope.plans import fleet as fleet_jobs
 from fleetscope.plans import readings
 
@@ -215,3 +216,21 @@ def test_constant_cpu_has_no_correlation(spark):
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(700)], "src int, dst int")
     assert {r.component for r in graph.connected_components(edges).collect()} == {0}
+
+
+def test_silent_windows_count_as_filled(spark):
+    t0 = dt.datetime(2026, 5, 4, 6, 0, 0)
+    rows = [(t0, "a", 1.0), (t0 + dt.timedelta(seconds=70), "a", 1.0), (t0, "b", 1.0)]
+    df = spark.createDataFrame(rows, "event_time timestamp, vm_id string, avg_cpu double")
+    held = sample_hold(df, "30 seconds", "10 seconds")
+    got = {r.vm_id: (r.windows, r.filled_windows) for r in fleet.hold_fill_share(held).collect()}
+    assert got == {"a": (10, 4), "b": (3, 0)}
+
+
+def test_crowded_bucket_is_split_and_counted(spark):
+    t0 = dt.datetime(2026, 5, 4, 6, 0, 0)
+    rows = [(t0 + dt.timedelta(seconds=i % 10), f"a{i % 40}", float(i)) for i in range(200)]
+    df = spark.createDataFrame(rows, "event_time timestamp, vm_id string, avg_cpu double")
+    joined = pairs.pair_join(df)
+    assert joined.count() == pairs.count_pairs(df).first()["rows"] == (200 * 200 - 40 * 25) // 2
+    assert joined.distinct().count() == joined.count()
