@@ -25,7 +25,7 @@ def _classified(lines: DataFrame) -> DataFrame:
     good or rejected lines tests the cheap NULL checks below instead of
     re-running the split, regular expressions and casts inside the filter.
     """
-    stripped = F.regexp_replace("line", r"^\s+|\s+$", "")
+    stripped = F.regexp_replace("line", r"(?U)^\s+|\s+$", "")
     split = lines.select("*", F.split(stripped, ",", -1).alias("_parts"))
     parts = F.col("_parts")
     fields = [F.get(parts, i) for i in range(len(TRACE_FIELDS))]
@@ -83,6 +83,28 @@ def with_tick_index(parsed: DataFrame, ticks: DataFrame | None = None) -> DataFr
     return join_bounded(parsed, ticks.select("timestamp", "tick_index"), "timestamp")
 
 
+def vm_sizing(parsed: DataFrame, high: float = 80.0) -> DataFrame:
+    """Profile of every VM over the trace: its life, gaps, usual and near-peak CPU.
+
+    ``missed_ticks`` counts the trace's ticks between the VM's first and last
+    one at which it has no row.  NaN measures are left out; a VM without any
+    other value has no mean, peak or share.
+    """
+    def known(column: str) -> Column:
+        return F.when(~F.isnan(column), F.col(column))
+
+    # A VM has one row per tick, so its values are bounded by the trace's length.
+    peak = F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY CASE WHEN NOT isnan(max_cpu) THEN max_cpu END)")
+    profile = with_tick_index(parsed).groupBy("vm_id").agg(
+        F.min("timestamp").alias("first_tick"), F.max("timestamp").alias("last_tick"),
+        F.count_distinct("timestamp").alias("ticks"),
+        (F.max("tick_index") - F.min("tick_index") + 1).alias("_span"),
+        F.avg(known("avg_cpu")).alias("mean_cpu"), peak.alias("p95_max_cpu"),
+        F.avg((known("avg_cpu") >= high).cast("double")).alias("hot_share"))
+    return profile.select("vm_id", "first_tick", "last_tick", "ticks", (F.col("_span") - F.col("ticks")).alias(
+        "missed_ticks"), "mean_cpu", "p95_max_cpu", "hot_share")
+
+
 def first_ticks(indexed: DataFrame, n: int = 1500) -> DataFrame:
     """Rows of the first ``n`` ticks, whichever file holds them."""
     return indexed.where(F.col("tick_index") < n)

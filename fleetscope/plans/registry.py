@@ -49,8 +49,10 @@ JOBS: dict[str, Job] = {
     "correlated_vm_groups": fleet.correlated_vm_groups,
     # trace ingestion
     "trace_scan": trace.trace_scan,
+    "trace_file_scan": trace.trace_file_scan,
     "trace_parse": trace.trace_parse,
     "trace_rejects": trace.trace_rejects,
+    "vm_sizing_report": trace.vm_sizing_report,
     "trace_tick_index": trace.trace_tick_index,
     "trace_first_ticks": trace.trace_first_ticks,
     "trace_tick_sample": trace.trace_tick_sample,

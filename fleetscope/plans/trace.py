@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.operators import trace as ops
 from fleetscope.sources.tables import read_input
-from fleetscope.sources.trace import scan_trace_lines
+from fleetscope.sources.trace import scan_trace_archives, scan_trace_lines
 
 INDEXED_COLUMNS = ("file_name", "line_no", "tick_index", "timestamp", "vm_id",
                    "min_cpu", "max_cpu", "avg_cpu")
@@ -19,6 +19,17 @@ def trace_scan(spark: SparkSession, tables_dir: str, glob: str = "*.csv.gz",
     return scan_trace_lines(read_input(spark, tables_dir, "cpu_trace_lines"), glob, header)
 
 
+def trace_file_scan(spark: SparkSession, tables_dir: str, glob: str = "*.csv.gz",
+                    header: bool = True) -> DataFrame:
+    """Lines of the archived gzip files matching ``glob``, without first lines."""
+    return scan_trace_archives(read_input(spark, tables_dir, "cpu_trace_files"), glob, header)
+
+
+def vm_sizing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lifetime, missed ticks, usual and near-peak CPU of every VM of the trace."""
+    return ops.vm_sizing(trace_parse(spark, tables_dir))
+
+
 def trace_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed trace rows by position; short lines skipped, extra fields ignored."""
     return ops.parse_trace(trace_scan(spark, tables_dir))
@@ -133,3 +144,22 @@ SELECT timestamp, tick_index, count(*) AS rows, count(DISTINCT vm_id) AS vms,
        max(CASE WHEN NOT isnan(max_cpu) THEN max_cpu END) AS max_max_cpu
 FROM ({TRACE_INDEXED_SQL}) GROUP BY timestamp, tick_index
 """
+
+VM_SIZING_SQL = """
+WITH p AS (
+  SELECT string_split(trim(line, chr(9) || chr(10) || chr(13) || ' '), ',') AS f
+  FROM cpu_trace_lines WHERE line_no > 0 AND file_name GLOB '*.csv.gz'
+), r AS (
+  SELECT TRY_CAST(f[1] AS BIGINT) AS ts, f[2] AS vm_id, TRY_CAST(f[4] AS DOUBLE) AS hi, TRY_CAST(f[5] AS DOUBLE) AS avg
+  FROM p WHERE len(f) >= 5 AND regexp_full_match(f[1], '[0-9]+') AND TRY_CAST(f[3] AS DOUBLE) IS NOT NULL
+), good AS (
+  SELECT r.*, dense_rank() OVER (ORDER BY ts) AS tick FROM r
+  WHERE ts IS NOT NULL AND hi IS NOT NULL AND avg IS NOT NULL
+)
+SELECT vm_id, min(ts) AS first_tick, max(ts) AS last_tick, count(DISTINCT ts) AS ticks,
+       max(tick) - min(tick) + 1 - count(DISTINCT ts) AS missed_ticks,
+       avg(avg) FILTER (WHERE NOT isnan(avg)) AS mean_cpu,
+       quantile_disc(hi, 0.95) FILTER (WHERE NOT isnan(hi)) AS p95_max_cpu,
+       avg(CAST(avg >= 80 AS INT)) FILTER (WHERE NOT isnan(avg)) AS hot_share
+FROM good GROUP BY vm_id
+"""

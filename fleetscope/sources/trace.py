@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import fnmatch
+import gzip
+import re
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,3 +66,27 @@ def read_trace_files(spark: SparkSession, folder: str, glob: str = "*.csv.gz",
     lines = (numbered.join(first, "file_name")
              .select("file_name", (F.col("_row_id") - F.col("_first_id")).alias("line_no"), "line"))
     return scan_trace_lines(lines, glob="*", header=header, check=False)
+
+
+def scan_trace_archives(files: DataFrame, glob: str = "*.csv.gz", header: bool = True) -> DataFrame:
+    """Lines of gzip files held as rows ``(file_name, content)``.
+
+    A file may consist of several gzip members; lines may end at ``\\n``,
+    ``\\r\\n`` or ``\\r``, also across members.  With ``header`` the first
+    line of each file is left out.  Raises when no file matches ``glob``.
+    """
+    matched = files.where(F.col("file_name").rlike(glob_regex(glob))).select("file_name", "content")
+    _require_rows(matched.select("file_name"), repr(glob))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+                lines = re.split("\r\n|\r|\n", gzip.decompress(content.as_py()).decode())
+                if not lines[-1]:
+                    lines.pop()
+                numbers = range(int(header), len(lines))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([name] * len(numbers), pa.string()), pa.array(numbers, pa.int64()),
+                     pa.array(lines[int(header):], pa.string())], ["file_name", "line_no", "line"])
+
+    return matched.mapInArrow(read, "file_name string, line_no bigint, line string")
