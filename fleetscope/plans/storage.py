@@ -14,7 +14,7 @@ from fleetscope.plans import readings as R
 from fleetscope.plans import trace as T
 from fleetscope.schemas import AGGREGATES, HELD, PAIRS, READINGS_DDL, TableSpec
 from fleetscope.sinks.events import publish_events, read_published
-from fleetscope.sinks.tables import replace_table, with_day, write_checked, write_partitioned
+from fleetscope.sinks.tables import is_complete, replace_table, with_day, write_checked, write_partitioned
 from fleetscope.sources.messages import read_messages
 from fleetscope.sources.tables import read_stored, read_time_range
 
@@ -168,19 +168,30 @@ def trace_replay(spark: SparkSession, tables_dir: str, n_ticks: int = 1500, per_
     return events
 
 
+def dashboard_tables(spark: SparkSession, tables_dir: str, folder: str) -> dict[str, str]:
+    """Paths of the three result tables below ``folder``; builds those that are missing."""
+    paths = {name: f"{folder}/{name}" for name in ("aggregates", "pairs", "held")}
+    if not is_complete(spark, paths["aggregates"]):
+        checked = checks.check_table(R.moving_average(spark, tables_dir), AGGREGATES)
+        valid = checked.where("valid").drop("valid", "reason")
+        replace_table(with_day(valid, "window_start"), paths["aggregates"], ("day",))
+    if not is_complete(spark, paths["pairs"]):
+        replace_table(with_day(R.pair_join(spark, tables_dir), "window_start"), paths["pairs"], ("day",))
+    if not is_complete(spark, paths["held"]):
+        replace_table(with_day(R.sample_hold(spark, tables_dir), "window_start"), paths["held"], ("day",))
+    return paths
+
+
 def dashboard_refresh(spark: SparkSession, tables_dir: str, start=None, end=None,
-                      bucket="10 seconds", k: int = 10) -> DataFrame:
+                      bucket="10 seconds", k: int = 10, folder: str | None = None) -> DataFrame:
     """Answer the six dashboard panels for one time range in one run.
 
-    The three result tables are stored day-partitioned, then each panel
-    reads only the days of the range.  Returns one long table:
+    Each panel reads only the days of the range from the result tables stored
+    in ``folder``.  The first refresh builds them; later ones write nothing.
+    Without a folder they are built in a fresh one.  Returns one long table:
     ``panel, time, metric, value, rank, total_records``.
     """
-    out = new_run_dir(spark, "dashboard")
-    paths = {name: f"{out}/{name}" for name in ("aggregates", "pairs", "held")}
-    store_aggregates(spark, R.moving_average(spark, tables_dir), paths["aggregates"])
-    write_partitioned(with_day(R.pair_join(spark, tables_dir), "window_start"), paths["pairs"], ("day",))
-    write_partitioned(with_day(R.sample_hold(spark, tables_dir), "window_start"), paths["held"], ("day",))
+    paths = dashboard_tables(spark, tables_dir, folder or new_run_dir(spark, "dashboard"))
     aggregates = read_time_range(spark, paths["aggregates"], start, end)
     pairs = read_time_range(spark, paths["pairs"], start, end)
     held = read_time_range(spark, paths["held"], start, end)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions.timecols import utc_day
@@ -38,6 +38,12 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str]) -> None
      .option("partitionOverwriteMode", "static").parquet(path))
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether :func:`replace_table` has written a table at ``path`` to its end."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def write_checked(checked: DataFrame, valid_path: str, rejects_path: str,
                   partition_by: Sequence[str] = (), replace_partitions: bool = True) -> None:
     """Split rows carrying ``valid``/``reason`` into two outputs: valid rows

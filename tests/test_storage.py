@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetscope.plans import readings, storage, trace
@@ -135,3 +137,20 @@ def test_landing_reruns_replace_both_tables(spark):
     assert _land(spark, folder, [good, good]) == 2
     assert read_stored(spark, f"{folder}/raw_quarantine", quarantine).count() == 0
     assert _land(spark, folder, ["ping"]) == 0
+
+
+def test_dashboard_panels_come_from_tables_built_once(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="dashboard-test-")
+    first = readings.raw_readings(spark, sf0001).agg(F.min("event_time")).first()[0].replace(tzinfo=dt.timezone.utc)
+    start, end = first + dt.timedelta(minutes=2), first + dt.timedelta(minutes=20)
+    storage.dashboard_refresh(spark, sf0001, folder=folder)
+    files = {p: p.stat().st_mtime_ns for p in Path(folder).rglob("*")}
+    panels = storage.dashboard_refresh(spark, sf0001, start, end, "60 seconds", folder=folder).collect()
+    assert files == {p: p.stat().st_mtime_ns for p in Path(folder).rglob("*")}
+    for name in ("average_series", "pair_series", "held_series", "throughput_series"):
+        expected = getattr(readings, name)(spark, sf0001, start, end, "60 seconds").collect()
+        got = {(r.time, r.metric): r.value for r in panels if r.panel == name}
+        assert got and got == pytest.approx({(r.time, r.metric): r.value for r in expected}, nan_ok=True)
+    for name in ("top_keys", "key_summary"):
+        expected = [(r.rank, r.vm_id) for r in getattr(readings, name)(spark, sf0001, start).collect()]
+        assert sorted((r.rank, r.metric) for r in panels if r.panel == name) == sorted(expected)
