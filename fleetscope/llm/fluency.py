@@ -56,10 +56,11 @@ class Tokens:
 def count_windows(documents: DataFrame, frequent: list[str]) -> np.ndarray:
     """How often each token occurs between each two others, over all ``text``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = Tokens(frequent)
-        for batch in batches:
-            codes, n = np.unique(tokens.windows(batch.column(0).to_pylist())[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(codes.astype(np.int32)), pa.array(n)], ["code", "n"])
+        tokens, n = Tokens(frequent), np.zeros(TOKENS ** 3, np.int64)
+        for batch in slices(batches):
+            n += np.bincount(tokens.windows(batch.column(0).to_pylist())[0], minlength=len(n))
+        codes = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(codes.astype(np.int32)), pa.array(n[codes])], ["code", "n"])
 
     summed = (documents.select("text").mapInArrow(count, "code int, n bigint")
               .groupBy("code").agg(F.sum("n").alias("n")).toArrow())
