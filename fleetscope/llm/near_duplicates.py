@@ -8,7 +8,7 @@ of two signatures estimates their similarity, and the full sets decide.
 Large groups are never paired off.  Every bucket is first linked through one
 member, its hub, which joins most copies into one component.  Only texts of
 one bucket that are still in different components are then compared with each
-other, in blocks of bounded size.
+other, in blocks of bounded size, by longer signatures of single bits.
 """
 
 from __future__ import annotations
@@ -35,6 +35,9 @@ BANDS, ROWS = 40, 5
 #: Pairs below this estimate are not checked on their full sets: three standard
 #: errors under the limit.
 ESTIMATE = 0.65
+#: Minima of which one bit is kept for texts that are still apart, and the
+#: estimate, again three standard errors under the limit, that they allow.
+SHARP_MINIMA, SHARP_ESTIMATE = 2048, 0.705
 #: Texts of a bucket that meet in one task.
 BLOCK = 512
 
@@ -44,6 +47,7 @@ _BYTE_VALUES[ord("A"):ord("Z") + 1] = _BYTE_VALUES[ord("a"):ord("z") + 1]
 _IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _PLACES = _RANDOM.integers(0, 2 ** 62, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SEEDS = _RANDOM.integers(0, 2 ** 62, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_SHARP_SEEDS = _RANDOM.integers(0, 2 ** 62, SHARP_MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -89,11 +93,12 @@ def shingles(text: bytes) -> np.ndarray:
     return np.unique(mixed(total + np.uint64(size)))
 
 
-def minima(hashes: np.ndarray) -> np.ndarray:
+def minima(hashes: np.ndarray, seeds: np.ndarray = _SEEDS) -> np.ndarray:
     """The smallest value under each of the hash functions."""
-    lowest = np.full(len(_SEEDS), np.iinfo(np.uint64).max, np.uint64)
-    for part in range(0, len(hashes), 2048):
-        lowest = np.minimum(lowest, (hashes[part:part + 2048, None] * _SEEDS).min(axis=0))
+    lowest = np.full(len(seeds), np.iinfo(np.uint64).max, np.uint64)
+    rows = 400_000 // len(seeds)
+    for part in range(0, len(hashes), rows):
+        lowest = np.minimum(lowest, (hashes[part:part + rows, None] * seeds).min(axis=0))
     return lowest
 
 
@@ -112,8 +117,17 @@ def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(signatures, pa.binary())], ["doc_id", "n_shingles", "fingerprint", "signature"])
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
+def sharpen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``doc_id, text`` to ``doc_id, sharp``, the lowest bits of many minima."""
+    for batch in slices(batches):
+        bits = [np.packbits((minima(shingles((text or "").encode()), _SHARP_SEEDS) & np.uint64(1)).astype(bool))
+                for text in batch.column(1).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([b.tobytes() for b in bits], pa.binary())],
+                                         ["doc_id", "sharp"])
+
+
+def _matrix(column: pa.Array, width: int = BANDS * ROWS) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, width)
 
 
 def similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -147,13 +161,13 @@ def compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Likely pairs ``a, b`` within rows of equal ``bucket, low, high``.
 
     Rows come sorted by these columns, followed by ``block, component, doc_id,
-    n_shingles, signature``.  Only pairs of different components count, each
+    n_shingles, signature, sharp``.  Only pairs of different components count, each
     in the first band in which it agrees.
     """
     def pairs(rows: pa.Table) -> pa.RecordBatch:
         bucket, low, high, block, component, ids, size = (rows.column(i).to_numpy() for i in range(7))
         signature = _matrix(rows.column(7).combine_chunks())
-        bands = signature.reshape(-1, BANDS, ROWS)
+        bands, sharp = signature.reshape(-1, BANDS, ROWS), _matrix(rows.column(8).combine_chunks(), SHARP_MINIMA // 8)
         found = [(ids[:0], ids[:0])]
         for step in range(1, len(ids)):
             i = np.flatnonzero((bucket[step:] == bucket[:-step]) & (low[step:] == low[:-step])
@@ -164,7 +178,7 @@ def compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             wanted = (component[i] != component[j]) & ((block[i] != block[j]) | (low[i] == high[i]))
             wanted &= 100 * np.minimum(size[i], size[j]) >= PERCENT * np.maximum(size[i], size[j])
             i, j = i[wanted], j[wanted]
-            near = similarity(signature[i], signature[j]) >= ESTIMATE
+            near = similarity(sharp[i], sharp[j]) >= SHARP_ESTIMATE
             i, j = i[near], j[near]
             first = (bands[i] == bands[j]).all(axis=2).argmax(axis=1) == bucket[i] >> 8 * ROWS
             found.append((ids[i[first]], ids[j[first]]))
@@ -239,12 +253,16 @@ def links(texts: DataFrame, documents: DataFrame) -> DataFrame:
                                  .withColumn("component", F.coalesce("component", "doc_id")))
     apart = (placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
              .where("x <> y").select("bucket"))
+    unsettled = reliable_checkpoint(placed.join(apart, "bucket"))
+    sharp = reliable_checkpoint(
+        join_bounded(documents, unsettled.select("doc_id").distinct(), "doc_id", "left_semi")
+        .mapInArrow(sharpen, "doc_id bigint, sharp binary"))
     blocks = F.ceil(F.col("n") / BLOCK)
-    rest = (placed.join(apart, "bucket").join(texts, "doc_id")
+    rest = (unsettled.join(texts, "doc_id").join(sharp, "doc_id")
             .withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
             .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                    "block", "component", "doc_id", "n_shingles", "signature"))
+                    "block", "component", "doc_id", "n_shingles", "signature", "sharp"))
     keys = ["bucket", "low", "high"]
     near = (rest.repartition(*keys).sortWithinPartitions(*keys)
             .mapInArrow(compare_blocks, "a bigint, b bigint"))
