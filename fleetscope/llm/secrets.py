@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from fleetscope.llm.columns import WORD, frequent_words, let
 
-#: A run of key characters with a digit in it.
-CANDIDATE = r"(?=[A-Za-z0-9+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}"
+#: A whole run of key characters with a digit in it.
+CANDIDATE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z0-9+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}"
 #: Places for the words of paths and neighbours; words may share one.
 PATH_PLACES, NEIGHBOUR_PLACES = 64, 256
 #: Dictionary: so many of the corpus's most frequent words, three letters or longer.
@@ -28,12 +28,12 @@ TREES, DEPTH = 30, 8
 
 
 def find_candidates(documents: DataFrame) -> DataFrame:
-    """``doc_id, path, position, candidate, neighbours`` of all ``doc_id, path, text``.
+    """``doc_id, path, position, part, candidate, neighbours`` of all ``doc_id, path, text``.
 
-    ``position`` counts words from 0.  ``neighbours`` are the two words before
-    the candidate, what its own word holds before it, and the word after.  A
-    word with several candidates gives its first.  Null, empty and clean texts
-    give no row; repeated rows each give theirs.
+    ``position`` counts words from 0, and ``part`` the candidates of a word.
+    ``neighbours`` are the two words before the candidate's word, the name just
+    before the candidate in its own word, and the word after.  Null, empty and
+    clean texts give no row; repeated rows each give theirs.
     """
     found = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
     hits = let(found, lambda words: F.transform(
@@ -42,9 +42,15 @@ def find_candidates(documents: DataFrame) -> DataFrame:
                            F.array(F.get(words, i - 2), F.get(words, i - 1), F.get(words, i + 1)).alias("near"))))
     rows = (documents.where(F.col("text").rlike(CANDIDATE))
             .select("doc_id", "path", F.explode(hits).alias("hit")).select("doc_id", "path", "hit.*"))
-    before = F.regexp_extract("word", rf"^(.*?){CANDIDATE}", 1)
-    letters = F.transform(F.array_append("near", before), lambda w: F.lower(F.regexp_replace(w, r"[^\p{L}]", "")))
-    return rows.select("doc_id", "path", "position", F.regexp_extract("word", CANDIDATE, 0).alias("candidate"),
+    # What stands between the candidates of a word: the k-th piece is just before the k-th candidate.
+    parts = F.arrays_zip(F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0)).alias("candidate"),
+                         F.split("word", CANDIDATE).alias("before"))
+    rows = (rows.select("doc_id", "path", "position", "near", F.posexplode(parts).alias("part", "found"))
+            .select("doc_id", "path", "position", "part", "near", "found.*").where("candidate IS NOT NULL"))
+    names = F.split(F.regexp_replace("before", "[_-]", ""), r"[^\p{L}]+")
+    name = let(F.filter(names, lambda w: w != ""), lambda found: F.get(found, F.size(found) - 1))
+    letters = F.transform(F.array_append("near", name), lambda w: F.lower(F.regexp_replace(w, r"[^\p{L}]", "")))
+    return rows.select("doc_id", "path", "position", "part", "candidate",
                        F.filter(letters, lambda w: w.isNotNull() & (w != "")).alias("neighbours"))
 
 
@@ -78,12 +84,12 @@ def train_filter(findings: DataFrame, dictionary: list[str], seed: int = 3) -> P
 def scan(documents: DataFrame, findings: DataFrame) -> DataFrame:
     """Judge all candidates in ``documents`` after training on labelled ``findings``.
 
-    Returns ``doc_id, path, position, candidate, probability, is_secret``.
+    Returns ``doc_id, path, position, part, candidate, probability, is_secret``.
     Without a single labelled finding nothing can be ruled out: every
     candidate is a secret with probability 1.
     """
     candidates = find_candidates(documents)
-    columns = ["doc_id", "path", "position", "candidate", "probability", "is_secret"]
+    columns = ["doc_id", "path", "position", "part", "candidate", "probability", "is_secret"]
     if findings.where("label IS NOT NULL").isEmpty():
         return (candidates.withColumn("probability", F.lit(1.0))
                 .withColumn("is_secret", F.lit(True)).select(columns))

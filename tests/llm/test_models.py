@@ -97,3 +97,18 @@ def test_secret_filter_learns_from_neighbours(spark):
     assert all(judged[i] == bool(i % 2) for i in range(100, 200))
     assert all(r.is_secret for r in secrets.scan(documents, labelled.limit(0)).collect())
     assert secrets.scan(documents.limit(0), labelled).count() == 0
+
+
+def test_every_candidate_of_a_word_is_found(spark):
+    """All keys here are made up for the test."""
+    keys = [f"{i}abcdefABCDEF{i}xyz{i}" for i in range(3)]
+    texts = [(1, '{"user":"bob","api_key":"%s","token":"%s","n":[1,"%s"]}' % tuple(keys)),
+             (2, f"see https://example.com/api/v2/reports/monthly?token={keys[0]} now"),
+             (3, ",".join([keys[1]] * 5000))]
+    found = secrets.find_candidates(spark.createDataFrame([(i, "a", t) for i, t in texts],
+                                                          "doc_id bigint, path string, text string"))
+    rows = {(r.doc_id, r.position, r.part): r for r in found.collect()}
+    assert [rows[1, 0, part].candidate for part in range(3)] == keys
+    assert [rows[1, 0, part].neighbours for part in range(3)] == [["apikey"], ["token"], ["n"]]
+    assert (rows[2, 1, 1].candidate, rows[2, 1, 1].neighbours) == (keys[0], ["see", "now", "token"])
+    assert {rows[3, 0, part].candidate for part in range(5000)} == {keys[1]}
