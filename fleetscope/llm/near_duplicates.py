@@ -94,12 +94,16 @@ def shingles(text: bytes) -> np.ndarray:
 
 
 def minima(hashes: np.ndarray, seeds: np.ndarray = _SEEDS) -> np.ndarray:
-    """The smallest value under each of the hash functions."""
+    """The smallest value under each of the hash functions, mixed.
+
+    The functions multiply by odd numbers, which leaves the lowest bit as it
+    is.  Only after mixing are the low bits of different minima independent.
+    """
     lowest = np.full(len(seeds), np.iinfo(np.uint64).max, np.uint64)
     rows = 400_000 // len(seeds)
     for part in range(0, len(hashes), rows):
         lowest = np.minimum(lowest, (hashes[part:part + rows, None] * seeds).min(axis=0))
-    return lowest
+    return mixed(lowest)
 
 
 def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -85,6 +85,18 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, block):
     assert {tuple(r) for r in rows} == components(texts)
 
 
+def test_short_near_duplicates_in_crowded_buckets_match_brute_force(spark):
+    """Pairs of 11 words at the limit, in buckets whose hubs are 13-word texts similar to neither."""
+    rng = random.Random(5)
+    texts = []
+    for template in range(40):
+        shared = " ".join(f"t{template}w{i}" for i in range(10))
+        endings = [f" {rng.random()} {rng.random()}" for _ in range(30)] + ["", ""]
+        texts += [(len(texts) + i, f"{rng.random()} {shared}{ending}") for i, ending in enumerate(endings)]
+    rows = near_duplicates.near_duplicates(frame(spark, texts)).collect()
+    assert {tuple(r) for r in rows} == components(texts)
+
+
 def test_near_duplicates_keep_one_of_each_group(spark):
     long = " ".join(f"w{i}" for i in range(3000))
     texts = [(3, long), (2, long + " end"), (7, "a b c d e f"), (7, "a b c d e f"), (None, long), (9, None)]
