@@ -27,7 +27,7 @@ from fleetscope.llm.workers import slices
 VOCABULARY = "piece_bpe_32k.model"
 LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
-#: About so many labelled documents are enough to fit the piece probabilities.
+#: About so many labelled documents of a language are enough to fit its piece probabilities.
 TRAINING_DOCUMENTS = 10_000
 #: Rounds of expectation-maximisation.
 ROUNDS = 3
@@ -94,10 +94,15 @@ class Lattice:
 
 
 def training_words(documents: DataFrame, limit: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """``lang, word, n`` of about ``limit`` labelled documents, chosen by a hash of their ids."""
-    labelled = documents.where("lang IS NOT NULL AND text IS NOT NULL")
-    share = min(1.0, limit / max(labelled.count(), 1))
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(1_000_000)) < share * 1_000_000)
+    """``lang, word, n`` of about ``limit`` labelled documents of each language.
+
+    They are chosen by a hash of their ids.  A language with fewer gives all,
+    so a rare one is learned however large the others are.
+    """
+    labelled = documents.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
+    shares = labelled.groupBy("lang").agg((F.lit(limit) / F.count("*")).alias("share"))
+    chosen = labelled.join(F.broadcast(shares), "lang").where(
+        F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(1_000_000)) < F.col("share") * 1_000_000)
     word = F.explode(F.split(F.lower("text"), r"\s+"))
     return chosen.select("lang", word.alias("word")).where("word != ''").groupBy("lang", "word").agg(
         F.count("*").alias("n"))

@@ -55,6 +55,15 @@ def test_language_of_odd_texts(spark):
     assert language.keep_identified(documents.limit(0)).count() == 0
 
 
+def test_rare_language_is_learned_beside_a_large_one(spark):
+    texts = [(i, "the house and the garden", "en") for i in range(2000)] + [
+        (i, "la maison et le jardin", "fr") for i in range(2000, 2003)]
+    documents = spark.createDataFrame(texts, "doc_id bigint, text string, lang string")
+    words = {(r.lang, r.word): r.n for r in language.training_words(documents, limit=100).collect()}
+    assert words["fr", "maison"] == 3
+    assert 50 < words["en", "house"] < 150
+
+
 def test_fluent_text_scores_above_shuffled_text(spark, data_root):
     rng = random.Random(2)
     documents = read_input(spark, str(data_root / "sf0.01"), "documents")
