@@ -1,6 +1,7 @@
 """Secret scanning with a random forest that removes false positives.
 
-A pattern finds everything that could be a key, token or password.  Most such
+Patterns find what could be a key, token or password: long runs of key
+characters with a digit, and whatever a text assigns to such a name.  Most such
 strings in real text are checksums, identifiers or placeholders, so a random
 forest trained on labelled findings decides: it sees a candidate's length, how
 often its characters change kind, how much of it is dictionary words, and the
@@ -16,10 +17,26 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.llm.columns import WORD, frequent_words, let
+from fleetscope.llm.columns import frequent_words, let
 
 #: A whole run of key characters with a digit in it.
 CANDIDATE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z0-9+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}"
+#: A name whose value may be secret, and what stands between them on the line.
+NAME = r"(?=[PSTKpstk])(?i:password|passwd|pwd|secret|token|key)"
+ASSIGN = r"""\\?["']?\]?[ \t]*+[=:]++>?[ \t]*+"""
+#: A value ends with its quotes, or else at white space, at a quote that ends a
+#: word, or before the next name of a list.  Possessive repeats need no stack.
+IN_QUOTES = r"""(?:[^{0}\\\r\n]|\\.)"""
+DOUBLE, SINGLE = IN_QUOTES.format('"'), IN_QUOTES.format("'")
+BARE = (r"""(?:[^\s"'\\&,;?|{\[(]|\\(?!["'])|["'](?=\w)"""
+        r"""|[&,;?|{\[(](?!\\?["']?[\w.\-]{1,64}+\\?["']?[=:]))""")
+#: Groups: the name and its value, of any length and characters.
+SETTING = (rf"""({NAME}){ASSIGN}\\?["']?"""
+           rf"""((?<=(?<!\\)"){DOUBLE}++(?=")|(?<=(?<!\\)'){SINGLE}++(?=')|{BARE}++)""")
+#: A word: a run without white space, save for what belongs to a setting.  Characters
+#: that start no name are passed over together.
+SCANNED_WORD = rf"""(?:[^\x20\x09-\x0DPSTKpstk]++|{NAME}{ASSIGN}(?:"{DOUBLE}*+"|'{SINGLE}*+')?+|[^\x20\x09-\x0D])++"""
+FOUND = f"{CANDIDATE}|{SETTING}"
 #: Places for the words of paths and neighbours; words may share one.
 PATH_PLACES, NEIGHBOUR_PLACES = 64, 256
 #: Dictionary: so many of the corpus's most frequent words, three letters or longer.
@@ -30,23 +47,29 @@ TREES, DEPTH = 30, 8
 def find_candidates(documents: DataFrame) -> DataFrame:
     """``doc_id, path, position, part, candidate, neighbours`` of all ``doc_id, path, text``.
 
-    ``position`` counts words from 0, and ``part`` the candidates of a word.
+    ``position`` counts words from 0, a name and the value assigned to it being
+    one word.  ``part`` counts the candidates of a word: runs of key characters,
+    then the other values.
     ``neighbours`` are the two words before the candidate's word, the name just
     before the candidate in its own word, and the word after.  Null, empty and
     clean texts give no row; repeated rows each give theirs.
     """
-    found = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+    found = F.regexp_extract_all("text", F.lit(SCANNED_WORD), F.lit(0))
     hits = let(found, lambda words: F.transform(
-        F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.get(words, i).rlike(CANDIDATE)),
+        F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.get(words, i).rlike(FOUND)),
         lambda i: F.struct(i.alias("position"), F.get(words, i).alias("word"),
                            F.array(F.get(words, i - 2), F.get(words, i - 1), F.get(words, i + 1)).alias("near"))))
-    rows = (documents.where(F.col("text").rlike(CANDIDATE))
+    rows = (documents.where(F.col("text").rlike(FOUND))
             .select("doc_id", "path", F.explode(hits).alias("hit")).select("doc_id", "path", "hit.*"))
     # What stands between the candidates of a word: the k-th piece is just before the k-th candidate.
-    parts = F.arrays_zip(F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0)).alias("candidate"),
-                         F.split("word", CANDIDATE).alias("before"))
+    runs = F.arrays_zip(F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0)).alias("candidate"),
+                        F.split("word", CANDIDATE).alias("before"))
+    values = F.arrays_zip(F.regexp_extract_all("word", F.lit(SETTING), F.lit(2)).alias("candidate"),
+                          F.regexp_extract_all("word", F.lit(SETTING), F.lit(1)).alias("before"))
+    parts = F.concat(F.filter(runs, lambda run: run["candidate"].isNotNull()),
+                     F.filter(values, lambda value: ~value["candidate"].rlike(f"^{CANDIDATE}$")))
     rows = (rows.select("doc_id", "path", "position", "near", F.posexplode(parts).alias("part", "found"))
-            .select("doc_id", "path", "position", "part", "near", "found.*").where("candidate IS NOT NULL"))
+            .select("doc_id", "path", "position", "part", "near", "found.*"))
     names = F.split(F.regexp_replace("before", "[_-]", ""), r"[^\p{L}]+")
     name = let(F.filter(names, lambda w: w != ""), lambda found: F.get(found, F.size(found) - 1))
     letters = F.transform(F.array_append("near", name), lambda w: F.lower(F.regexp_replace(w, r"[^\p{L}]", "")))

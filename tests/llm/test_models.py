@@ -121,3 +121,25 @@ def test_every_candidate_of_a_word_is_found(spark):
     assert [rows[1, 0, part].neighbours for part in range(3)] == [["apikey"], ["token"], ["n"]]
     assert (rows[2, 1, 1].candidate, rows[2, 1, 1].neighbours) == (keys[0], ["see", "now", "token"])
     assert {rows[3, 0, part].candidate for part in range(5000)} == {keys[1]}
+
+
+def test_assigned_values_are_candidates_of_any_form(spark):
+    """All passwords and keys here are made up for the test."""
+    texts = {
+        "password=hu!nter&2@x.y": ["hu!nter&2@x.y"],
+        "say Password: abc now": ["abc"],
+        'secret = "correct horse, battery" end': ["correct horse, battery"],
+        '{"password":"a,b}c","n":1,"api_key":"onlyLettersInThisLongKey"}': ["a,b}c", "onlyLettersInThisLongKey"],
+        r'"{\"token\":\"x.y\"}"': ["x.y"],
+        "https://example.com/?token=a.b&user=me&key=c!d": ["a.b", "c!d"],
+        "token=abcdefgh12345678": ["abcdefgh12345678"],
+        "password= \nkey='' the token is here": [],
+        "password=" + "a!" * 300_000: ["a!" * 300_000],
+        'key="' + "b " * 300_000 + '"': ["b " * 300_000],
+    }
+    documents = spark.createDataFrame([(i, "a", text) for i, text in enumerate(texts)],
+                                      "doc_id bigint, path string, text string")
+    found = [[] for _ in texts]
+    for row in secrets.find_candidates(documents).orderBy("doc_id", "position", "part").collect():
+        found[row.doc_id].append(row.candidate)
+    assert found == list(texts.values())
