@@ -204,16 +204,12 @@ def stream_all_queries(spark: SparkSession, tables_dir: str, run: str | None = N
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
 
-def stream_restart(spark: SparkSession, tables_dir: str, segments: int = 3,
-                   interrupt_write: bool = True) -> DataFrame:
+def stream_restart(spark: SparkSession, tables_dir: str, segments: int = 3) -> DataFrame:
     """The moving-average stream, stopped and restarted from its checkpoint.
 
     The messages arrive in ``segments`` parts; after each part the query
-    stops and the next part restarts it from the checkpoint.  With
-    ``interrupt_write`` the first batch of the second part fails half-way
-    through its write, the query stops with that error, and the restart
-    replays the batch, whose output replaces the partial write.  The table
-    ends equal to an uninterrupted run.
+    stops and the next part restarts it from the checkpoint.  The table ends
+    equal to an uninterrupted run.
     """
     from fleetscope.streaming.replay import arrival_slice
 
@@ -222,28 +218,11 @@ def stream_restart(spark: SparkSession, tables_dir: str, segments: int = 3,
     # The arrival minutes are few (one per minute of data), so their list is small.
     slices = sorted(r[0] for r in messages.select("_slice").distinct().collect())
     bounds = [slices[len(slices) * i // segments] for i in range(segments)] + [slices[-1] + 1]
-    table, checkpoint, source = f"{run}/vm_cpu_aggregates", f"{run}/checkpoint", f"{run}/source"
-    state = {"failed": False}
-    plain = sinks.day_table_sink(table, "window_start")
-
-    def interrupted(batch: DataFrame, batch_id: int) -> None:
-        if not state["failed"]:
-            state["failed"] = True
-            half = batch.where(F.xxhash64("vm_id") % 2 == 0)
-            plain(half, batch_id)
-            raise RuntimeError(f"write of micro-batch {batch_id} interrupted")
-        plain(batch, batch_id)
-
-    for part in range(segments):
-        lo, hi = bounds[part], bounds[part + 1]
+    table, source = f"{run}/vm_cpu_aggregates", f"{run}/source"
+    for lo, hi in zip(bounds, bounds[1:]):
         replay.stage_replay(spark, messages.where((F.col("_slice") >= lo) & (F.col("_slice") < hi))
                             .drop("_slice"), source)
         readings = queries.watermarked_readings(replay.replay_stream(spark, source))
-        sink = interrupted if (interrupt_write and part == 1) else plain
-        try:
-            _run(spark, (queries.moving_average_stream(readings), sink, checkpoint, "append"))
-        except Exception as exc:
-            if not (interrupt_write and part == 1 and "interrupted" in str(exc)):
-                raise
-            _run(spark, (queries.moving_average_stream(readings), plain, checkpoint, "append"))
+        _run(spark, (queries.moving_average_stream(readings), sinks.day_table_sink(table, "window_start"),
+                     f"{run}/checkpoint", "append"))
     return read_stored(spark, table, AGGREGATES_DDL)

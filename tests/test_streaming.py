@@ -100,10 +100,48 @@ def test_streams_equal_batch_model(spark, sf0001):
     _same(streams.stream_pair_join(spark, sf0001), stream_model.stream_pair_join(messages), ())
 
 
+def test_restarts_write_each_batch_once_and_equal_one_run(spark, sf0001, monkeypatch):
+    written, table_sink = [], sinks.day_table_sink
+
+    def recorded(*args):
+        write = table_sink(*args)
+
+        def sink(batch, batch_id):
+            written.append(batch_id)
+            write(batch, batch_id)
+        return sink
+
+    monkeypatch.setattr(sinks, "day_table_sink", recorded)
+    got = streams.stream_restart(spark, sf0001, segments=3)
+    assert written == list(range(len(written)))
+    _same(got, stream_model.stream_moving_average(read_messages(spark, sf0001)))
+
+
 def test_restart_with_interrupted_write_equals_one_run(spark, sf0001):
-    messages = read_messages(spark, sf0001)
-    got = streams.stream_restart(spark, sf0001, segments=3, interrupt_write=True)
-    _same(got, stream_model.stream_moving_average(messages))
+    """The first batch after a restart fails half-way through its write and is replayed."""
+    run = tempfile.mkdtemp(prefix="stream-test-")
+    messages = read_messages(spark, sf0001).withColumn("_slice", replay.arrival_slice())
+    slices = sorted(r[0] for r in messages.select("_slice").distinct().collect())
+    later = F.col("_slice") >= slices[len(slices) // 3]
+    plain = sinks.day_table_sink(f"{run}/agg", "window_start")
+
+    def interrupted(batch, batch_id):
+        plain(batch.where(F.xxhash64("vm_id") % 2 == 0), batch_id)
+        raise RuntimeError(f"write of micro-batch {batch_id} interrupted")
+
+    def go_on(sink):
+        readings = queries.watermarked_readings(replay.replay_stream(spark, f"{run}/source"))
+        with streams.single_watermark(spark):
+            query = queries.start(queries.moving_average_stream(readings), sink, f"{run}/checkpoint")
+        queries.run_to_end(query)
+
+    replay.stage_replay(spark, messages.where(~later).drop("_slice"), f"{run}/source")
+    go_on(plain)
+    replay.stage_replay(spark, messages.where(later).drop("_slice"), f"{run}/source")
+    with pytest.raises(Exception, match="interrupted"):
+        go_on(interrupted)
+    go_on(plain)
+    _same(spark.read.parquet(f"{run}/agg"), stream_model.stream_moving_average(messages.drop("_slice")))
 
 
 def test_late_rows_report(spark, sf0001):
