@@ -15,7 +15,7 @@ from fleetscope.llm.columns import read_documents
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts in no language: null, empty, or without letters."""
+    """Drop texts without letters, also null and empty ones; any other text stays."""
     return language.keep_identified(docs)
 
 

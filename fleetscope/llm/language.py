@@ -223,10 +223,10 @@ def identify(documents: DataFrame, languages: list[str], probability: np.ndarray
 
 
 def keep_identified(documents: DataFrame, path: str | None = None) -> DataFrame:
-    """``documents`` whose text is in one of their labelled languages, with all columns.
+    """``documents`` whose text has a letter, with all columns.
 
-    Texts without letters go.  Without a labelled document no language is
-    known and every text with letters stays.
+    Every text with letters has a best-fitting language and stays, however
+    badly that fits: also one in a language without labelled documents.
     """
     languages, probability = fit(documents, path)
     path, packed = path or tokenizer_path(VOCABULARY), probability.tobytes()
