@@ -22,14 +22,16 @@ def _strict(field: str, parsed: Column, text: Column) -> Column:
     compared with the message.
     """
     value = parsed[field]
-    if field == "vm_id":
-        doubtful, other = value.rlike(r"^(true$|false$|\{|\[)"), r"true|false|\{|\["
-    elif field == "event_time":
+    if field == "event_time":
         return value
+    if field == "vm_id":
+        doubtful = value.rlike(r"^(true$|false$|\{|\[)")
+        converted = text.rlike(rf'"{field}"\s*:\s*(true|false|\{{|\[)')
     else:
-        doubtful, other = F.isnan(value) | (F.abs(value) == float("inf")), '"'
-    converted = doubtful & text.rlike(rf'"{field}"\s*:\s*({other})')
-    return F.when(~F.coalesce(converted, F.lit(False)), value)
+        # Read as text, a NaN token comes back in quotes and a quoted "NaN" without.
+        doubtful = F.isnan(value) | (F.abs(value) == float("inf"))
+        converted = ~F.from_json(text, f"{field} string", _DECODE_OPTIONS)[field].startswith('"')
+    return F.when(~F.coalesce(doubtful & converted, F.lit(False)), value)
 
 
 def decode_value(value: str | Column) -> Column:
@@ -43,12 +45,12 @@ def decode_value(value: str | Column) -> Column:
     def one_object(text: Column, rows: Column) -> Column:
         parsed = F.get(rows, F.lit(0))
         fields = F.struct(*[_strict(f, parsed, text).alias(f) for f in WIRE_SCHEMA.fieldNames()])
-        return F.when((F.size(rows) == 1) & parsed.isNotNull(), fields)
+        return F.when((F.size(rows) == 2) & parsed.isNotNull() & text.rlike(r"\}\s*$"), fields)
 
-    # As the only element of an array, so that text after the object or a
-    # second object shows.  The lambda keeps the parse from being repeated.
+    # As the first of an array's two elements, so that text after the object or
+    # another object shows.  The lambda keeps the parse from being repeated.
     text = as_column(value).cast("string")
-    rows = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(WIRE_SCHEMA), _DECODE_OPTIONS)
+    rows = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), T.ArrayType(WIRE_SCHEMA), _DECODE_OPTIONS)
     return F.transform(F.array(rows), lambda found: one_object(text, found))[0]
 
 

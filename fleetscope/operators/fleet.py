@@ -186,7 +186,10 @@ def cpu_anomaly_flags(readings: DataFrame, lookback="3600 seconds", min_history:
     reports many times a second costs no more than one that reports once.
     These rows are processed per (VM, lookback-wide chunk): each is placed in
     its own chunk and copied into the next one as history, so no task ever
-    holds more than two lookbacks of one VM.  Spreads are summed around the
+    holds more than two lookbacks of one VM.  A baseline is the last part of the
+    previous chunk, whose rows are moved one lookback on, and the first part of
+    its own.  Both are running totals, so the work grows with the rows alone.
+    Spreads are summed around the
     chunk's median, which keeps small deviations next to large values, and
     the baseline's least and greatest value tell whether it is constant.
     """
@@ -201,18 +204,30 @@ def cpu_anomaly_flags(readings: DataFrame, lookback="3600 seconds", min_history:
                .withColumn("_us", F.unix_micros("event_time")))
     chunk = F.floor(F.col("_us") / F.lit(span_us)).cast("long")
     own = moments.withColumn("_chunk", chunk)
-    carried = moments.withColumn("_chunk", chunk + 1).withColumn("_values", F.lit(None).cast("array<double>"))
+    carried = (moments.withColumn("_chunk", chunk + 1).withColumn("_us", F.col("_us") + span_us)
+               .withColumn("_values", F.lit(None).cast("array<double>")))
     whole = Window.partitionBy("vm_id", "_chunk")
-    history = whole.orderBy("_us").rangeBetween(-span_us, -1)
+    earlier = whole.orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
+    carried_on = whole.orderBy(F.desc("_us")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    is_own = F.col("_values").isNotNull()
     offset = F.col("_m") - F.col("_center")
+
+    def total(name: str) -> Column:
+        return (F.coalesce(F.sum(F.when(is_own, F.col(name))).over(earlier), F.lit(0))
+                + F.coalesce(F.sum(F.when(~is_own, F.col(name))).over(carried_on), F.lit(0)))
+
+    def extreme(name: str, of, over_both) -> Column:
+        return over_both(of(F.when(is_own, F.col(name))).over(earlier),
+                         of(F.when(~is_own, F.col(name))).over(carried_on))
+
     stats = (own.unionByName(carried)
              .withColumn("_center", F.percentile_approx("_m", 0.5).over(whole))
              .withColumn("_d", F.col("_n") * offset)
              .withColumn("_d2", F.col("_n") * (F.col("_v") + offset * offset))
-             .select("event_time", "vm_id", "_values", "_center",
-                     F.sum("_n").over(history).alias("_count"), F.sum("_d").over(history).alias("_s1"),
-                     F.sum("_d2").over(history).alias("_s2"), F.min("_low").over(history).alias("_least"),
-                     F.max("_high").over(history).alias("_most")))
+             .select("event_time", "vm_id", "_values", "_center", total("_n").alias("_count"),
+                     total("_d").alias("_s1"), total("_d2").alias("_s2"),
+                     extreme("_low", F.min, F.least).alias("_least"),
+                     extreme("_high", F.max, F.greatest).alias("_most")))
     mean = F.col("_s1") / F.col("_count")
     flagged = (stats.where(F.col("_values").isNotNull() & (F.col("_count") >= min_history)
                            & (F.col("_least") < F.col("_most")))

@@ -7,13 +7,13 @@ wrote, read back.  Outputs and checkpoints live in the folder ``run``; a later
 call with the same folder resumes there and adds only what new messages give.
 Without one, each run gets a fresh folder below ``spark.checkpoint.dir``.
 
-Late rows follow one rule in every job: a batch's watermark is the latest
-event time of all earlier batches minus 30 s, and it is the watermark both
-for dropping late rows and for closing windows.  Spark applies exactly that
-rule when a query is not set up to chain several stateful operators
-(``spark.sql.streaming.statefulOperator.allowMultiple=false``), which the
-jobs select while their queries start; each query has one stateful
-operator.
+Late rows follow Spark's own rule in every job: a batch closes windows by the
+latest event time of all earlier batches minus 30 s, and drops rows by the mark
+of the batch before it, which the previous batch has not moved yet.
+
+A run ends with a batch without data, which emits the windows the last messages
+close.  With ``more=True`` it leaves those to the next run with the same folder:
+then any number of runs gives exactly the table of a single one.
 """
 
 from __future__ import annotations
@@ -27,10 +27,10 @@ from fleetscope.schemas import AGGREGATES_DDL, HELD_DDL, PAIRS_DDL, READINGS_DDL
 from fleetscope.sources.messages import read_messages
 from fleetscope.sources.tables import read_stored
 from fleetscope.streaming import queries, replay, sinks
-from fleetscope.streaming.queries import single_watermark
 
 WIRE_COLUMNS = ("event_time", "vm_id", "min_cpu", "max_cpu", "avg_cpu")
 
+
 def staged_records(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
     """Stage the landed messages under ``run`` and open them as a stream.
 
@@ -46,110 +46,114 @@ def staged_records(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
     return replay.replay_stream(spark, f"{run}/source")
 
 
-def _run(spark: SparkSession, *specs) -> None:
-    with single_watermark(spark):
+def _run(spark: SparkSession, *specs, more: bool = False) -> None:
+    with queries.closing_batches(spark, not more):
         running = [queries.start(df, sink, checkpoint, output_mode=mode)
                    for df, sink, checkpoint, mode in specs]
     queries.run_to_end(*running)
 
 
-def stream_moving_average(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+def stream_moving_average(spark: SparkSession, tables_dir: str, run: str | None = None,
+                          more: bool = False) -> DataFrame:
     """Sliding 60 s / 20 s window statistics per VM, each window appended
     once after the watermark passes it, to a day-partitioned table."""
     run = run or new_run_dir(spark, "stream_moving_average")
     readings = queries.watermarked_readings(staged_records(spark, tables_dir, run))
     table = f"{run}/vm_cpu_aggregates"
     _run(spark, (queries.moving_average_stream(readings),
-                 sinks.day_table_sink(table, "window_start"), f"{run}/checkpoint", "append"))
+                 sinks.day_table_sink(table, "window_start"), f"{run}/checkpoint", "append"), more=more)
     return read_stored(spark, table, AGGREGATES_DDL)
 
 
-def stream_sample_hold(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+def stream_sample_hold(spark: SparkSession, tables_dir: str, run: str | None = None, more: bool = False) -> DataFrame:
     """Last known CPU per VM over sliding 300 s windows every 10 s."""
     run = run or new_run_dir(spark, "stream_sample_hold")
     readings = queries.watermarked_readings(staged_records(spark, tables_dir, run))
     table = f"{run}/vm_metrics_held"
     _run(spark, (queries.sample_hold_stream(readings),
-                 sinks.day_table_sink(table, "window_start"), f"{run}/checkpoint", "append"))
+                 sinks.day_table_sink(table, "window_start"), f"{run}/checkpoint", "append"), more=more)
     return read_stored(spark, table, HELD_DDL)
 
 
-def stream_sample_hold_tumbling(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+def stream_sample_hold_tumbling(spark: SparkSession, tables_dir: str, run: str | None = None,
+                                more: bool = False) -> DataFrame:
     """Last known CPU per VM in 30 s tumbling windows."""
     run = run or new_run_dir(spark, "stream_sample_hold_tumbling")
     readings = queries.watermarked_readings(staged_records(spark, tables_dir, run))
     table = f"{run}/vm_metrics_held"
     _run(spark, (queries.sample_hold_stream(readings, size="30 seconds", slide=None),
-                 sinks.day_table_sink(table, "window_start"), f"{run}/checkpoint", "append"))
+                 sinks.day_table_sink(table, "window_start"), f"{run}/checkpoint", "append"), more=more)
     return read_stored(spark, table, HELD_DDL)
 
 
 def _pair_job(spark: SparkSession, tables_dir: str, name: str, prefix_len: int,
-              ordered: bool, run: str | None) -> DataFrame:
+              ordered: bool, run: str | None, more: bool) -> DataFrame:
     run = run or new_run_dir(spark, name)
     readings = queries.watermarked_readings(staged_records(spark, tables_dir, run))
     table = f"{run}/vm_cpu_correlations"
     _run(spark, (queries.pair_join_stream(readings, prefix_len=prefix_len, ordered=ordered),
-                 sinks.day_table_sink(table, "window_start"), f"{run}/checkpoint", "append"))
+                 sinks.day_table_sink(table, "window_start"), f"{run}/checkpoint", "append"), more=more)
     return read_stored(spark, table, PAIRS_DDL)
 
 
-def stream_pair_join(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+def stream_pair_join(spark: SparkSession, tables_dir: str, run: str | None = None, more: bool = False) -> DataFrame:
     """Stream-stream self-join: readings of different VMs with a shared
     first id character inside each 10 s bucket."""
-    return _pair_job(spark, tables_dir, "stream_pair_join", prefix_len=1, ordered=True, run=run)
+    return _pair_job(spark, tables_dir, "stream_pair_join", prefix_len=1, ordered=True, run=run, more=more)
 
 
-def stream_pair_join_all(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+def stream_pair_join_all(spark: SparkSession, tables_dir: str, run: str | None = None, more: bool = False) -> DataFrame:
     """Stream-stream join of any two different VMs per bucket, both orientations."""
-    return _pair_job(spark, tables_dir, "stream_pair_join_all", prefix_len=0, ordered=False, run=run)
+    return _pair_job(spark, tables_dir, "stream_pair_join_all", prefix_len=0, ordered=False, run=run, more=more)
 
 
-def stream_pair_join_keyed(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+def stream_pair_join_keyed(spark: SparkSession, tables_dir: str, run: str | None = None,
+                           more: bool = False) -> DataFrame:
     """Per-bucket VM means, paired once their bucket closes: one row per key."""
     run = run or new_run_dir(spark, "stream_pair_join_keyed")
     readings = queries.watermarked_readings(staged_records(spark, tables_dir, run))
     table = f"{run}/vm_cpu_correlations"
     _run(spark, (queries.bucket_mean_stream(readings),
-                 sinks.pairing_sink(table), f"{run}/checkpoint", "append"))
+                 sinks.pairing_sink(table), f"{run}/checkpoint", "append"), more=more)
     return read_stored(spark, table, PAIRS_DDL)
 
 
 def stream_hot_window_alerts(spark: SparkSession, tables_dir: str, threshold: float = 80.0,
-                             run: str | None = None) -> DataFrame:
+                             run: str | None = None, more: bool = False) -> DataFrame:
     """Closed moving-average windows at or above the red threshold."""
     run = run or new_run_dir(spark, "stream_hot_window_alerts")
     readings = queries.watermarked_readings(staged_records(spark, tables_dir, run))
     table = f"{run}/alerts"
     _run(spark, (queries.hot_window_stream(readings, threshold),
-                 sinks.batch_table_sink(table), f"{run}/checkpoint", "append"))
+                 sinks.batch_table_sink(table), f"{run}/checkpoint", "append"), more=more)
     return read_stored(spark, table, "window_start timestamp, vm_id string, avg_cpu double, record_count bigint")
 
 
-def stream_fleet_load(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+def stream_fleet_load(spark: SparkSession, tables_dir: str, run: str | None = None, more: bool = False) -> DataFrame:
     """Fleet load per closed minute from the message stream: mean over VMs
     of each VM's mean CPU, reporting VMs, readings and peak CPU."""
     run = run or new_run_dir(spark, "stream_fleet_load")
     readings = queries.watermarked_readings(staged_records(spark, tables_dir, run))
     table = f"{run}/fleet_load"
     _run(spark, (queries.vm_minute_stream(readings), sinks.fleet_load_sink(table),
-                 f"{run}/checkpoint", "append"))
+                 f"{run}/checkpoint", "append"), more=more)
     return read_stored(spark, table, "minute timestamp, vms bigint, readings bigint, fleet_cpu double, "
                                      "peak_cpu double")
 
 
-def stream_message_quality(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+def stream_message_quality(spark: SparkSession, tables_dir: str, run: str | None = None,
+                           more: bool = False) -> DataFrame:
     """Messages per arrival minute and first unusable reason, from the
     message stream, each minute written once it closes."""
     run = run or new_run_dir(spark, "stream_message_quality")
     records = staged_records(spark, tables_dir, run)
     table = f"{run}/message_quality"
     _run(spark, (queries.message_quality_stream(records), sinks.day_table_sink(table, "minute"),
-                 f"{run}/checkpoint", "append"))
+                 f"{run}/checkpoint", "append"), more=more)
     return read_stored(spark, table, "minute timestamp, reason string, messages bigint")
 
 
-def stream_late_rows(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+def stream_late_rows(spark: SparkSession, tables_dir: str, run: str | None = None, more: bool = False) -> DataFrame:
     """Messages the moving-average stream discards as late, with the
     watermark of their batch; per-batch counts go to ``late_counts``."""
     run = run or new_run_dir(spark, "stream_late_rows")
@@ -157,12 +161,12 @@ def stream_late_rows(spark: SparkSession, tables_dir: str, run: str | None = Non
     late = f"{run}/late_rows"
     _run(spark, (readings,
                  sinks.late_rows_sink(late, f"{run}/batch_marks", f"{run}/late_counts"),
-                 f"{run}/checkpoint", "append"))
+                 f"{run}/checkpoint", "append"), more=more)
     return read_stored(spark, late, "partition int, offset bigint, event_time timestamp, vm_id string, "
                                     "watermark timestamp")
 
 
-def stream_raw_landing(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+def stream_raw_landing(spark: SparkSession, tables_dir: str, run: str | None = None, more: bool = False) -> DataFrame:
     """Land every storable decoded message (late ones included) in the
     day-partitioned raw table; quarantine the rest with their reason."""
     run = run or new_run_dir(spark, "stream_raw_landing")
@@ -172,11 +176,11 @@ def stream_raw_landing(spark: SparkSession, tables_dir: str, run: str | None = N
                              "partition", "offset", F.col("value").cast("string").alias("value"))
     table = f"{run}/vm_raw_telemetry"
     _run(spark, (rows, sinks.split_sink(table, f"{run}/quarantine", "event_time"),
-                 f"{run}/checkpoint", "append"))
+                 f"{run}/checkpoint", "append"), more=more)
     return read_stored(spark, table, READINGS_DDL)
 
 
-def aggregates_upsert(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+def aggregates_upsert(spark: SparkSession, tables_dir: str, run: str | None = None, more: bool = False) -> DataFrame:
     """Merge every window a micro-batch changes into a keyed aggregates
     table (update mode), so open windows are visible and replays never
     duplicate a key."""
@@ -185,17 +189,18 @@ def aggregates_upsert(spark: SparkSession, tables_dir: str, run: str | None = No
     table = f"{run}/vm_cpu_aggregates"
     _run(spark, (queries.moving_average_stream(readings),
                  sinks.merge_sink(table, ("window_start", "vm_id"), "window_start"),
-                 f"{run}/checkpoint", "update"))
+                 f"{run}/checkpoint", "update"), more=more)
     return read_stored(spark, table, AGGREGATES_DDL)
 
 
-def stream_all_queries(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+def stream_all_queries(spark: SparkSession, tables_dir: str, run: str | None = None, more: bool = False) -> DataFrame:
     """Run the moving-average, pair-join and hold queries together on one
     message stream until the data ends or any of them fails; returns the
     row count of each table written."""
     run = run or new_run_dir(spark, "stream_all_queries")
     records = staged_records(spark, tables_dir, run)
-    running = queries.start_pipeline(records, f"{run}/tables", f"{run}/checkpoints")
+    with queries.closing_batches(spark, not more):
+        running = queries.start_pipeline(records, f"{run}/tables", f"{run}/checkpoints")
     queries.run_to_end(*running)
     counts = [read_stored(spark, f"{run}/tables/{name}", schema)
               .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
@@ -219,10 +224,10 @@ def stream_restart(spark: SparkSession, tables_dir: str, segments: int = 3) -> D
     slices = sorted(r[0] for r in messages.select("_slice").distinct().collect())
     bounds = [slices[len(slices) * i // segments] for i in range(segments)] + [slices[-1] + 1]
     table, source = f"{run}/vm_cpu_aggregates", f"{run}/source"
-    for lo, hi in zip(bounds, bounds[1:]):
+    for part, (lo, hi) in enumerate(zip(bounds, bounds[1:]), 1):
         replay.stage_replay(spark, messages.where((F.col("_slice") >= lo) & (F.col("_slice") < hi))
                             .drop("_slice"), source)
         readings = queries.watermarked_readings(replay.replay_stream(spark, source))
         _run(spark, (queries.moving_average_stream(readings), sinks.day_table_sink(table, "window_start"),
-                     f"{run}/checkpoint", "append"))
+                     f"{run}/checkpoint", "append"), more=part < segments)
     return read_stored(spark, table, AGGREGATES_DDL)

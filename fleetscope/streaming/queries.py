@@ -18,32 +18,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetscope.operators import decode, pairs, windows
 
-_SINGLE_WATERMARK = "spark.sql.streaming.statefulOperator.allowMultiple"
+_NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 @contextmanager
-def single_watermark(spark: SparkSession):
-    """Settings the stream queries are started with.
-
-    One watermark for late rows and for eviction: a micro-batch's watermark
-    is the latest event time of all earlier batches minus the delay, and a
-    row (or a row's window) at or before it is dropped.  Spark applies that
-    rule when a query is not set up to chain several stateful operators;
-    by default it drops rows against the previous batch's watermark.  Each
-    query here has one stateful operator.  Queries copy the session's
-    settings when they start, so the previous value is restored after.  The
-    number of state partitions is the session's shuffle partition count when
-    the checkpoint is created.
+def closing_batches(spark: SparkSession, enabled: bool):
+    """Whether queries started inside end with a batch that closes windows.
+
+    Once its source is empty, a query runs one more micro-batch without data,
+    which emits the windows that the last watermark closes.  That batch also
+    moves the mark behind which the next rows are late, so a query that is to
+    go on as if it had never stopped must do without it until its last run.
+    Queries copy the session's settings when they start, so the previous value
+    is restored after.
     """
-    previous = spark.conf.get(_SINGLE_WATERMARK, None)
-    spark.conf.set(_SINGLE_WATERMARK, "false")
+    previous = spark.conf.get(_NO_DATA_BATCHES)
+    spark.conf.set(_NO_DATA_BATCHES, str(enabled).lower())
     try:
         yield
     finally:
-        if previous is None:
-            spark.conf.unset(_SINGLE_WATERMARK)
-        else:
-            spark.conf.set(_SINGLE_WATERMARK, previous)
+        spark.conf.set(_NO_DATA_BATCHES, previous)
 
 
 def watermarked_readings(records: DataFrame, delay="30 seconds",
@@ -177,16 +171,14 @@ def start_pipeline(records: DataFrame, tables_root: str, checkpoint_root: str,
     from fleetscope.streaming import sinks
 
     readings = watermarked_readings(records, delay)
-    spark = records.sparkSession
     plans = {
         "vm_cpu_aggregates": moving_average_stream(readings),
         "vm_cpu_correlations": pair_join_stream(readings),
         "vm_metrics_held": sample_hold_stream(readings),
     }
-    with single_watermark(spark):
-        return [start(df, sinks.day_table_sink(f"{tables_root}/{name}", "window_start"),
-                      f"{checkpoint_root}/{name}", processing_time=processing_time, name=name)
-                for name, df in plans.items()]
+    return [start(df, sinks.day_table_sink(f"{tables_root}/{name}", "window_start"),
+                  f"{checkpoint_root}/{name}", processing_time=processing_time, name=name)
+            for name, df in plans.items()]
 
 
 def message_quality_stream(records: DataFrame, bucket="60 seconds", delay="30 seconds") -> DataFrame:

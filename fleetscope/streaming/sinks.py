@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.config import reliable_checkpoint
@@ -124,11 +124,11 @@ def late_rows_sink(late_path: str, marks_path: str, counts_path: str, size="60 s
                    slide="20 seconds", delay="30 seconds") -> Callable[[DataFrame, int], None]:
     """Report the readings a sliding-window aggregation discards as late.
 
-    A batch's watermark is the latest event time of all earlier batches
-    minus ``delay``.  Every batch, empty ones included, records the running
-    latest event time under its own batch id, so batch N reads one row,
-    batch N-1's, however long the stream has run; a replay rewrites its own
-    entry.  A reading is late when even its last window ends at or before
+    The watermark that drops a batch's late rows is the latest event time of
+    the batches before the previous one, minus ``delay``.  Every batch, empty
+    ones included, records the running latest event time under its own batch
+    id, so batch N reads two rows, however long the stream has run; a replay
+    rewrites its own entry.  A reading is late when even its last window ends at or before
     the watermark.  Per batch, the late readings and their count are
     written, keyed by batch id.
     """
@@ -137,19 +137,22 @@ def late_rows_sink(late_path: str, marks_path: str, counts_path: str, size="60 s
     size_s = duration_seconds(size)
     delay_s = duration_seconds(delay)
 
+    def latest_event(spark: SparkSession, batch_id: int) -> dt.datetime | None:
+        if batch_id < 0:
+            return None
+        mark = _read_if_present(spark, f"{marks_path}/{BATCH_COLUMN}={batch_id}")
+        if mark is None:
+            raise RuntimeError(f"no watermark record for micro-batch {batch_id}")
+        return mark.first()["running_max"]
+
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            earlier_max = None
-            if batch_id > 0:
-                previous = _read_if_present(spark, f"{marks_path}/{BATCH_COLUMN}={batch_id - 1}")
-                if previous is None:
-                    raise RuntimeError(f"no watermark record for micro-batch {batch_id - 1}")
-                earlier_max = previous.first()["running_max"]
+            earlier_max, late_max = latest_event(spark, batch_id - 1), latest_event(spark, batch_id - 2)
             watermark = None
-            if earlier_max is not None:
-                watermark = earlier_max - dt.timedelta(seconds=delay_s)
+            if late_max is not None:
+                watermark = late_max - dt.timedelta(seconds=delay_s)
             timed = batch.where(F.col("event_time").isNotNull())
             dropped = 0
             if watermark is not None:

@@ -1,8 +1,8 @@
 """Brute-force batch model of the stream jobs' micro-batch and watermark rules.
 
 Used only by the tests: every message is assigned to the micro-batch of its
-arrival minute, each batch's watermark is the latest event time of all
-earlier batches minus the delay, and the window rules are applied per
+arrival minute, each batch's watermark is the latest event time of the batches
+before the previous one minus the delay, and the window rules are applied per
 (reading, window) pair directly, with no streaming machinery.
 """
 
@@ -27,7 +27,7 @@ def readings_with_watermark(messages: DataFrame, delay_s: int = 30) -> tuple[Dat
         parsed.getField("avg_cpu").alias("avg_cpu"),
     ).where(F.col("vm_id").isNotNull())
     per_slice = rows.groupBy("slice").agg(F.max("event_time").alias("slice_max"))
-    earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -2)
     marks = per_slice.select(
         "slice", (F.max("slice_max").over(earlier) - F.expr(f"INTERVAL {delay_s} SECONDS")).alias("watermark"))
     final_wm = rows.agg(F.max("event_time")).first()[0]
@@ -72,7 +72,7 @@ def stream_sample_hold(messages: DataFrame, size_s: int = 300, slide_s: int = 10
 
 def stream_pair_join(messages: DataFrame, prefix_len: int = 1, ordered: bool = True) -> DataFrame:
     rows, _ = readings_with_watermark(messages)
-    kept = rows.where(F.col("event_time").isNotNull()
+    kept = rows.where((F.unix_micros("event_time") > 0)
                       & (F.col("watermark").isNull() | (F.col("event_time") > F.col("watermark"))))
     if prefix_len:
         kept = kept.where(F.length("vm_id") >= prefix_len)

@@ -80,7 +80,8 @@ def test_decode_undoes_encode(spark, rows):
     df = _df(spark, rows)
     encoded = df.select(encode_reading("event_time", "vm_id", "min_cpu", "max_cpu", "avg_cpu").alias("value"))
     back = decode.readings_from_messages(encoded, keep=()).collect()
+    # JSON has no NaN: it is written in quotes, which do not decode to a number.
     expected = [(BASE + dt.timedelta(seconds=t), vm,
-                 *[None if v is None else v if v != v else round(v, 4) for v in (lo, hi, avg)])
+                 *[None if v is None or v != v else round(v, 4) for v in (lo, hi, avg)])
                 for t, vm, lo, hi, avg in rows]
     assert _canon(back) == _canon(expected)

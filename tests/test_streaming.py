@@ -35,15 +35,14 @@ def _run_streams(spark, messages):
     run = tempfile.mkdtemp(prefix="stream-test-")
     replay.stage_replay(spark, messages, f"{run}/source")
     readings = queries.watermarked_readings(replay.replay_stream(spark, f"{run}/source"))
-    with streams.single_watermark(spark):
-        running = [
-            queries.start(queries.moving_average_stream(readings),
-                          sinks.day_table_sink(f"{run}/agg", "window_start"), f"{run}/cp1"),
-            queries.start(queries.sample_hold_stream(readings, "60 seconds", "20 seconds"),
-                          sinks.day_table_sink(f"{run}/held", "window_start"), f"{run}/cp2"),
-            queries.start(queries.pair_join_stream(readings),
-                          sinks.day_table_sink(f"{run}/pairs", "window_start"), f"{run}/cp3"),
-        ]
+    running = [
+        queries.start(queries.moving_average_stream(readings),
+                      sinks.day_table_sink(f"{run}/agg", "window_start"), f"{run}/cp1"),
+        queries.start(queries.sample_hold_stream(readings, "60 seconds", "20 seconds"),
+                      sinks.day_table_sink(f"{run}/held", "window_start"), f"{run}/cp2"),
+        queries.start(queries.pair_join_stream(readings),
+                      sinks.day_table_sink(f"{run}/pairs", "window_start"), f"{run}/cp3"),
+    ]
     queries.run_to_end(*running)
     return (spark.read.parquet(f"{run}/agg"), spark.read.parquet(f"{run}/held"),
             spark.read.parquet(f"{run}/pairs"))
@@ -67,16 +66,36 @@ def test_late_rows_and_emission(spark):
     assert sorted((r.cpu_a, r.cpu_b) for r in pairs.collect()) == [(10.0, 20.0), (30.0, 20.0), (40.0, 50.0)]
 
 
-def test_late_rule_uses_the_batch_watermark(spark):
-    # 150 and 152 arrive after 200 raised the watermark to 170: the join drops
-    # both, and only the window ending at 160 loses the reading at 150.
-    batches = [[(100, "a1", 10), (100, "a2", 5)], [(200, "a2", 20)],
-               [(150, "a1", 30), (152, "a2", 40)], [(1000, "z", 0)]]
-    agg, _, pairs = _run_streams(spark, _messages(spark, batches))
+#: Once 200 has come, windows up to 170 are closed.  150 and 152 come in the very next batch, in which rows
+#: are still dropped by the mark before; 151 comes a batch later and is late.
+BETWEEN_MARKS = [[(100, "a1", 10), (100, "a2", 5)], [(200, "a2", 20)], [(150, "a1", 30), (152, "a2", 40)],
+                 [(151, "a1", 70), (151, "a2", 80)], [(1000, "z", 0)]]
+
+
+def test_rows_are_late_by_the_mark_of_the_batch_before(spark):
+    agg, _, pairs = _run_streams(spark, _messages(spark, BETWEEN_MARKS))
     a1 = {_secs(r.window_start): (r.avg_cpu, r.record_count) for r in agg.where("vm_id = 'a1'").collect()}
-    assert a1[100] == (10.0, 1)
-    assert a1[120] == (30.0, 1)
-    assert [(_secs(r.window_start), r.cpu_a, r.cpu_b) for r in pairs.collect()] == [(100, 10.0, 5.0)]
+    assert (a1[100], a1[120]) == ((20.0, 2), (50.0, 2))
+    assert sorted((_secs(r.window_start), r.cpu_a, r.cpu_b) for r in pairs.collect()) == [
+        (100, 10.0, 5.0), (150, 30.0, 40.0)]
+
+
+def test_late_rows_between_the_marks_equal_the_model(spark):
+    tables = _topic(spark, _messages(spark, BETWEEN_MARKS + [[(980, "a1", 1), (900, "a2", 2)], [(850, "a1", 3)]]))
+    messages = read_messages(spark, tables)
+    _same(streams.stream_moving_average(spark, tables), stream_model.stream_moving_average(messages))
+    _same(streams.stream_pair_join(spark, tables), stream_model.stream_pair_join(messages), ())
+    late = [(_secs(r.event_time), _secs(r.watermark)) for r in streams.stream_late_rows(spark, tables).collect()]
+    assert late == [(850, 970)]
+
+
+def test_stops_between_the_marks_change_nothing(spark):
+    tables = _topic(spark, _messages(spark, BETWEEN_MARKS))
+    expected = stream_model.stream_moving_average(read_messages(spark, tables))
+    _same(streams.stream_restart(spark, tables, segments=5), expected)
+    run = tempfile.mkdtemp(prefix="resume-test-")
+    streams.stream_moving_average(spark, _topic(spark, _messages(spark, BETWEEN_MARKS[:2])), run, more=True)
+    _same(streams.stream_moving_average(spark, tables, run), expected)
 
 
 def _same(got, expected, float_cols=("avg_cpu",)):
@@ -129,14 +148,14 @@ def test_restart_with_interrupted_write_equals_one_run(spark, sf0001):
         plain(batch.where(F.xxhash64("vm_id") % 2 == 0), batch_id)
         raise RuntimeError(f"write of micro-batch {batch_id} interrupted")
 
-    def go_on(sink):
+    def go_on(sink, more=False):
         readings = queries.watermarked_readings(replay.replay_stream(spark, f"{run}/source"))
-        with streams.single_watermark(spark):
+        with queries.closing_batches(spark, not more):
             query = queries.start(queries.moving_average_stream(readings), sink, f"{run}/checkpoint")
         queries.run_to_end(query)
 
     replay.stage_replay(spark, messages.where(~later).drop("_slice"), f"{run}/source")
-    go_on(plain)
+    go_on(plain, more=True)
     replay.stage_replay(spark, messages.where(later).drop("_slice"), f"{run}/source")
     with pytest.raises(Exception, match="interrupted"):
         go_on(interrupted)
