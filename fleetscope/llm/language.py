@@ -8,7 +8,6 @@ probabilities are fitted by expectation-maximisation on labelled texts.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -16,6 +15,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ from fleetscope.llm.tokenizer_files import SPACE, piece_automaton, pieces, token
 from fleetscope.llm.workers import slices
 
 VOCABULARY = "piece_bpe_32k.model"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 UNDETERMINED = "und"
 #: About so many labelled documents of a language are enough to fit its piece probabilities.
 TRAINING_DOCUMENTS = 10_000
@@ -37,8 +37,8 @@ SMOOTHING = 0.01
 PART = 32
 #: Probability of a character without a piece, the same in every language.
 UNKNOWN = 1e-7
-#: Words whose scores a worker remembers.
-KNOWN_WORDS = 500_000
+#: Words whose scores a worker remembers, in about 20 MB.
+KNOWN_WORDS = 100_000
 
 
 def _parts(word: str) -> list[str]:
@@ -223,20 +223,24 @@ def identify(documents: DataFrame, languages: list[str], probability: np.ndarray
 
 
 def keep_identified(documents: DataFrame, path: str | None = None) -> DataFrame:
-    """``documents`` whose text has a letter, with all columns.
+    """``documents`` whose text is in one of their labelled languages, with all columns.
 
-    Every text with letters has a best-fitting language and stays, however
-    badly that fits: also one in a language without labelled documents.
+    The languages compete with one in which all pieces are equally likely.  A text
+    that this one fits best, such as random letters or an unlearned script, goes,
+    and so does a text that is null or has no letter.  Without labelled documents,
+    every text with a letter stays.
     """
     languages, probability = fit(documents, path)
-    path, packed = path or tokenizer_path(VOCABULARY), probability.tobytes()
+    path = path or tokenizer_path(VOCABULARY)
+    packed = np.column_stack([probability, np.full(len(probability), 1 / len(probability))]).tobytes()
+    names = [*languages, UNDETERMINED]
     place = documents.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = load(packed, len(languages), path) if languages else None
+        scorer = load(packed, len(names), path) if languages else None
         for batch in slices(batches):
             texts = batch.column(place).to_pylist()
-            kept = ([name != UNDETERMINED for name in predict(texts, languages, scorer)[0]] if scorer
+            kept = ([name != UNDETERMINED for name in predict(texts, names, scorer)[0]] if scorer
                     else [bool(text and LETTER.search(text)) for text in texts])
             yield batch.filter(pa.array(kept, pa.bool_()))
 
