@@ -32,12 +32,12 @@ PERCENT = 75
 #: Bands of minima, and minima in each.  Of pairs at the limit 2 in 100,000
 #: agree in no band.
 BANDS, ROWS = 40, 5
-#: Pairs below this estimate are not checked on their full sets: three standard
-#: errors under the limit.
-ESTIMATE = 0.65
+#: Pairs below this estimate are not checked on their full sets: five standard
+#: errors under the limit, which 1 pair in 3 million at the limit misses.
+ESTIMATE = 0.6
 #: Minima of which one bit is kept for texts that are still apart, and the
-#: estimate, again three standard errors under the limit, that they allow.
-SHARP_MINIMA, SHARP_ESTIMATE = 2048, 0.705
+#: estimate, again five standard errors under the limit, that they allow.
+SHARP_MINIMA, SHARP_ESTIMATE = 2048, 0.677
 #: Texts of a bucket that meet in one task.
 BLOCK = 512
 
