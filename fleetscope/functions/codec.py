@@ -66,7 +66,7 @@ def encode_reading(event_time: str | Column, vm_id: str | Column,
 
     ``event_time`` is a TIMESTAMP written as whole epoch seconds (fraction
     dropped); measures are rounded half away from zero to ``digits`` places;
-    NULL becomes JSON null.
+    NULL becomes JSON null, and NaN and infinity the tokens the agents send.
     """
     ts = as_column(event_time)
     seconds = F.floor(F.unix_micros(ts) / F.lit(1_000_000)).cast("long")
@@ -77,4 +77,6 @@ def encode_reading(event_time: str | Column, vm_id: str | Column,
         F.round(as_column(max_cpu), digits).alias("max_cpu"),
         F.round(as_column(avg_cpu), digits).alias("avg_cpu"),
     )
-    return F.to_json(payload, {"ignoreNullFields": "false"})
+    # Spark writes these numbers in quotes.  Quotes inside an id are escaped, so no id matches.
+    return F.regexp_replace(F.to_json(payload, {"ignoreNullFields": "false"}),
+                            r'(_cpu":)"(NaN|-?Infinity)"', "$1$2")

@@ -85,4 +85,9 @@ JOBS: dict[str, Job] = {
     "stream_restart": streams.stream_restart,
     "stream_all_queries": streams.stream_all_queries,
     "aggregates_upsert": streams.aggregates_upsert,
+    "aggregates_repair": streams.aggregates_repair,
+    "stored_table_maintenance": streams.stored_table_maintenance,
+    "stream_topic_archive": streams.stream_topic_archive,
+    "archive_replay_stream": streams.archive_replay_stream,
+    "cpu_forecast": trace.cpu_forecast,
 }

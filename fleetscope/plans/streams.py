@@ -18,12 +18,20 @@ then any number of runs gives exactly the table of a single one.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.config import new_run_dir
-from fleetscope.operators import decode
-from fleetscope.schemas import AGGREGATES_DDL, HELD_DDL, PAIRS_DDL, READINGS_DDL
+from fleetscope.config import new_run_dir, reliable_checkpoint
+from fleetscope.functions.codec import encode_reading
+from fleetscope.operators import decode, windows
+from fleetscope.operators.checks import missing_offsets
+from fleetscope.operators.trace import parse_trace, rebase_time, trace_rejects, with_tick_index
+from fleetscope.plans.trace import trace_file_scan
+from fleetscope.schemas import (AGGREGATES, AGGREGATES_DDL, ARCHIVE_DDL, HELD_DDL, MEASURES, MESSAGE_SCHEMA, PAIRS_DDL,
+                                READINGS_DDL)
+from fleetscope.sinks.versions import correct_rows, maintain, read_versioned
 from fleetscope.sources.messages import read_messages
 from fleetscope.sources.tables import read_stored
 from fleetscope.streaming import queries, replay, sinks
@@ -62,7 +70,7 @@ def stream_moving_average(spark: SparkSession, tables_dir: str, run: str | None
     table = f"{run}/vm_cpu_aggregates"
     _run(spark, (queries.moving_average_stream(readings),
                  sinks.day_table_sink(table, "window_start"), f"{run}/checkpoint", "append"), more=more)
-    return read_stored(spark, table, AGGREGATES_DDL)
+    return read_versioned(spark, table, AGGREGATES_DDL).drop("day", "batch_id")
 
 
 def stream_sample_hold(spark: SparkSession, tables_dir: str, run: str | None = None, more: bool = False) -> DataFrame:
@@ -181,15 +189,88 @@ def stream_raw_landing(spark: SparkSession, tables_dir: str, run: str | None = N
 
 
 def aggregates_upsert(spark: SparkSession, tables_dir: str, run: str | None = None, more: bool = False) -> DataFrame:
-    """Merge every window a micro-batch changes into a keyed aggregates
-    table (update mode), so open windows are visible and replays never
-    duplicate a key."""
+    """Keep every window a micro-batch changes in a keyed aggregates table
+    (update mode), so open windows are visible and replays never duplicate a key.
+
+    A batch only adds its changed windows; reading takes the latest of each key."""
     run = run or new_run_dir(spark, "aggregates_upsert")
     readings = queries.watermarked_readings(staged_records(spark, tables_dir, run))
     table = f"{run}/vm_cpu_aggregates"
-    _run(spark, (queries.moving_average_stream(readings),
-                 sinks.merge_sink(table, ("window_start", "vm_id"), "window_start"),
+    _run(spark, (queries.moving_average_stream(readings), sinks.day_table_sink(table, "window_start"),
                  f"{run}/checkpoint", "update"), more=more)
+    return read_versioned(spark, table, AGGREGATES_DDL, AGGREGATES.key).drop("day", "batch_id")
+
+
+def aggregates_repair(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+    """Correct the stream's moving averages for messages that came too late for it.
+
+    Returns the corrected windows with the number of messages each had ``missed``.
+    The table in ``run`` then equals averages over all messages, so a second
+    repair lists nothing.  A repair that stops half-way has changed nothing.
+    """
+    run = run or new_run_dir(spark, "aggregates_repair")
+    stored = stream_moving_average(spark, tables_dir, run)
+    readings = decode.readings_from_messages(read_messages(spark, tables_dir))
+    latest = readings.agg(F.max("event_time")).first()[0]
+    closed = F.col("window_end") <= F.lit(latest) - F.expr("INTERVAL 30 SECONDS")
+    counts = stored.select("window_start", "vm_id", F.col("record_count").alias("stored"))
+    missed = F.col("record_count") - F.coalesce("stored", F.lit(0))
+    # Listed before the table changes, so that the list doesn't depend on it any more.
+    corrected = reliable_checkpoint(
+        windows.moving_average(readings).where(closed).join(counts, ["window_start", "vm_id"], "left")
+        .withColumn("missed", missed).where("missed > 0").select(*stored.columns, "missed"))
+    correct_rows(spark, f"{run}/vm_cpu_aggregates", AGGREGATES_DDL, corrected.drop("missed"), AGGREGATES.key,
+                 "window_start")
+    return corrected
+
+
+def stored_table_maintenance(spark: SparkSession, tables_dir: str, retention_days: int = 30,
+                             run: str | None = None) -> DataFrame:
+    """Merge the small files of the stream's aggregates table and expire old days.
+
+    Returns the table read back, with its days.  The stream can go on in ``run``."""
+    run = run or new_run_dir(spark, "stored_table_maintenance")
+    columns = stream_moving_average(spark, tables_dir, run).columns
+    table = f"{run}/vm_cpu_aggregates"
+    maintain(spark, table, AGGREGATES_DDL, "window_start", dt.timedelta(retention_days), ended=True)
+    return read_versioned(spark, table, AGGREGATES_DDL).select("day", *columns)
+
+
+def stream_topic_archive(spark: SparkSession, tables_dir: str, run: str | None = None, more: bool = False) -> DataFrame:
+    """Archive the topic's raw records by day, each (partition, offset) once.
+
+    A later call with the same folder adds only newer records.  Ranges of offsets
+    that a partition lacks are in ``missing_offsets`` beside the archive."""
+    run = run or new_run_dir(spark, "stream_topic_archive")
+    records, archive = staged_records(spark, tables_dir, run), f"{run}/topic_archive"
+    _run(spark, (records.select(*MESSAGE_SCHEMA.fieldNames()), sinks.archive_sink(archive, ARCHIVE_DDL),
+                 f"{run}/checkpoint", "append"), more=more)
+    stored = read_stored(spark, archive, ARCHIVE_DDL)
+    missing_offsets(stored).write.mode("overwrite").parquet(f"{run}/missing_offsets")
+    return stored
+
+
+def archive_replay_stream(spark: SparkSession, tables_dir: str, glob: str = "*.csv.gz", base_time: int = 1777874400,
+                          run: str | None = None) -> DataFrame:
+    """Replay the whole trace archive through the moving-average stream.
+
+    Every parsed row of every tick becomes one JSON message, one tick a second;
+    rejected lines go to ``rejected``.  A last message, ten minutes on, closes the
+    trace's windows; its own stay open, so it leaves no row."""
+    run = run or new_run_dir(spark, "archive_replay_stream")
+    lines = trace_file_scan(spark, tables_dir, glob)
+    trace_rejects(lines).write.mode("overwrite").parquet(f"{run}/rejected")
+    events = reliable_checkpoint(rebase_time(with_tick_index(parse_trace(lines)), base_time).select(*WIRE_COLUMNS))
+    end = events.agg((F.max("event_time") + F.expr("INTERVAL 10 MINUTES")).alias("event_time")).select(
+        "event_time", F.lit("end of trace").alias("vm_id"), *[F.lit(None).cast("double").alias(m) for m in MEASURES])
+    messages = events.unionByName(end.where("event_time IS NOT NULL")).select(
+        F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"),
+        F.col("event_time").alias("broker_time"), encode_reading(*WIRE_COLUMNS).cast("binary").alias("value"))
+    replay.stage_replay(spark, messages, f"{run}/source")
+    readings = queries.watermarked_readings(replay.replay_stream(spark, f"{run}/source"))
+    table = f"{run}/vm_cpu_aggregates"
+    _run(spark, (queries.moving_average_stream(readings), sinks.day_table_sink(table, "window_start"),
+                 f"{run}/checkpoint", "append"))
     return read_stored(spark, table, AGGREGATES_DDL)
 
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetscope.config import new_run_dir
+from fleetscope.operators import forecast as forecasts
 from fleetscope.operators import trace as ops
+from fleetscope.sinks.tables import is_complete
 from fleetscope.sources.tables import read_input
 from fleetscope.sources.trace import scan_trace_archives, scan_trace_lines
 
@@ -163,3 +167,22 @@ SELECT vm_id, min(ts) AS first_tick, max(ts) AS last_tick, count(DISTINCT ts) AS
        avg(CAST(avg >= 80 AS INT)) FILTER (WHERE NOT isnan(avg)) AS hot_share
 FROM good GROUP BY vm_id
 """
+
+
+def cpu_forecast(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each VM's CPU at the last fifth of the ticks, forecast from the tick before.
+
+    The model learns from the ticks before those and is saved at ``model_path``.  If
+    a model is there already, it is used and nothing is learned.
+    """
+    model_path = model_path or f"{new_run_dir(spark, 'cpu_forecast')}/model"
+    indexed = indexed_trace(spark, tables_dir)
+    ticks = indexed.agg(F.max("tick_index") + 1).first()[0] or 0
+    rows = forecasts.lagged_readings(indexed)
+    if is_complete(spark, f"{model_path}/metadata"):
+        model = LinearRegressionModel.load(model_path)
+    else:
+        model = forecasts.learn(rows.where(5 * F.col("tick_index") < 4 * ticks))
+        if model:
+            model.save(model_path)
+    return forecasts.forecast(rows.where(5 * F.col("tick_index") >= 4 * ticks), model)

@@ -74,3 +74,4 @@ HELD_DDL = ("window_start timestamp, window_end timestamp, vm_id string, cpu_hel
             "last_event_time timestamp")
 PAIRS_DDL = "window_start timestamp, vm_id_a string, vm_id_b string, cpu_a double, cpu_b double"
 READINGS_DDL = "event_time timestamp, vm_id string, min_cpu double, max_cpu double, avg_cpu double"
+ARCHIVE_DDL = "day date, partition int, offset bigint, broker_time timestamp, value binary"

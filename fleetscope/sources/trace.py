@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import fnmatch
 import gzip
-import re
+import io
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Lines of an unpacked file that are held at a time.
+LINES_HELD = 50_000
+
 
 def glob_regex(glob: str) -> str:
     """A regular expression matching exactly the names ``glob`` matches.
@@ -81,12 +85,14 @@ def scan_trace_archives(files: DataFrame, glob: str = "*.csv.gz", header: bool =
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                lines = re.split("\r\n|\r|\n", gzip.decompress(content.as_py()).decode())
-                if not lines[-1]:
-                    lines.pop()
-                numbers = range(int(header), len(lines))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([name] * len(numbers), pa.string()), pa.array(numbers, pa.int64()),
-                     pa.array(lines[int(header):], pa.string())], ["file_name", "line_no", "line"])
+                packed = gzip.open(pa.BufferReader(content.as_buffer()))
+                # Without a newline argument all three line ends are read as one.
+                lines = enumerate(line.removesuffix("\n") for line in io.TextIOWrapper(packed, encoding="utf-8"))
+                lines = islice(lines, int(header), None)
+                while part := list(islice(lines, LINES_HELD)):
+                    numbers, texts = zip(*part)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([name] * len(part), pa.string()), pa.array(numbers, pa.int64()),
+                         pa.array(texts, pa.string())], ["file_name", "line_no", "line"])
 
     return matched.mapInArrow(read, "file_name string, line_no bigint, line string")

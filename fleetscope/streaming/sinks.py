@@ -10,14 +10,14 @@ query rather than being skipped.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.config import reliable_checkpoint
-from fleetscope.functions.timecols import utc_day, utc_hour
+from fleetscope.functions.timecols import utc_day
 from fleetscope.sinks.tables import write_partitioned
+from fleetscope.sources.tables import read_stored
 
 BATCH_COLUMN = "batch_id"
 
@@ -77,36 +77,22 @@ def split_sink(valid_path: str, rejects_path: str, time_col: str,
     return _persisted(write)
 
 
-def merge_sink(path: str, key: Sequence[str], time_col: str,
-               day_col: str = "day", hour_col: str = "hour") -> Callable[[DataFrame, int], None]:
-    """Upsert each micro-batch into a keyed table partitioned by day and hour.
+def archive_sink(path: str, schema: str) -> Callable[[DataFrame, int], None]:
+    """Append broker records by day of ``broker_time``, each (partition, offset) once.
 
-    For the hours a batch touches (a stream's updates cluster in the latest
-    ones), the stored rows whose key is not in the batch are kept and the
-    batch's rows replace or add the rest; the merged hours are
-    materialised with a reliable checkpoint and then replace their
-    partitions.  Upserting the same batch again leaves the table unchanged,
-    so replays are harmless, and the table never holds a key twice.
+    A record that is handed over again has its first day, so only the stored
+    offsets of the batch's days, from its lowest one on, are compared.
     """
-    key = list(key)
-    parts = [day_col, hour_col]
+    table = day_table_sink(path, "broker_time")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        updates = batch.select(utc_day(time_col).alias(day_col),
-                               utc_hour(time_col).alias(hour_col), *batch.columns)
-        # A micro-batch touches a handful of hours; the list bounds the read.
-        touched = [tuple(r) for r in updates.select(*parts).distinct().collect()]
-        merged = updates
-        stored = _read_if_present(spark, path)
-        if stored is not None:
-            in_touched = F.lit(False)
-            for day, hour in touched:
-                in_touched = in_touched | ((F.col(day_col) == F.lit(day)) & (F.col(hour_col) == F.lit(hour)))
-            kept = stored.where(in_touched).join(updates.select(*key), key, "left_anti")
-            merged = kept.unionByName(updates)
-        merged = reliable_checkpoint(merged)
-        write_partitioned(merged, path, parts)
+        days = [row[0] for row in batch.select(utc_day("broker_time")).distinct().collect()]
+        lowest = batch.agg(F.min("offset")).first()[0]
+        stored = (read_stored(batch.sparkSession, path, f"{schema}, {BATCH_COLUMN} bigint")
+                  .where(F.col("day").isin(days) & (F.col("offset") >= lowest) & (F.col(BATCH_COLUMN) != batch_id)))
+        new = batch.dropDuplicates(["partition", "offset"]).join(
+            stored.select("partition", "offset"), ["partition", "offset"], "left_anti")
+        table(new.select(*batch.columns), batch_id)
     return _persisted(write)
 
 

@@ -182,22 +182,6 @@ def test_raw_landing_stream_equals_batch(spark, sf0001):
     assert stream.exceptAll(batch).count() == 0
 
 
-def test_merge_sink_replay_changes_nothing(spark):
-    folder = tempfile.mkdtemp(prefix="merge-test-")
-    t = dt.datetime(2024, 1, 1, 0, 0)
-    schema = "window_start timestamp, vm_id string, avg_cpu double"
-    sink = sinks.merge_sink(f"{folder}/t", ("window_start", "vm_id"), "window_start")
-    first = spark.createDataFrame([(t, "a", 1.0), (t, "b", 2.0)], schema)
-    second = spark.createDataFrame([(t, "a", 5.0), (t + dt.timedelta(days=1), "a", 3.0)], schema)
-    sink(first, 0)
-    sink(second, 1)
-    snapshot = sorted(spark.read.parquet(f"{folder}/t").collect())
-    sink(second, 1)
-    again = sorted(spark.read.parquet(f"{folder}/t").collect())
-    assert snapshot == again
-    assert sorted((r.vm_id, r.avg_cpu) for r in again) == [("a", 3.0), ("a", 5.0), ("b", 2.0)]
-
-
 def test_failing_sink_stops_the_query(spark):
     folder = tempfile.mkdtemp(prefix="fail-test-")
     messages = _messages(spark, [[(1, "a", 1.0)], [(100, "a", 2.0)]])
