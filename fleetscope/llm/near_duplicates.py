@@ -37,7 +37,7 @@ BANDS, ROWS = 40, 5
 ESTIMATE = 0.6
 #: Minima of which one bit is kept for texts that are still apart, and the
 #: estimate, again five standard errors under the limit, that they allow.
-SHARP_MINIMA, SHARP_ESTIMATE = 2048, 0.677
+SHARP_MINIMA, SHARP_ESTIMATE = 4096, 0.7
 #: Texts of a bucket that meet in one task.
 BLOCK = 512
 
