@@ -74,7 +74,7 @@ def average_series(spark: SparkSession, tables_dir: str, start=None, end=None,
 def pair_series(spark: SparkSession, tables_dir: str, start=None, end=None,
                 bucket="10 seconds") -> DataFrame:
     """Mean first-VM CPU per bucket and VM pair."""
-    return reports.pair_series(pair_join(spark, tables_dir), start, end, bucket)
+    return reports.pair_series_of_sums(pairs.paired_sums(raw_readings(spark, tables_dir)), start, end, bucket)
 
 
 def held_series(spark: SparkSession, tables_dir: str, start=None, end=None,
@@ -91,7 +91,7 @@ def throughput_series(spark: SparkSession, tables_dir: str, start=None, end=None
 
 def series_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean, max and last value of each average series."""
-    return reports.series_summary(average_series(spark, tables_dir))
+    return reports.series_summary(reports.average_values(moving_average(spark, tables_dir)))
 
 
 def threshold_band(spark: SparkSession, tables_dir: str, steps=None, base: str = "green") -> DataFrame:
