@@ -42,14 +42,15 @@ def test_language_of_held_out_documents(spark, data_root):
 
 def test_language_of_odd_texts(spark):
     texts = [(1, "the house and the garden", "en"), (2, "la maison et le jardin", "fr"), (3, None, "en"),
-             (4, "12 $$ 34", None), (5, "", "fr"), (6, "the garden", None), (6, "the garden", None),
+             (4, "12 $$ 34 ½²", None), (5, "", "fr"), (6, "the garden", None), (6, "the garden", None),
              (None, "x" * 5000, None)]
     documents = spark.createDataFrame([(*t, 0.5) for t in texts], "doc_id bigint, text string, lang string, score double")
     got = {(r.doc_id, r.lang_pred) for r in language.identify(documents, *language.fit(documents)).collect()}
     assert {(1, "en"), (2, "fr"), (3, "und"), (4, "und"), (5, "und"), (6, "en")} <= got
     kept = language.keep_identified(documents)
     assert kept.columns == documents.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 6, 6]
+    # The row of one letter, repeated, is in no language.
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [1, 2, 6, 6]
     unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
     assert {r.lang_pred for r in language.identify(unlabelled, *language.fit(unlabelled)).collect()} == {"und"}
     assert language.keep_identified(documents.limit(0)).count() == 0
