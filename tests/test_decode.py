@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from fleetscope.functions.codec import decode_value
 from fleetscope.operators import decode
 from fleetscope.schemas import MESSAGE_SCHEMA
 from fleetscope.sources.messages import topic_records
@@ -115,3 +116,14 @@ def test_topic_records_have_the_landed_columns(spark):
     kafka = spark.createDataFrame(record, "key binary, value binary, topic string, partition int, offset bigint, "
                                           "timestamp timestamp, timestampType int")
     assert topic_records(kafka).schema.fieldNames() == MESSAGE_SCHEMA.fieldNames()
+
+
+def test_only_one_whole_object_decodes(spark):
+    good = '{"event_time": 1704067200, "vm_id": "a", "min_cpu": 1, "max_cpu": NaN, "avg_cpu": 2.5}'
+    nested = '{"event_time": 1704067200, "vm_id": "a", "avg_cpu": NaN, "debug": {"avg_cpu": "NaN"}}'
+    quoted = '{"event_time": 1704067200, "vm_id": "a", "avg_cpu": "NaN", "debug": {"avg_cpu": NaN}}'
+    values = [good, f" {good}\n", f"{good}] junk", f"{good}] }}", f"{good},{good}", f"{good}{good}", nested, quoted]
+    parsed = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value string").select(
+        "i", decode_value("value").alias("r")).orderBy("i").collect()
+    assert [row.r is not None for row in parsed] == [True, True, False, False, False, False, True, True]
+    assert str(parsed[6].r.avg_cpu) == "nan" and parsed[7].r.avg_cpu is None
