@@ -128,8 +128,9 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
 
     A conversation is edited as a whole, so it has to fit into a task.
     """
+    turn = F.struct(F.col("turn").cast("bigint").alias("turn"), "role", "text")
     ordered = turns.groupBy(F.col("conv_id").cast("bigint").alias("conv_id")).agg(
-        F.sort_array(F.collect_list(F.struct(F.col("turn").cast("bigint").alias("turn"), "role", "text"))).alias("turns"))
+        F.sort_array(F.collect_list(turn)).alias("turns"))
 
     def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -148,8 +148,8 @@ def near_pairs(words: DataFrame) -> DataFrame:
     crowded = sizes.where(F.col("n") > INDEXED).select("reversed", "piece", parts.alias("parts"))
 
     def dealt(rows: DataFrame, part, asks: bool) -> DataFrame:
-        rows = join_bounded(rows, crowded, ["reversed", "piece"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-        return (rows.withColumn("part", part)
+        rows = join_bounded(rows, crowded, ["reversed", "piece"], "left")
+        return (rows.withColumn("parts", F.coalesce("parts", F.lit(1))).withColumn("part", part)
                 .select(F.pmod(F.xxhash64("piece", "part"), indexes).alias("index"), "reversed",
                         F.col("word").alias("read"), F.lit(asks).alias("asks")))
 
@@ -172,7 +172,8 @@ def spelling_variants(words: DataFrame, least_length: int = 6, least_count: int
         .where((F.length("word") >= least_length) & (F.col("n") >= least_count)))
     known = counted.select(F.col("word").alias("near"), F.col("n").alias("near_n"))
     best = (near_pairs(counted.select("word")).join(known, "near").groupBy("word")
-            .agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("order"), "near")).alias("best")))
+            .agg(F.count("*").alias("n_near"),
+                 F.min(F.struct((-F.col("near_n")).alias("order"), "near")).alias("best")))
     chosen = F.when(-F.col("best.order") >= RATIO * F.col("n"), F.col("best"))
     found = reliable_checkpoint(
         counted.join(best, "word", "left")
