@@ -29,7 +29,8 @@ def lagged_readings(indexed: DataFrame) -> DataFrame:
     earlier = series.rowsBetween(-TRAILING, -1)
     lags = [(F.coalesce(F.lag("actual", n).over(series) - F.lag("actual").over(series), F.lit(0.0))).alias(f"lag_{n}")
             for n in LAGS]
-    return (readings.select("*", F.lag("actual").over(series).alias("held"), F.lag("tick_index").over(series).alias("_at"),
+    return (readings.select("*", F.lag("actual").over(series).alias("held"),
+                            F.lag("tick_index").over(series).alias("_at"),
                             *lags, F.avg("actual").over(earlier).alias("_mean"))
             .where("_at = tick_index - 1")
             .select("vm_id", "tick_index", "actual", "held", *FEATURES[:-1], (F.col("_mean") - F.col("held"))
@@ -54,7 +55,7 @@ def learn(rows: DataFrame) -> LinearRegressionModel | None:
 def forecast(rows: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
     """``vm_id, tick_index, actual, held, predicted``; without a model the last value is held."""
     if model is None:
-        change, rows = F.lit(0.0), rows
+        change = F.lit(0.0)
     else:
         change, rows = F.col("prediction"), model.transform(_assembled(rows))
     predicted = F.greatest(F.col("held") + change, F.lit(0.0))

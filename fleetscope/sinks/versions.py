@@ -93,7 +93,8 @@ def replace_days(spark: SparkSession, path: str, rows: DataFrame, through_batch:
     number = max([0, *_numbers(spark, path)]) + 1
     files = {r.day: -(-r.n // ROWS_PER_FILE) for r in rows.groupBy("day").agg(F.count("*").alias("n")).collect()}
     if files:
-        file = F.pmod(F.xxhash64(*rows.columns), F.create_map(*[F.lit(x) for pair in files.items() for x in pair])[F.col("day")])
+        files_of = F.create_map(*[F.lit(x) for pair in files.items() for x in pair])
+        file = F.pmod(F.xxhash64(*rows.columns), files_of[F.col("day")])
         dealt = rows.withColumn("version", F.lit(number)).repartition(sum(files.values()), "day", file)
         write_partitioned(dealt, f"{path}_merged", ("day", "version"))
     expired = max((d for d in (expired, before.expired) if d), default=None)
