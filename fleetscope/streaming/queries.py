@@ -123,13 +123,16 @@ def sample_hold_stream(readings: DataFrame, size="300 seconds", slide="10 second
 
 
 def pair_join_stream(readings: DataFrame, bucket="10 seconds", tolerance="10 seconds",
-                     prefix_len: int = 1, fill: float = 0.0, ordered: bool = True) -> DataFrame:
+                     prefix_len: int = 1, fill: float = 0.0, ordered: bool = True, splits: int = 1) -> DataFrame:
     """Stream-stream self-join of readings in one bucket.
 
     Both sides carry the watermark; the time band lets Spark drop buffered
     rows once no later reading can match them, so join state stays bounded.
+    Where many VMs share a prefix, more ``splits`` spread a bucket over as many
+    tasks; each keeps a copy of one side in its state.  A query that resumes
+    from a checkpoint needs the number it started with.
     """
-    return pairs.pair_join(readings, bucket, tolerance, prefix_len, fill, ordered)
+    return pairs.pair_join(readings, bucket, tolerance, prefix_len, fill, ordered, splits=splits)
 
 
 def hot_window_stream(readings: DataFrame, threshold: float = 80.0) -> DataFrame:

@@ -168,19 +168,20 @@ def late_rows_sink(late_path: str, marks_path: str, counts_path: str, size="60 s
     return run
 
 
-def pairing_sink(path: str, prefix_len: int = 1) -> Callable[[DataFrame, int], None]:
+def pairing_sink(path: str, prefix_len: int = 1, splits: int = 1) -> Callable[[DataFrame, int], None]:
     """Pair the per-bucket VM means a micro-batch closes and store the pairs.
 
     An append-mode aggregation emits all of a bucket's VMs in the batch in
     which the watermark passes the bucket's end, so pairing within one
-    batch sees every VM of every bucket it holds and each key once.
+    batch sees every VM of every bucket it holds and each key once.  Where
+    many VMs share a prefix, more ``splits`` spread a bucket over as many tasks.
     """
     from fleetscope.operators.pairs import pair_bucket_means
 
     table = day_table_sink(path, "window_start")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table(pair_bucket_means(batch, prefix_len), batch_id)
+        table(pair_bucket_means(batch, prefix_len, splits=splits), batch_id)
     return _persisted(write)
 
 

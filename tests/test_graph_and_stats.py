@@ -5,8 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from compare import assert_same_rows
+from pyspark.sql import functions as F
+
 from fleetscope.operators import fleet, graph, pairs
+from fleetscope.operators.joins import join_bounded, measured_size
 from fleetscope.operators.windows import sample_hold
 from fleetscope.plans import fleet as fleet_jobs
 from fleetscope.plans import readings
@@ -227,10 +231,32 @@ def test_silent_windows_count_as_filled(spark):
     assert got == {"a": (10, 4), "b": (3, 0)}
 
 
-def test_crowded_bucket_is_split_and_counted(spark):
+@pytest.mark.parametrize("rows_per_task", [4096, 30])
+def test_crowded_bucket_is_split_and_counted(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(pairs, "ROWS_PER_TASK", rows_per_task)
     t0 = dt.datetime(2026, 5, 4, 6, 0, 0)
     rows = [(t0 + dt.timedelta(seconds=i % 10), f"a{i % 40}", float(i)) for i in range(200)]
     df = spark.createDataFrame(rows, "event_time timestamp, vm_id string, avg_cpu double")
     joined = pairs.pair_join(df)
     assert joined.count() == pairs.count_pairs(df).first()["rows"] == (200 * 200 - 40 * 25) // 2
     assert joined.distinct().count() == joined.count()
+
+
+def test_only_crowded_buckets_are_split(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "ROWS_PER_TASK", 30)
+    rows = [("x", "a", f"a{i}") for i in range(100)] + [("y", "a", f"a{i}") for i in range(30)]
+    left, right = pairs._sides(spark.createDataFrame(rows, "bucket string, prefix string, vm_id string"), None, "vm_id")
+    assert left.groupBy("bucket_a").count().orderBy("bucket_a").collect() == [("x", 100), ("y", 30)]
+    assert right.groupBy("bucket_b").count().orderBy("bucket_b").collect() == [("x", 400), ("y", 30)]
+    assert left.where("bucket_a = 'x'").select("split_a").distinct().count() == 4
+
+
+def test_lookup_is_broadcast_by_its_measured_bytes(spark):
+    large = spark.range(100).withColumnRenamed("id", "k")
+    small = large.withColumn("wide", F.repeat(F.lit("w"), 1000))
+    assert measured_size(small)[0] == 100 and 100_000 < measured_size(small)[1] < 120_000
+    assert measured_size(small.where("k < 0")) == (0, 0)
+    for limit, hinted in ((200_000, True), (50_000, False)):
+        joined = join_bounded(large, small, "k", max_bytes=limit)
+        assert ("strategy=broadcast" in joined._jdf.queryExecution().analyzed().toString()) is hinted
+        assert joined.count() == 100
