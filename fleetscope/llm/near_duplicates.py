@@ -6,9 +6,10 @@ agree in a whole band of five minima are candidates, the number of equal bits
 of two signatures estimates their similarity, and the full sets decide.
 
 Large groups are never paired off.  Every bucket is first linked through one
-member, its hub, which joins most copies into one component.  Only texts of
-one bucket that are still in different components are then compared with each
-other, in blocks of bounded size, by longer signatures of single bits.
+member, its hub, which joins most copies into one component.  Only buckets
+whose texts are still in different components go on: their full sets meet in
+blocks of bounded size, and of the links found there only those that join two
+components leave the block.
 """
 
 from __future__ import annotations
@@ -35,9 +36,6 @@ BANDS, ROWS = 40, 5
 #: Pairs below this estimate are not checked on their full sets: five standard
 #: errors under the limit, which 1 pair in 3 million at the limit misses.
 ESTIMATE = 0.6
-#: Minima of which one bit is kept for texts that are still apart, and the
-#: estimate, again five standard errors under the limit, that they allow.
-SHARP_MINIMA, SHARP_ESTIMATE = 4096, 0.7
 #: Texts of a bucket that meet in one task.
 BLOCK = 512
 
@@ -47,7 +45,6 @@ _BYTE_VALUES[ord("A"):ord("Z") + 1] = _BYTE_VALUES[ord("a"):ord("z") + 1]
 _IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _PLACES = _RANDOM.integers(0, 2 ** 62, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SEEDS = _RANDOM.integers(0, 2 ** 62, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SHARP_SEEDS = _RANDOM.integers(0, 2 ** 62, SHARP_MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -121,17 +118,8 @@ def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(signatures, pa.binary())], ["doc_id", "n_shingles", "fingerprint", "signature"])
 
 
-def sharpen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``doc_id, text`` to ``doc_id, sharp``, the lowest bits of many minima."""
-    for batch in slices(batches):
-        bits = [np.packbits((minima(shingles((text or "").encode()), _SHARP_SEEDS) & np.uint64(1)).astype(bool))
-                for text in batch.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([b.tobytes() for b in bits], pa.binary())],
-                                         ["doc_id", "sharp"])
-
-
-def _matrix(column: pa.Array, width: int = BANDS * ROWS) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, width)
+def _matrix(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
 
 
 def similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -161,33 +149,53 @@ def likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(i).filter(pa.array(near)) for i in (0, 1)], ["a", "b"])
 
 
-def compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Likely pairs ``a, b`` within rows of equal ``bucket, low, high``.
+def joining_links(component: np.ndarray, block: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links between similar ``sets`` that join all components they can.
+
+    With two blocks, only sets of different blocks are compared.
+    """
+    component, found = component.copy(), []
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    comparable = np.ones(len(sets), bool)
+    # Every link still missing has an end outside the largest component.
+    names, members = np.unique(component, return_counts=True)
+    largest = names[members.argmax()]
+    for i in range(len(sets)):
+        if component[i] == largest:
+            continue
+        if block.min() != block.max():
+            comparable = block != block[i]
+        inside = np.zeros(len(values), np.int32)
+        inside[codes[starts[i]:starts[i] + sizes[i]]] = 1
+        shared = np.add.reduceat(inside[codes], starts)
+        linked = comparable & (100 * shared >= PERCENT * (sizes + sizes[i] - shared))
+        for j in np.flatnonzero(linked & (component != component[i])):
+            if component[i] != component[j]:
+                found.append((i, int(j)))
+                kept, gone = (i, j) if component[i] == largest else (j, i)
+                component[component == component[gone]] = component[kept]
+    return found
+
+
+def link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links ``a, b`` within rows of equal ``bucket, low, high``.
 
     Rows come sorted by these columns, followed by ``block, component, doc_id,
-    n_shingles, signature, sharp``.  Only pairs of different components count, each
-    in the first band in which it agrees.
+    hashes``.
     """
-    def pairs(rows: pa.Table) -> pa.RecordBatch:
-        bucket, low, high, block, component, ids, size = (rows.column(i).to_numpy() for i in range(7))
-        signature = _matrix(rows.column(7).combine_chunks())
-        bands, sharp = signature.reshape(-1, BANDS, ROWS), _matrix(rows.column(8).combine_chunks(), SHARP_MINIMA // 8)
-        found = [(ids[:0], ids[:0])]
-        for step in range(1, len(ids)):
-            i = np.flatnonzero((bucket[step:] == bucket[:-step]) & (low[step:] == low[:-step])
-                               & (high[step:] == high[:-step]))
-            if not len(i):
-                break
-            j = i + step
-            wanted = (component[i] != component[j]) & ((block[i] != block[j]) | (low[i] == high[i]))
-            wanted &= 100 * np.minimum(size[i], size[j]) >= PERCENT * np.maximum(size[i], size[j])
-            i, j = i[wanted], j[wanted]
-            near = similarity(sharp[i], sharp[j]) >= SHARP_ESTIMATE
-            i, j = i[near], j[near]
-            first = (bands[i] == bands[j]).all(axis=2).argmax(axis=1) == bucket[i] >> 8 * ROWS
-            found.append((ids[i[first]], ids[j[first]]))
-        a, b = (np.concatenate(side) for side in zip(*found))
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+    def links_of(rows: pa.Table, keys: np.ndarray) -> pa.RecordBatch:
+        block, component, ids = (rows.column(i).to_numpy() for i in (3, 4, 5))
+        edges = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1), rows.num_rows]
+        found = []
+        for start, end in zip(edges, edges[1:]):
+            if (component[start:end] != component[start]).any():
+                sets = [np.frombuffer(s, np.uint64) for s in rows.column(6).slice(start, end - start).to_pylist()]
+                joined = joining_links(component[start:end], block[start:end], sets)
+                found += [(start + i, start + j) for i, j in joined]
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
 
     held = None
     for batch in batches:
@@ -198,9 +206,9 @@ def compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         complete = int(np.argmax((keys == keys[:, -1:]).all(axis=0))) if rows.num_rows else 0
         held = rows.slice(complete)
         if complete:
-            yield pairs(rows.slice(0, complete))
+            yield links_of(rows.slice(0, complete), keys[:, :complete])
     if held is not None and held.num_rows:
-        yield pairs(held)
+        yield links_of(held, np.zeros((3, held.num_rows)))
 
 
 def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,19 +266,19 @@ def links(texts: DataFrame, documents: DataFrame) -> DataFrame:
     apart = (placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
              .where("x <> y").select("bucket"))
     unsettled = reliable_checkpoint(placed.join(apart, "bucket"))
-    sharp = reliable_checkpoint(
+    sets = reliable_checkpoint(
         join_bounded(documents, unsettled.select("doc_id").distinct(), "doc_id", "left_semi")
-        .mapInArrow(sharpen, "doc_id bigint, sharp binary"))
+        .mapInArrow(shingle_sets, "doc_id bigint, hashes binary"))
     blocks = F.ceil(F.col("n") / BLOCK)
-    rest = (unsettled.join(texts, "doc_id").join(sharp, "doc_id")
-            .withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
+    keys = ["bucket", "low", "high"]
+    rest = (unsettled.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
+            .join(sets, "doc_id")
             .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                    "block", "component", "doc_id", "n_shingles", "signature", "sharp"))
-    keys = ["bucket", "low", "high"]
+                    "block", "component", "doc_id", "hashes"))
     near = (rest.repartition(*keys).sortWithinPartitions(*keys)
-            .mapInArrow(compare_blocks, "a bigint, b bigint"))
-    return hub_links.unionByName(confirm(near, documents))
+            .mapInArrow(link_blocks, "a bigint, b bigint"))
+    return hub_links.unionByName(near)
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:

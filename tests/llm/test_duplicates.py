@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from fleetscope.llm import exact_duplicates, near_duplicates
@@ -108,3 +109,25 @@ def test_near_duplicates_keep_one_of_each_group(spark):
                                       exact_duplicates.drop_exact_duplicates, near_duplicates.drop_near_duplicates])
 def test_empty_table(spark, operator):
     assert operator(frame(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_links_within_a_block_join_the_same_components_as_all_pairs(seed):
+    rng = np.random.default_rng(seed)
+    base = rng.integers(0, 2 ** 63, 40, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([rng.choice(base, rng.integers(25, 41), replace=False),
+                                      rng.integers(0, 2 ** 63, rng.integers(0, 6), dtype=np.uint64)]))
+            for _ in range(60)]
+    component, block = rng.integers(0, 30, 60), rng.integers(0, 1 + seed % 2, 60)
+
+    def merged(pairs):
+        label = component.copy()
+        for i, j in pairs:
+            label[label == label[j]] = label[i]
+        return {tuple(np.flatnonzero(label == name)) for name in label}
+
+    similar = [(i, j) for i in range(60) for j in range(i) if block.max() == 0 or block[i] != block[j]
+               if 100 * len(set(sets[i]) & set(sets[j])) >= 75 * len(set(sets[i]) | set(sets[j]))]
+    found = near_duplicates.joining_links(component, block, sets)
+    assert merged(found) == merged(similar)
+    assert len(found) < len(set(component))
