@@ -15,7 +15,7 @@ from fleetscope.llm.columns import read_documents
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, also null and empty ones; any other text stays."""
+    """Drop texts that no learned language fits, and those without a letter, also null and empty ones."""
     return language.keep_identified(docs)
 
 
