@@ -112,11 +112,18 @@ def fit(documents: DataFrame, path: str | None = None,
         limit: int = TRAINING_DOCUMENTS) -> tuple[list[str], np.ndarray]:
     """Languages in order, and their piece probabilities (pieces x languages).
 
-    Learns from the ``text`` and ``lang`` of labelled rows.  What reaches the
-    driver is one number per piece and language.
+    Learns from the ``text`` and ``lang`` of labelled rows.
+    """
+    return fit_words(training_words(documents, limit), path)
+
+
+def fit_words(words: DataFrame, path: str | None = None) -> tuple[list[str], np.ndarray]:
+    """``fit`` from counted words ``lang, word, n``.
+
+    What reaches the driver is one number per piece and language.
     """
     path = path or tokenizer_path(VOCABULARY)
-    words = reliable_checkpoint(training_words(documents, limit))
+    words = reliable_checkpoint(words)
     languages = sorted(row[0] for row in words.select("lang").distinct().collect())
     size = len(pieces(path))
     probability = np.full((size, len(languages)), 1 / size)

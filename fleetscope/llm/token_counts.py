@@ -1,5 +1,8 @@
 """Token counts under a unigram model, shared over a trie of words.
 
+The pieces of a public vocabulary get the probabilities that fit the words of
+all texts best, whatever their segmentation.
+
 The distinct words of a batch are visited in sorted order, which is a walk
 through their trie: neighbours share a prefix, whose scores stay on a stack
 and are computed once.  The count at the end of a word's path is its number of
@@ -13,10 +16,12 @@ import os.path
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetscope.llm import language
 from fleetscope.llm.columns import read_documents
 from fleetscope.llm.tokenizer_files import SPACE, pieces, tokenizer_path
 from fleetscope.llm.workers import LONGEST_KEPT, slices
@@ -26,20 +31,30 @@ VOCABULARY = "piece_bpe_32k.model"
 KNOWN_WORDS = 600_000
 
 
+def fit(documents: DataFrame, path: str | None = None, text_col: str = "text") -> np.ndarray:
+    """Log probability of each piece, fitted to the words of all texts.
+
+    Without a word, all pieces are equally probable.
+    """
+    word = F.explode(F.split(text_col, r"\s+"))
+    words = (documents.select(word.alias("word")).where("word <> ''").groupBy("word")
+             .agg(F.count("*").alias("n")).select(F.lit("").alias("lang"), "word", "n"))
+    names, probability = language.fit_words(words, path or tokenizer_path(VOCABULARY))
+    return np.log(probability[:, 0] if names else np.full(len(probability), 1 / len(probability)))
+
+
 class WordCounts:
     """Number of tokens of a word's most probable segmentation.
 
-    The vocabulary is ordered by frequency, so the i-th piece has probability
-    proportional to 1 / i.  A character without a piece becomes one token per
-    UTF-8 byte, each less probable than any piece.  Of equally probable
-    segmentations the one with the longer last piece counts.
+    ``log_probability`` has one value per piece.  A character without a piece
+    becomes one token per UTF-8 byte, each less probable than any piece.  Of
+    equally probable segmentations the one with the longer last piece counts.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, log_probability: np.ndarray, path: str):
         names = pieces(path)
-        norm = math.log(sum(1 / i for i in range(1, len(names) + 1)))
-        self.score = {piece: -math.log(i) - norm for i, piece in enumerate(names, 1)}
-        self.byte_score = -2 * math.log(len(names)) - norm
+        self.score = dict(zip(names, log_probability.tolist()))
+        self.byte_score = float(log_probability.min()) - math.log(len(names))
         self.longest = max(map(len, names))
         self.known: dict[str, int] = {}
 
@@ -80,21 +95,23 @@ class WordCounts:
 
 
 @lru_cache(maxsize=2)
-def load(path: str) -> WordCounts:
-    return WordCounts(path)
+def load(packed: bytes, path: str) -> WordCounts:
+    """One model for all tasks of a worker, which so remembers their words."""
+    return WordCounts(np.frombuffer(packed), path)
 
 
-def count_tokens(documents: DataFrame, path: str | None = None, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
-    """``doc_id, n_tokens`` of every text.
+def count_tokens(documents: DataFrame, log_probability: np.ndarray | None = None, path: str | None = None,
+                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, n_tokens`` of every text, by default under a model fitted to these texts.
 
     Words are separated by white space and start with the vocabulary's space
     mark.  A null, empty or blank text has 0 tokens.  Repeated rows count alike.
     """
     path = path or tokenizer_path(VOCABULARY)
+    packed = (fit(documents, path, text_col) if log_probability is None else log_probability).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = load(path)
+        counts = load(packed, path)
         for batch in slices(batches):
             totals = counts.count([t or "" for t in batch.column(1).to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(totals, pa.int64())],

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
+import zlib
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -71,14 +74,51 @@ def test_fluent_text_scores_above_shuffled_text(spark, data_root):
     texts = [r.text for r in documents.where("text IS NOT NULL").collect() if len(r.text.split()) >= 100]
     pairs = [(2 * i + shuffled, " ".join(rng.sample(words, len(words)) if shuffled else words))
              for i, words in enumerate(t.split() for t in texts) for shuffled in (0, 1)]
-    frequent = fluency.frequent_words(documents, fluency.FREQUENT)
-    logs = fluency.WindowNetwork().train(fluency.count_windows(documents, frequent))
-    np.testing.assert_allclose(np.exp(logs).sum(axis=1), 1, rtol=1e-3)
+    model = fluency.fit(documents)
+    np.testing.assert_allclose(np.exp(model.windows).sum(axis=1), 1, rtol=1e-3)
     frame = spark.createDataFrame(pairs, "doc_id bigint, text string")
-    score = {r.doc_id: r.per_word for r in fluency.score(frame, frequent, logs).collect()}
+    score = {r.doc_id: r.per_word for r in fluency.score(frame, model).collect()}
     assert np.mean([score[2 * i] > score[2 * i + 1] for i in range(len(texts))]) > 0.8
 
 
+def test_fluency_equals_a_sum_over_words(spark):
+    rng = random.Random(5)
+    known = [f"w{i}" for i in range(400)]
+    texts = [" ".join(rng.choices(known, weights=range(1, 401), k=60)) for _ in range(80)]
+    model = fluency.fit(spark.createDataFrame([(t,) for t in texts], "text string"), common_words=50)
+    n = Counter(" ".join(texts).split())
+    frequent = sorted(n, key=lambda w: (-n[w], w))[:fluency.FREQUENT]
+    assert model.frequent == frequent
+
+    def place(word):
+        return 1 + (frequent.index(word) if word in frequent
+                    else fluency.FREQUENT + zlib.crc32(word[-3:].encode()) % fluency.ENDINGS)
+
+    def share(word):
+        if word in frequent:
+            return 1
+        total = 1 + sum(n[w] + 1 for w in n if w not in frequent and place(w) == place(word))
+        return (n[word] + 1 if word in n else 257.0 ** -(len(word) + 1)) / total
+
+    asked = [texts[0], "w1 never w2 seen", texts[1].upper()]
+    frame = spark.createDataFrame(list(enumerate(asked)), "doc_id bigint, text string")
+    logs = model.windows.reshape([fluency.CLASSES] * 3)
+    for row in fluency.score(frame, model).collect():
+        words = asked[row.doc_id].lower().split()
+        line = [0, *map(place, words), 0]
+        expected = sum(logs[line[i], line[i + 2], line[i + 1]] + math.log(share(w)) for i, w in enumerate(words))
+        assert math.isclose(row.log_likelihood, expected, rel_tol=1e-5)
+
+
+def test_more_text_makes_unseen_documents_more_likely(spark, data_root):
+    documents = read_input(spark, str(data_root / "sf0.01"), "documents").where("text IS NOT NULL")
+    part = F.pmod(F.xxhash64("text"), F.lit(10))
+    held_out = documents.where(part == 0)
+    few, many = (fluency.score(held_out, fluency.fit(documents.where(part.between(1, last))))
+                 .agg(F.sum("log_likelihood")).first()[0] for last in (1, 9))
+    assert many > few
+
+
 def test_fluency_of_odd_texts(spark):
     texts = [(1, None), (2, ""), (3, "a b"), (3, "a b"), (None, "a " * 20_000)]
     frame = spark.createDataFrame([(i, t, 1) for i, t in texts], "doc_id bigint, text string, n_words int")

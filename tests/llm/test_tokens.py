@@ -51,7 +51,8 @@ def segmentations(word, names):
 
 def test_unigram_counts_equal_the_best_of_all_segmentations():
     path = tokenizer_path(token_counts.VOCABULARY)
-    names, own = set(pieces(path)), token_counts.WordCounts(path)
+    names = set(pieces(path))
+    own = token_counts.WordCounts(np.log(np.random.default_rng(4).random(len(pieces(path)))) - 11, path)
     for word in ["the", "then", "thence", "theory", "analysis", "a", "running", "Zürich"]:
         word = SPACE + word
         paths = [(sum(own.score[p] for p in parts), len(parts)) for parts in segmentations(word, names)]
@@ -60,6 +61,14 @@ def test_unigram_counts_equal_the_best_of_all_segmentations():
         assert own.learn({word, SPACE + "thermal", SPACE + "t"})[word] in counts
 
 
+def test_pieces_are_as_probable_as_their_words(spark):
+    frame = spark.createDataFrame([(1, "house garden"), (2, "garden\ngarden"), (3, None)], "doc_id bigint, text string")
+    names = pieces(tokenizer_path(token_counts.VOCABULARY))
+    score = dict(zip(names, token_counts.fit(frame)))
+    assert math.isclose(score[SPACE + "garden"] - score[SPACE + "house"], math.log(3), abs_tol=0.05)
+    assert sorted(score, key=score.get)[-2:] == [SPACE + "house", SPACE + "garden"]
+
+
 def test_unigram_counts_of_odd_texts(spark):
     texts = [(1, None), (2, ""), (3, " \n "), (4, "the the"), (5, "the"), (5, "the"), (6, "\U0001F9FF"), (None, "the")]
     frame = spark.createDataFrame([(i, t, 9) for i, t in texts], "doc_id bigint, text string, n_tokens int")
