@@ -22,6 +22,8 @@ from fleetscope.llm.columns import WORD, let, read_documents
 SYMBOL = r"[#*$%&|<>]"
 #: Documents whose rules are timed to order the cascade.
 SAMPLE_DOCUMENTS = 2_000
+#: Each rule is timed so often, and the shortest time counts, but no less than this.
+TIMINGS, LEAST_SECONDS = 3, 0.001
 
 
 def words(text: Column) -> Column:
@@ -92,15 +94,26 @@ RULES = BASE_RULES + (
 
 def cascade_order(sample: DataFrame, rules: tuple[Rule, ...] = RULES,
                   text_col: str = "text") -> list[Rule]:
-    """``rules`` by rejections per second on ``sample``, the best first."""
+    """``rules`` by rejections per second on ``sample``, the best first.
+
+    What a job takes without any rule is no part of a rule's cost.
+    """
     sample = reliable_checkpoint(sample.select(F.coalesce(text_col, F.lit("")).alias("text")))
 
+    def measure(fails: Column) -> tuple[int, float]:
+        job, times = sample.agg(F.count_if(fails)), []
+        rejected = job.first()[0]  # compiles the expression
+        for _ in range(TIMINGS):
+            start = time.perf_counter()
+            job.first()
+            times.append(time.perf_counter() - start)
+        return rejected, min(times)
+
+    _, idle = measure(F.col("text").isNull())
+
     def gain(rule: Rule) -> float:
-        job = sample.agg(F.count_if(rule.fails(F.col("text"))))
-        job.first()  # compiles the expression
-        start = time.perf_counter()
-        rejected = job.first()[0]
-        return rejected / (time.perf_counter() - start)
+        rejected, seconds = measure(rule.fails(F.col("text")))
+        return rejected / max(seconds - idle, LEAST_SECONDS)
 
     return sorted(rules, key=gain, reverse=True)
 
