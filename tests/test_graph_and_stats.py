@@ -217,6 +217,22 @@ def test_constant_cpu_has_no_correlation(spark):
     assert [r.correlation for r in fleet.pair_cpu_correlation(df).collect()] == [None]
 
 
+def _idle_and_moving_vms(spark):
+    """Two VMs that never move, also one that shares only two minutes with the others, and two that move alike."""
+    t0 = dt.datetime(2026, 5, 4, 6, 0, 0)
+    rows = [(t0 + dt.timedelta(minutes=m), vm, cpu) for m in range(12)
+            for vm, cpu in (("a1", 0.0), ("a2", 5.0), ("a4", float(m % 3)), ("a5", 2.0 * (m % 3)))]
+    rows += [(t0 + dt.timedelta(minutes=m), "a3", 0.0) for m in range(2)]
+    return spark.createDataFrame(rows, "event_time timestamp, vm_id string, avg_cpu double")
+
+
+def test_idle_vms_have_no_correlation(spark):
+    got = {(r.vm_id_a, r.vm_id_b): r.correlation
+           for r in fleet.pair_cpu_correlation(_idle_and_moving_vms(spark)).collect()}
+    assert got.pop(("a4", "a5")) == pytest.approx(1.0)
+    assert got == dict.fromkeys([("a1", "a2"), ("a1", "a4"), ("a1", "a5"), ("a2", "a4"), ("a2", "a5")])
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(700)], "src int, dst int")
     assert {r.component for r in graph.connected_components(edges).collect()} == {0}
