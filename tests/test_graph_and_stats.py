@@ -233,6 +233,12 @@ def test_idle_vms_have_no_correlation(spark):
     assert got == dict.fromkeys([("a1", "a2"), ("a1", "a4"), ("a1", "a5"), ("a2", "a4"), ("a2", "a5")])
 
 
+def test_idle_vms_are_in_no_group(spark, tmp_path):
+    _idle_and_moving_vms(spark).write.parquet(f"{tmp_path}/vm_raw_telemetry.parquet")
+    got = fleet_jobs.correlated_vm_groups(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, got)) == [("a4", "a4", 2), ("a5", "a4", 2)]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(700)], "src int, dst int")
     assert {r.component for r in graph.connected_components(edges).collect()} == {0}
