@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from fleetscope.functions.timecols import duration_seconds
 from fleetscope.schemas import MESSAGE_SCHEMA
+from fleetscope.sources.tables import read_stored
 
 SLICE_COLUMN = "slice"
 
@@ -70,6 +71,12 @@ def _date_files_by_slice(spark: SparkSession, folder: str) -> int:
     return len(files)
 
 
+def largest_slice(spark: SparkSession, folder: str) -> int:
+    """Messages in the largest staged slice, which is the largest micro-batch."""
+    slices = read_stored(spark, folder, f"{SLICE_COLUMN} bigint").groupBy(SLICE_COLUMN).count()
+    return slices.agg(F.coalesce(F.max("count"), F.lit(0))).first()[0]
+
+
 def replay_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The staged messages as a stream, one slice file per micro-batch."""
     return (spark.readStream.schema(REPLAY_SCHEMA)

@@ -305,3 +305,21 @@ def test_small_batches_keep_their_partitions_for_work(spark):
     sinks._persisted(lambda df, _: seen.append(df.rdd.getNumPartitions()))(batch, 0)
     sinks._persisted(lambda df, _: seen.append(df.rdd.getNumPartitions()), only_writes=True)(batch, 0)
     assert seen == [4, 1]
+
+
+def _partitions_of(spark, job, tmp_path):
+    """State partitions that ``job`` used for its few messages in a session with eight shuffle partitions."""
+    tables = _topic(spark, _messages(spark, [[(1, "a1", 90.0), (2, "a2", 10.0)], [(200, "a1", 95.0)]]))
+    run = str(tmp_path / "run")
+    job(spark, tables, run=run)
+    offsets = [json.loads(file.read_text().splitlines()[1])["conf"]["spark.sql.shuffle.partitions"]
+               for file in tmp_path.glob("run/checkpoint*/**/offsets/0")]
+    assert offsets and spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    return set(offsets)
+
+
+@pytest.mark.parametrize("job", [
+    streams.stream_moving_average,
+])
+def test_small_micro_batches_use_one_state_partition(spark, tmp_path, job):
+    assert _partitions_of(spark, job, tmp_path) == {"1"}
