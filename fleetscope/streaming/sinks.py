@@ -122,10 +122,14 @@ def late_rows_sink(late_path: str, marks_path: str, counts_path: str, size="60 s
 
     size_s = duration_seconds(size)
     delay_s = duration_seconds(delay)
+    # The marks of this run's last batches; after a restart they are read.
+    known: dict[int, dt.datetime | None] = {}
 
     def latest_event(spark: SparkSession, batch_id: int) -> dt.datetime | None:
         if batch_id < 0:
             return None
+        if batch_id in known:
+            return known[batch_id]
         mark = _read_if_present(spark, f"{marks_path}/{BATCH_COLUMN}={batch_id}")
         if mark is None:
             raise RuntimeError(f"no watermark record for micro-batch {batch_id}")
@@ -139,30 +143,23 @@ def late_rows_sink(late_path: str, marks_path: str, counts_path: str, size="60 s
             watermark = None
             if late_max is not None:
                 watermark = late_max - dt.timedelta(seconds=delay_s)
-            timed = batch.where(F.col("event_time").isNotNull())
-            dropped = 0
-            if watermark is not None:
-                last_end = bucket_start("event_time", slide) + F.expr(f"INTERVAL {int(size_s)} SECONDS")
-                late = (timed.where(last_end <= F.lit(watermark))
-                        .select("partition", "offset", "event_time", "vm_id",
-                                F.lit(watermark).cast("timestamp").alias("watermark"),
-                                F.lit(batch_id).cast("long").alias(BATCH_COLUMN))
-                        .persist())
-                try:
-                    dropped = late.count()
-                    if dropped:
-                        write_partitioned(late.coalesce(max(1, -(-dropped // ROWS_PER_FILE))),
-                                          late_path, (BATCH_COLUMN,))
-                finally:
-                    late.unpersist()
-            batch_max = timed.agg(F.max("event_time")).first()[0]
-            candidates = [t for t in (earlier_max, batch_max) if t is not None]
-            running = max(candidates) if candidates else None
-            summary = spark.createDataFrame(
-                [(batch_id, watermark, dropped, running)],
-                "batch_id long, watermark timestamp, dropped long, running_max timestamp")
-            write_partitioned(summary.select("batch_id", "watermark", "dropped"), counts_path, (BATCH_COLUMN,))
-            write_partitioned(summary.select("batch_id", "running_max"), marks_path, (BATCH_COLUMN,))
+            last_end = bucket_start("event_time", slide) + F.expr(f"INTERVAL {int(size_s)} SECONDS")
+            mark = F.lit(watermark).cast("timestamp")
+            is_late = last_end <= mark
+            batch_max, dropped = batch.agg(F.max("event_time"), F.count_if(is_late)).first()
+            if dropped:
+                late = batch.where(is_late).select(
+                    "partition", "offset", "event_time", "vm_id", mark.alias("watermark"),
+                    F.lit(batch_id).cast("long").alias(BATCH_COLUMN))
+                write_partitioned(late.coalesce(-(-dropped // ROWS_PER_FILE)), late_path, (BATCH_COLUMN,))
+            running = max((t for t in (earlier_max, batch_max) if t is not None), default=None)
+            row = spark.range(0, 1, 1, 1).select(F.lit(batch_id).cast("long").alias(BATCH_COLUMN))
+            counts = row.select(BATCH_COLUMN, mark.alias("watermark"), F.lit(dropped).cast("long").alias("dropped"))
+            write_partitioned(counts, counts_path, (BATCH_COLUMN,))
+            write_partitioned(row.select(BATCH_COLUMN, F.lit(running).cast("timestamp").alias("running_max")),
+                              marks_path, (BATCH_COLUMN,))
+            known.pop(batch_id - 2, None)
+            known[batch_id] = running
         finally:
             batch.unpersist()
     return run
