@@ -80,19 +80,36 @@ def split_sink(valid_path: str, rejects_path: str, time_col: str,
 def archive_sink(path: str, schema: str) -> Callable[[DataFrame, int], None]:
     """Append broker records by day of ``broker_time``, each (partition, offset) once.
 
-    A record that is handed over again has its first day, so only the stored
-    offsets of the batch's days, from its lowest one on, are compared.
+    Only a batch that goes back behind the latest archived offset of a partition can
+    hold a record that is handed over again.  Such a record has its first day, so
+    the stored offsets of the batch's days, from its lowest one on, are compared.
     """
     table = day_table_sink(path, "broker_time")
+    # The last batch of this run, and the latest archived offset of each partition.
+    last_batch, latest = -1, {}
+
+    def ends(rows: DataFrame) -> list:
+        return rows.groupBy("partition").agg(F.min("offset").alias("first"), F.max("offset").alias("last")).collect()
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        nonlocal last_batch, latest
+        if last_batch < 0 or batch_id <= last_batch:
+            stored = read_stored(batch.sparkSession, path, f"partition int, offset bigint, {BATCH_COLUMN} bigint")
+            latest = {r.partition: r.last for r in ends(stored.where(F.col(BATCH_COLUMN) != batch_id))}
+        offsets = ends(batch)
+        new = batch.dropDuplicates(["partition", "offset"])
+        if any(r.first <= latest.get(r.partition, -1) for r in offsets):
+            new = unseen(new, batch_id)
+        table(new.select(*batch.columns), batch_id)
+        latest |= {r.partition: max(r.last, latest.get(r.partition, -1)) for r in offsets}
+        last_batch = batch_id
+
+    def unseen(batch: DataFrame, batch_id: int) -> DataFrame:
         days = [row[0] for row in batch.select(utc_day("broker_time")).distinct().collect()]
         lowest = batch.agg(F.min("offset")).first()[0]
         stored = (read_stored(batch.sparkSession, path, f"{schema}, {BATCH_COLUMN} bigint")
                   .where(F.col("day").isin(days) & (F.col("offset") >= lowest) & (F.col(BATCH_COLUMN) != batch_id)))
-        new = batch.dropDuplicates(["partition", "offset"]).join(
-            stored.select("partition", "offset"), ["partition", "offset"], "left_anti")
-        table(new.select(*batch.columns), batch_id)
+        return batch.join(stored.select("partition", "offset"), ["partition", "offset"], "left_anti")
     return _persisted(write)
 
 
