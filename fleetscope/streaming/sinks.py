@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions.timecols import utc_day
-from fleetscope.sinks.tables import write_partitioned
+from fleetscope.sinks.tables import with_day, write_partitioned
 from fleetscope.sources.tables import read_stored
 
 BATCH_COLUMN = "batch_id"
@@ -68,13 +68,21 @@ def split_sink(valid_path: str, rejects_path: str, time_col: str,
                flag: str = "valid") -> Callable[[DataFrame, int], None]:
     """Write rows flagged valid to a day-partitioned table and the others to
     a quarantine, both keyed by batch id for replay safety."""
-    valid_sink = day_table_sink(valid_path, time_col)
-    reject_sink = batch_table_sink(rejects_path)
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        valid_sink(batch.where(F.col(flag)).drop(flag, "reason"), batch_id)
-        reject_sink(batch.where(~F.col(flag)).drop(flag), batch_id)
-    return _persisted(write)
+        batch = batch.persist()
+        try:
+            # One pass counts both parts and fills the cache they are written from.
+            valid, rejected = batch.agg(F.count_if(flag), F.count_if(~F.col(flag))).first()
+            rows = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+            if valid:
+                kept = with_day(rows.where(F.col(flag)).drop(flag, "reason"), time_col)
+                write_partitioned(kept.coalesce(-(-valid // ROWS_PER_FILE)), valid_path, ("day", BATCH_COLUMN))
+            if rejected:
+                write_partitioned(rows.where(~F.col(flag)).drop(flag).coalesce(-(-rejected // ROWS_PER_FILE)),
+                                  rejects_path, (BATCH_COLUMN,))
+        finally:
+            batch.unpersist()
+    return write
 
 
 def archive_sink(path: str, schema: str) -> Callable[[DataFrame, int], None]:
