@@ -321,6 +321,7 @@ def _partitions_of(spark, job, tmp_path):
 @pytest.mark.parametrize("job", [
     streams.stream_moving_average,
     streams.aggregates_repair,
+    streams.aggregates_upsert,
 ])
 def test_small_micro_batches_use_one_state_partition(spark, tmp_path, job):
     assert _partitions_of(spark, job, tmp_path) == {"1"}
