@@ -322,6 +322,7 @@ def _partitions_of(spark, job, tmp_path):
     streams.stream_moving_average,
     streams.aggregates_repair,
     streams.aggregates_upsert,
+    streams.stored_table_maintenance,
 ])
 def test_small_micro_batches_use_one_state_partition(spark, tmp_path, job):
     assert _partitions_of(spark, job, tmp_path) == {"1"}
