@@ -324,6 +324,7 @@ def _partitions_of(spark, job, tmp_path):
     streams.aggregates_upsert,
     streams.stored_table_maintenance,
     streams.stream_all_queries,
+    streams.stream_fleet_load,
 ])
 def test_small_micro_batches_use_one_state_partition(spark, tmp_path, job):
     assert _partitions_of(spark, job, tmp_path) == {"1"}
