@@ -325,6 +325,7 @@ def _partitions_of(spark, job, tmp_path):
     streams.stored_table_maintenance,
     streams.stream_all_queries,
     streams.stream_fleet_load,
+    streams.stream_hot_window_alerts,
 ])
 def test_small_micro_batches_use_one_state_partition(spark, tmp_path, job):
     assert _partitions_of(spark, job, tmp_path) == {"1"}
