@@ -331,6 +331,7 @@ def _partitions_of(spark, job, tmp_path):
     streams.stream_pair_join_all,
     streams.stream_pair_join_keyed,
     streams.stream_sample_hold,
+    streams.stream_sample_hold_tumbling,
 ])
 def test_small_micro_batches_use_one_state_partition(spark, tmp_path, job):
     assert _partitions_of(spark, job, tmp_path) == {"1"}
