@@ -307,6 +307,13 @@ def test_small_batches_keep_their_partitions_for_work(spark):
     assert seen == [4, 1]
 
 
+def test_large_batches_are_written_by_several_tasks(spark):
+    seen = []
+    sinks._persisted(lambda df, _: seen.append(df.rdd.getNumPartitions()), only_writes=True)(
+        spark.range(350_000).repartition(8), 0)
+    assert seen == [4]
+
+
 def _partitions_of(spark, job, tmp_path):
     """State partitions that ``job`` used for its few messages in a session with eight shuffle partitions."""
     tables = _topic(spark, _messages(spark, [[(1, "a1", 90.0), (2, "a2", 10.0)], [(200, "a1", 95.0)]]))
