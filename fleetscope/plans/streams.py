@@ -57,10 +57,11 @@ def staged_records(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
 def _run(spark: SparkSession, run: str, *specs, more: bool = False,
          per_partition: int = queries.MESSAGES_PER_PARTITION) -> None:
     messages = replay.largest_slice(spark, f"{run}/source")
-    with queries.closing_batches(spark, not more), queries.state_partitions(spark, messages, per_partition):
-        running = [queries.start(df, sink, checkpoint, output_mode=mode)
-                   for df, sink, checkpoint, mode in specs]
-    queries.run_to_end(*running)
+    with queries.checkpoint_files(spark, run):
+        with queries.closing_batches(spark, not more), queries.state_partitions(spark, messages, per_partition):
+            running = [queries.start(df, sink, checkpoint, output_mode=mode)
+                       for df, sink, checkpoint, mode in specs]
+        queries.run_to_end(*running)
 
 
 def stream_moving_average(spark: SparkSession, tables_dir: str, run: str | None = None,
@@ -285,9 +286,10 @@ def stream_all_queries(spark: SparkSession, tables_dir: str, run: str | None = N
     run = run or new_run_dir(spark, "stream_all_queries")
     records = staged_records(spark, tables_dir, run)
     messages = replay.largest_slice(spark, f"{run}/source")
-    with queries.closing_batches(spark, not more), queries.state_partitions(spark, messages):
-        running = queries.start_pipeline(records, f"{run}/tables", f"{run}/checkpoints")
-    queries.run_to_end(*running)
+    with queries.checkpoint_files(spark, run):
+        with queries.closing_batches(spark, not more), queries.state_partitions(spark, messages):
+            running = queries.start_pipeline(records, f"{run}/tables", f"{run}/checkpoints")
+        queries.run_to_end(*running)
     counts = [read_stored(spark, f"{run}/tables/{name}", schema)
               .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
               for name, schema in (("vm_cpu_aggregates", AGGREGATES_DDL), ("vm_cpu_correlations", PAIRS_DDL),

@@ -53,15 +53,10 @@ def _date_files_by_slice(spark: SparkSession, folder: str) -> int:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(conf)
-    files = []
-    listing = fs.listFiles(root, True)
-    while listing.hasNext():
-        status = listing.next()
-        path = status.getPath()
-        name = path.getName()
-        parent = path.getParent().getName()
-        if name.endswith(".parquet") and parent.startswith(f"{SLICE_COLUMN}="):
-            files.append((int(parent.split("=", 1)[1]), name, path))
+    # Unlike a recursive listing, a pattern does not look up each file's owner.
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(root, f"{SLICE_COLUMN}=*/*.parquet")) or []
+    paths = [status.getPath() for status in found]
+    files = [(int(path.getParent().getName().split("=", 1)[1]), path.getName(), path) for path in paths]
     files.sort(key=lambda f: (f[0], f[1]))
     # One second apart, starting a little in the past so that every file
     # stays well inside the source's maximum file age.

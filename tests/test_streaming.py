@@ -342,3 +342,14 @@ def _partitions_of(spark, job, tmp_path):
 ])
 def test_small_micro_batches_use_one_state_partition(spark, tmp_path, job):
     assert _partitions_of(spark, job, tmp_path) == {"1"}
+
+
+@pytest.mark.parametrize("job", [
+    streams.aggregates_repair,
+])
+def test_local_checkpoint_files_have_one_checksum(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(streams, "new_run_dir", lambda _, name: str(tmp_path / name))
+    job(spark, _topic(spark, _messages(spark, [[(1, "a1", 90.0), (2, "a2", 10.0)], [(70, "a1", 95.0)],
+                                               [(200, "a1", 95.0)]])))
+    offsets = [file.name for file in tmp_path.glob("*/checkpoint*/**/offsets/*0*")]
+    assert set(offsets) == {"0", ".0.crc"}
