@@ -354,6 +354,7 @@ def test_small_micro_batches_use_one_state_partition(spark, tmp_path, job):
     streams.stream_message_quality,
     streams.stream_pair_join,
     streams.stream_pair_join_keyed,
+    streams.stream_restart,
 ])
 def test_local_checkpoint_files_have_one_checksum(spark, tmp_path, monkeypatch, job):
     monkeypatch.setattr(streams, "new_run_dir", lambda _, name: str(tmp_path / name))
