@@ -362,5 +362,5 @@ def test_local_checkpoint_files_have_one_checksum(spark, tmp_path, monkeypatch,
     monkeypatch.setattr(streams, "new_run_dir", lambda _, name: str(tmp_path / name))
     job(spark, _topic(spark, _messages(spark, [[(1, "a1", 90.0), (2, "a2", 10.0)], [(70, "a1", 95.0)],
                                                [(200, "a1", 95.0)]])))
-    offsets = [file.name for file in tmp_path.glob("*/checkpoint*/**/offsets/*0*")]
-    assert set(offsets) == {"0", ".0.crc"}
+    changes = {file.name for file in tmp_path.glob("*/checkpoint*/**/state/**/*1.delta*")}
+    assert changes == {"1.delta", ".1.delta.crc"}
