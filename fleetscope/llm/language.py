@@ -37,13 +37,19 @@ SMOOTHING = 0.01
 PART = 32
 #: Probability of a character without a piece, the same in every language.
 UNKNOWN = 1e-7
-#: Words whose scores a worker remembers, in about 20 MB.
-KNOWN_WORDS = 100_000
+#: Words whose scores a worker remembers, in about 60 MB.
+KNOWN_WORDS = 300_000
 
 
 def _parts(word: str) -> list[str]:
     word = SPACE + word
-    return [word[i:i + PART] for i in range(0, len(word), PART)]
+    return [word] if len(word) <= PART else [word[i:i + PART] for i in range(0, len(word), PART)]
+
+
+@lru_cache(maxsize=4)
+def piece_lengths(path: str) -> np.ndarray:
+    """Characters of each piece."""
+    return np.array([len(name) for name in pieces(path)])
 
 
 class Lattice:
@@ -57,7 +63,7 @@ class Lattice:
         word = np.repeat(np.arange(len(words)), self.ends + 1)[last]
         end = last - (np.cumsum(self.ends + 1) - self.ends - 1)[word] + 1
         order = np.argsort(end, kind="stable")
-        length = np.array([len(name) for name in pieces(path)])[piece]
+        length = piece_lengths(path)[piece]
         self.edges = np.stack([word, end - length, end, piece], axis=1)[order]
         self.bounds = np.searchsorted(self.edges[:, 2], np.arange(PART + 2))
 
@@ -172,12 +178,19 @@ class Scorer:
         self.place.update(zip(words, range(len(self.place), len(self.place) + len(words))))
         self.scores = np.concatenate(rows)
 
+    def _keep(self, words: set[str]) -> None:
+        """Forget all words but ``words``."""
+        kept = [word for word in self.place if word in words]
+        self.scores = self.scores[[self.place[word] for word in kept]]
+        self.place = dict(zip(kept, range(len(kept))))
+
     def score(self, texts: list[str]) -> np.ndarray:
         split = [text.lower().split() for text in texts]
-        new = set().union(*split) - self.place.keys()
+        words = set().union(*split)
+        new = words - self.place.keys()
         if len(self.place) + len(new) > KNOWN_WORDS:
-            self.place, self.scores = {}, self.scores[:0]
-            new = set().union(*split)
+            # Those of these texts are needed now, and common ones are mostly among them.
+            self._keep(words)
         if new:
             self._learn(list(new))
         totals = np.zeros((len(texts), self.probability.shape[1]))

@@ -59,6 +59,20 @@ def test_language_of_odd_texts(spark):
     assert language.keep_identified(documents.limit(0)).count() == 0
 
 
+def test_full_word_memory_keeps_the_words_in_use(monkeypatch):
+    monkeypatch.setattr(language, "KNOWN_WORDS", 4)
+    path = tokenizer_path(language.VOCABULARY)
+    probability = np.random.default_rng(1).random((len(pieces(path)), 2)) / len(pieces(path))
+    scorer, learned = language.Scorer(probability.tobytes(), 2, path), []
+    learn = scorer._learn
+    monkeypatch.setattr(scorer, "_learn", lambda words: (learned.extend(words), learn(words)))
+    texts = ["the house", "the garden", "the red door", "the house"]
+    scores = [scorer.score([text])[0] for text in texts]
+    assert learned.count("the") == 1
+    alone = [language.Scorer(probability.tobytes(), 2, path).score([text])[0] for text in texts]
+    np.testing.assert_allclose(scores, alone, rtol=1e-12)
+
+
 def test_rare_language_is_learned_beside_a_large_one(spark):
     texts = [(i, "the house and the garden", "en") for i in range(2000)] + [
         (i, "la maison et le jardin", "fr") for i in range(2000, 2003)]
