@@ -53,14 +53,15 @@ class WordCounts:
 
     def __init__(self, log_probability: np.ndarray, path: str):
         names = pieces(path)
-        self.score = dict(zip(names, log_probability.tolist()))
+        # Every ending of a piece is listed, so a search for pieces that grows backwards knows when to stop.
+        self.score = {name[i:]: -math.inf for name in names for i in range(1, len(name))}
+        self.score.update(zip(names, log_probability.tolist()))
         self.byte_score = float(log_probability.min()) - math.log(len(names))
-        self.longest = max(map(len, names))
         self.known: dict[str, int] = {}
 
     def learn(self, words: set[str]) -> dict[str, int]:
         """Counts of ``words``, each shared prefix scored once."""
-        score, longest, counts = self.score, self.longest, {}
+        score, counts = self.score, {}
         best, tokens, previous = [0.0], [0], ""
         for word in sorted(words):
             shared = len(os.path.commonprefix((previous, word)))
@@ -68,9 +69,11 @@ class WordCounts:
             for end in range(shared + 1, len(word) + 1):
                 size = len(word[end - 1].encode("utf-8", "replace"))
                 top, count = best[end - 1] + size * self.byte_score, tokens[end - 1] + size
-                for start in range(end - 1, max(end - longest, 0) - 1, -1):
+                for start in range(end - 1, -1, -1):
                     piece = score.get(word[start:end])
-                    if piece is not None and best[start] + piece >= top:
+                    if piece is None:
+                        break
+                    if best[start] + piece >= top:
                         top, count = best[start] + piece, tokens[start] + 1
                 best.append(top)
                 tokens.append(count)
@@ -81,10 +84,11 @@ class WordCounts:
     def count(self, texts: list[str]) -> list[int]:
         """Tokens of each text."""
         split = [t.split() for t in texts]
-        new = set().union(*split) - self.known.keys()
+        words = set().union(*split)
+        new = words - self.known.keys()
         if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known.clear()
-            new = set().union(*split)
+            # Those of these texts are needed now, and common ones are mostly among them.
+            self.known = {word: n for word, n in self.known.items() if word in words}
         learned = self.learn({SPACE + word for word in new})
         self.known.update((word[1:], n) for word, n in learned.items())
         totals = [sum(map(self.known.__getitem__, words)) for words in split]

@@ -61,6 +61,19 @@ def test_unigram_counts_equal_the_best_of_all_segmentations():
         assert own.learn({word, SPACE + "thermal", SPACE + "t"})[word] in counts
 
 
+def test_full_count_memory_keeps_the_words_in_use(monkeypatch):
+    monkeypatch.setattr(token_counts, "KNOWN_WORDS", 4)
+    path = tokenizer_path(token_counts.VOCABULARY)
+    probability, learned = np.log(np.random.default_rng(5).random(len(pieces(path)))) - 11, []
+    own = token_counts.WordCounts(probability, path)
+    learn = own.learn
+    monkeypatch.setattr(own, "learn", lambda words: learned.extend(words) or learn(words))
+    texts = ["the house", "the garden", "the red door", "the house"]
+    counts = [own.count([text]) for text in texts]
+    assert learned.count(SPACE + "the") == 1
+    assert counts == [token_counts.WordCounts(probability, path).count([text]) for text in texts]
+
+
 def test_pieces_are_as_probable_as_their_words(spark):
     frame = spark.createDataFrame([(1, "house garden"), (2, "garden\ngarden"), (3, None)], "doc_id bigint, text string")
     names = pieces(tokenizer_path(token_counts.VOCABULARY))
