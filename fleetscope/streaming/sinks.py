@@ -34,8 +34,15 @@ def _persisted(fn: Callable[[DataFrame, int], None],
     ``only_writes`` the batch, it gets ``ceil(rows / ROWS_PER_FILE)``
     partitions, so small batches do not leave one small file per state
     partition.  Any other work keeps the batch's own partitions.
+
+    A query with a single state partition leaves one file anyway, and none for
+    an empty batch.  What ``only_writes`` then gets the batch as it is, which
+    saves the job that counts it.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
+        if only_writes and batch.sparkSession.conf.get("spark.sql.shuffle.partitions") == "1":
+            fn(batch, batch_id)
+            return
         batch = batch.persist()
         try:
             rows = batch.count()
@@ -224,4 +231,4 @@ def fleet_load_sink(path: str) -> Callable[[DataFrame, int], None]:
                        F.avg("vm_mean").alias("fleet_cpu"),
                        F.max("vm_peak").alias("peak_cpu")))
         table(rollup, batch_id)
-    return _persisted(write)
+    return write

@@ -314,6 +314,36 @@ def test_large_batches_are_written_by_several_tasks(spark):
     assert seen == [4]
 
 
+@pytest.mark.parametrize("sink, rows, columns", [
+    (lambda path: sinks.day_table_sink(path, "minute"), "SELECT timestamp'2026-05-04 06:00:00' AS minute", "minute"),
+    (sinks.batch_table_sink, "SELECT 1L AS id", "id"),
+    (sinks.fleet_load_sink, "SELECT struct(timestamp'2026-05-04 06:00:00' AS start) AS window, 'a1' AS vm_id, "
+                            "90D AS vm_mean, 2L AS n, 95D AS vm_peak", "minute"),
+])
+def test_batches_of_one_state_partition_are_computed_by_their_write(spark, tmp_path, sink, rows, columns):
+    table, computed = str(tmp_path / "table"), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    batch = spark.sql(rows)
+    batch = batch.mapInArrow(count, batch.schema)
+    with queries.state_partitions(spark, messages=1):
+        spark.sparkContext.setJobGroup(table, "writes of one micro-batch")
+        sink(table)(batch.where("false"), 0)
+        empty = len(spark.sparkContext.statusTracker().getJobIdsForGroup(table))
+        assert not list(tmp_path.glob("table/**/*.parquet"))
+        computed.value = 0
+        sink(table)(batch, 1)
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(table)) - empty
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert spark.read.parquet(table).select(columns).count() == 1
+    # With adaptive execution, the shuffle of a rollup is a job of its own.
+    assert computed.value == 1 and jobs <= (2 if sink is sinks.fleet_load_sink else 1)
+
+
 def _partitions_of(spark, job, tmp_path):
     """State partitions that ``job`` used for its few messages in a session with eight shuffle partitions."""
     tables = _topic(spark, _messages(spark, [[(1, "a1", 90.0), (2, "a2", 10.0)], [(200, "a1", 95.0)]]))
